@@ -81,3 +81,32 @@ def breadth_first(seeds: DataFrame, edges: DataFrame, expandable: DataFrame | No
         frontier = new
         depth += 1
     return reached.withColumn("depth", F.col("depth").cast("int"))
+
+
+def descendants(nodes: DataFrame, starts: DataFrame, descend_if=None, checkpoint: bool = True,
+                max_depth: int | None = None) -> DataFrame:
+    """Every node below the start nodes, following ``parent_id`` links downward.
+
+    ``nodes`` has ``id`` and ``parent_id``; ``starts`` has ``id`` and any extra
+    columns to carry down (for example the start's own id under another name).
+    A node failing ``descend_if`` (a Column predicate over ``nodes``) is dropped
+    together with its whole subtree. Output: the node columns, the carried
+    columns and ``depth`` (1 for children of a start).
+    """
+    carried = [c for c in starts.columns if c != "id"]
+    eligible = nodes if descend_if is None else nodes.where(descend_if)
+    frontier = starts
+    out = None
+    depth = 0
+    while max_depth is None or depth < max_depth:
+        depth += 1
+        step = eligible.join(frontier.select(F.col("id").alias("parent_id"), *carried), "parent_id", "inner") \
+            .withColumn("depth", F.lit(depth))
+        step = _cut(step, checkpoint)
+        if step.isEmpty():
+            break
+        out = step if out is None else out.unionByName(step)
+        frontier = step.select("id", *carried)
+    if out is None:
+        return eligible.limit(0).join(starts.select(*carried).limit(0), how="cross").withColumn("depth", F.lit(0))
+    return out
