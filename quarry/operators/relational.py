@@ -7,6 +7,7 @@ so that a whole report is a single plan for Catalyst to optimise.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -55,21 +56,33 @@ def sort_report(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return df.orderBy(*order)
 
 
-def merge_left(left: DataFrame, right: DataFrame, on: Sequence[str], match_nulls: bool = True) -> DataFrame:
+def merge_left(left: DataFrame, right: DataFrame, on: Sequence[str], match_nulls: bool = True,
+               null_spread: int | None = None) -> DataFrame:
     """A left merge on same-named keys with one key column kept in the output.
 
-    With ``match_nulls`` NULL keys match NULL keys, and duplicate keys fan out,
+    With ``match_nulls`` NULL keys match NULL keys and duplicate keys fan out,
     as a data-frame merge does. A ``__matched`` column tells whether the right
-    side found a row.
+    side found a row. Rows with a NULL key would all meet in one task, so they
+    are joined separately: each such left row is given one of ``null_spread``
+    salts (a hash of the row) and the right side's NULL-key rows are copied to
+    every salt, spreading that product over many tasks.
     """
+    on = list(on)
     r = right.withColumn("__matched", F.lit(True))
-    renamed = r.select(*[F.col(c).alias(f"__r_{c}") if c in on else F.col(c) for c in r.columns])
-    cond = None
-    for k in on:
-        term = left[k].eqNullSafe(renamed[f"__r_{k}"]) if match_nulls else (left[k] == renamed[f"__r_{k}"])
-        cond = term if cond is None else cond & term
-    joined = left.join(renamed, cond, "left")
-    return joined.drop(*[f"__r_{k}" for k in on]).withColumn("__matched", F.coalesce(F.col("__matched"), F.lit(False)))
+    extra = [c for c in r.columns if c not in on]
+    out_cols = list(left.columns) + [c for c in extra if c not in left.columns]
+    if not match_nulls:
+        joined = left.join(r, on, "left")
+        return joined.select(*out_cols).withColumn("__matched", F.coalesce(F.col("__matched"), F.lit(False)))
+    l_null = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in on])
+    plain = left.where(~l_null).join(r.where(~l_null), on, "left").select(*out_cols)
+    spread = null_spread or int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ln = left.where(l_null).withColumn("__salt", F.pmod(F.xxhash64(*[F.col(c) for c in left.columns]), F.lit(spread)))
+    rn = r.where(l_null).select(*[F.col(k).alias(f"__r_{k}") for k in on], *extra) \
+        .withColumn("__salt", F.explode(F.sequence(F.lit(0), F.lit(spread - 1))))
+    cond = reduce(lambda a, b: a & b, [ln[k].eqNullSafe(rn[f"__r_{k}"]) for k in on]) & (ln["__salt"] == rn["__salt"])
+    nulls = ln.join(rn, cond, "left").select(*out_cols)
+    return plain.unionByName(nulls).withColumn("__matched", F.coalesce(F.col("__matched"), F.lit(False)))
 
 
 def purge_keys(df: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:

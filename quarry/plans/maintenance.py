@@ -1,0 +1,54 @@
+"""Cleanup of payroll assignment entries, in the manner of an update server's
+cleanup run: decline expired and superseded entries, purge obsolete ones and
+report, per action, how many entries were found, processed and failed."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from quarry.functions.codes import code_key, numeric_date
+from quarry.sources.tables import scan_table
+
+CURRENT = 99999999
+DEFAULT_AS_OF = "2024-01-01"
+
+
+def classify_entries(assignments: DataFrame, workers: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Each assignment with the cleanup action it gets (or NULL) and whether the action fails.
+
+    * purge (obsolete): the person has no payroll worker;
+    * decline (expired): not current and ended before ``as_of``; an end that is
+      not a date cannot be judged and fails;
+    * decline (superseded): an entry of the same person, group and division
+      ends later.
+    """
+    known = workers.select(code_key("person_key").alias("__pk")).distinct().withColumn("__known", F.lit(True))
+    a = assignments.join(known, code_key(assignments.person_key) == F.col("__pk"), "left").drop("__pk")
+    w = Window.partitionBy(code_key("person_key"), code_key("group_code"), code_key("division"))
+    ended = numeric_date("expiry")
+    current = F.col("expiry") == CURRENT
+    action = F.when(F.col("__known").isNull(), F.lit("purge_obsolete")) \
+        .when(~current & (ended.isNull() | (ended < F.lit(as_of).cast("date"))), F.lit("decline_expired")) \
+        .when(F.max("expiry").over(w) > F.col("expiry"), F.lit("decline_superseded"))
+    failed = (action == "decline_expired") & ended.isNull()
+    return a.select("person_key", "group_code", "division", "expiry", action.alias("action"),
+                    F.coalesce(failed, F.lit(False)).alias("failed"))
+
+
+def update_cleanup(assignments: DataFrame, workers: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Counts per action: found, processed (found and not failed), failed."""
+    c = classify_entries(assignments, workers, as_of).where(F.col("action").isNotNull())
+    return c.groupBy("action").agg(F.count(F.lit(1)).alias("found"),
+                                   F.count_if(~F.col("failed")).alias("processed"),
+                                   F.count_if(F.col("failed")).alias("failed"))
+
+
+def update_cleanup_job(spark: SparkSession, tables: str, snapshot: str | None = None) -> DataFrame:
+    """The cleanup report; with ``snapshot`` the entries that survive the purge are written there
+    with their decline marks."""
+    a, w = scan_table(spark, tables, "payroll_assignment"), scan_table(spark, tables, "worker")
+    if snapshot is not None:
+        classify_entries(a, w).where(F.coalesce(F.col("action"), F.lit("")) != "purge_obsolete") \
+            .write.mode("errorifexists").parquet(snapshot)
+    return update_cleanup(a, w)

@@ -365,3 +365,36 @@ def wiki_crawl(spark: SparkSession, crawl: DataFrame, seed: str = WIKI_SEED, bud
 
 def wiki_crawl_job(spark: SparkSession, tables: str) -> DataFrame:
     return wiki_crawl(spark, fetches(spark, tables))
+
+
+# ---------------------------------------------------------------- news crawl
+
+def news_crawl(spark: SparkSession, crawl: DataFrame, sites=NEWS_SITES) -> DataFrame:
+    """Crawl the news sites from their front pages over the store, following links that
+    match each site's rule, and extract the reached articles with their link depth.
+
+    Seeds are each site's root URL and the stored pages of a site that no stored
+    page links to (the store's entry points when the front page itself is absent).
+    """
+    from functools import reduce
+
+    from quarry.operators.graph import breadth_first
+
+    def site_ok(col, domain):
+        return host_within(col, domain)
+
+    edges = reduce(lambda a, b: a.unionByName(b), [allowed_link_graph(crawl, d, p) for _, d, p in sites]).distinct()
+    roots = spark.createDataFrame([(f"https://{d}/",) for _, d, _ in sites], "node string")
+    site_pages = successful(crawl, reduce(lambda a, b: a | b, [link_allowed("url", d, p) for _, d, p in sites])) \
+        .select(F.col("url").alias("node")).distinct()
+    entries = site_pages.join(edges.select(F.col("dst").alias("node")), "node", "left_anti")
+    reached = breadth_first(roots.unionByName(entries), edges)
+    articles = news_records(latest_per_url(news_extract(news_candidates(crawl)
+                                                        .join(reached.select(F.col("node").alias("url")), "url",
+                                                              "left_semi"))))
+    return articles.join(reached.select(F.col("node").alias("url"), "depth"), "url") \
+        .select(*NEWS_COLUMNS, "depth")
+
+
+def news_crawl_job(spark: SparkSession, tables: str) -> DataFrame:
+    return news_crawl(spark, fetches(spark, tables))
