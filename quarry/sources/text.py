@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def read_text(spark: SparkSession, path: str, whole: bool = False, fields: list[str] | None = None) -> DataFrame:
-    """Lines (or whole files) of UTF-8 text; with ``fields`` each line is split on whitespace."""
-    df = spark.read.text(path, wholetext=whole)
+def read_text(spark: SparkSession, path: str, whole: bool = False, fields: list[str] | None = None,
+              recursive: bool = False) -> DataFrame:
+    """Lines (or whole files) of UTF-8 text; with ``fields`` each line is split on whitespace
+    and blank lines are skipped. ``recursive`` also reads files in sub-folders."""
+    df = spark.read.option("recursiveFileLookup", recursive).text(path, wholetext=whole)
     if fields is None:
         return df
     parts = F.split(F.regexp_replace("value", r"(?U)^\s+|\s+$", ""), r"(?U)\s+")
