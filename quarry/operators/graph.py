@@ -1,20 +1,53 @@
 """Graph walks expressed as rounds of joins.
 
-Each round is a distributed join of the current frontier with the edge table,
-an anti-join against what has been reached, and a reliable checkpoint that cuts
-the lineage. Only the emptiness test of the new frontier reaches the driver.
+Each round is a distributed join of the current frontier with the edge table
+and an anti-join against the levels reached so far. The new level is counted
+(which also caches it); every few rounds it is also written as a reliable
+checkpoint that cuts the lineage. Only that count reaches the driver. Levels are kept as
+separate checkpointed frames, so the union of everything reached is a union of
+small scans rather than a plan that grows with every round.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
 def _cut(df: DataFrame, checkpoint: bool) -> DataFrame:
-    return df.checkpoint(eager=True) if checkpoint else df
+    """Materialise ``df`` once and cut its lineage with a reliable checkpoint.
+
+    The frame is persisted first so that writing the checkpoint does not
+    compute it a second time; the cache is dropped once the checkpoint holds it.
+    """
+    return _cut_count(df, checkpoint)[0]
+
+
+def _cut_count(df: DataFrame, checkpoint: bool) -> tuple[DataFrame, int]:
+    """Like :func:`_cut`, also returning the row count (from the same computation)."""
+    df = df.persist()
+    n = df.count()
+    if not checkpoint or n == 0:
+        return df, n
+    out = df.checkpoint(eager=True)
+    df.unpersist()
+    return out, n
+
+
+# Rounds between reliable checkpoints; levels in between are cached and keep a
+# short lineage back to the last checkpointed level.
+CHECKPOINT_EVERY = 3
+
+
+def _due(checkpoint: bool, depth: int) -> bool:
+    return checkpoint and depth % CHECKPOINT_EVERY == 0
+
+
+def _union(levels: list[DataFrame]) -> DataFrame:
+    return reduce(lambda a, b: a.unionByName(b), levels)
 
 
 def transitive_ancestors(starts: DataFrame, edges: DataFrame, node: Sequence[str], parent: Sequence[str],
@@ -27,60 +60,52 @@ def transitive_ancestors(starts: DataFrame, edges: DataFrame, node: Sequence[str
     """
     node, parent = list(node), list(parent)
     cur = [f"__c{i}" for i in range(len(node))]
-    e = edges.select(*[F.col(n).alias(c) for n, c in zip(node, cur)], *parent).distinct()
-    not_self = None
-    for n, p in zip(node, parent):
-        t = F.col(n) != F.col(p)
-        not_self = t if not_self is None else (not_self | t)
+    e = _cut(edges.select(*[F.col(n).alias(c) for n, c in zip(node, cur)], *parent).distinct(), checkpoint)
+    not_self = reduce(lambda a, b: a | b, [F.col(n) != F.col(p) for n, p in zip(node, parent)])
 
     s = starts.select(*node).distinct()
     first = s.join(e, [s[n] == e[c] for n, c in zip(node, cur)], "inner").select(*node, *parent) \
         .where(not_self).distinct().withColumn("depth", F.lit(1))
-    reached = _cut(first, checkpoint)
-    frontier = reached
+    frontier, n = _cut_count(first, False)
+    levels = [frontier]
     depth = 1
-    while max_depth is None or depth < max_depth:
+    while n and (max_depth is None or depth < max_depth):
         step = frontier.select(*node, *[F.col(p).alias(c) for p, c in zip(parent, cur)]) \
             .join(e, cur, "inner").select(*node, *parent).where(not_self).distinct()
-        new = step.join(reached.select(*node, *parent), node + parent, "left_anti") \
+        new = step.join(_union(levels).select(*node, *parent), node + parent, "left_anti") \
             .withColumn("depth", F.lit(depth + 1))
-        new = _cut(new, checkpoint)
-        if new.isEmpty():
-            break
-        reached = _cut(reached.unionByName(new), checkpoint)
-        frontier = new
+        frontier, n = _cut_count(new, _due(checkpoint, depth + 1))
+        if n:
+            levels.append(frontier)
         depth += 1
-    return reached.withColumn("depth", F.col("depth").cast("int"))
+    return _union(levels).withColumn("depth", F.col("depth").cast("int"))
 
 
-def breadth_first(seeds: DataFrame, edges: DataFrame, expandable: DataFrame | None = None,
-                  max_depth: int | None = None, checkpoint: bool = True,
-                  stop_when=None) -> DataFrame:
+def breadth_first(seeds: DataFrame, edges: DataFrame, max_depth: int | None = None, checkpoint: bool = True,
+                  stop_when=None, edges_ready: bool = False) -> DataFrame:
     """Minimum depth of every node reachable from ``seeds`` over ``edges(src, dst)``.
 
-    ``seeds`` has a ``node`` column (depth 0). Only nodes present in
-    ``expandable(node)`` contribute their out-edges, when given. ``stop_when``
-    is an optional predicate on the reached frame that ends the walk early once
-    deeper levels cannot change the answer.
+    ``seeds`` has a ``node`` column (depth 0). ``stop_when`` is an optional
+    predicate on the reached frame that ends the walk early once deeper levels
+    cannot change the answer. The edges are materialised once (they may come
+    from parsing pages) unless ``edges_ready`` says they already are.
     """
-    reached = _cut(seeds.select("node").distinct().withColumn("depth", F.lit(0)), checkpoint)
-    frontier = reached
+    if not edges_ready:
+        edges = _cut(edges.select("src", "dst"), checkpoint)
+    frontier, n = _cut_count(seeds.select("node").distinct().withColumn("depth", F.lit(0)), False)
+    levels = [frontier]
     depth = 0
-    while max_depth is None or depth < max_depth:
-        if stop_when is not None and stop_when(reached):
-            break
-        src = frontier.select(F.col("node").alias("src"))
-        if expandable is not None:
-            src = src.join(expandable.select(F.col("node").alias("src")), "src", "left_semi")
-        new = src.join(edges, "src", "inner").select(F.col("dst").alias("node")).distinct() \
-            .join(reached.select("node"), "node", "left_anti").withColumn("depth", F.lit(depth + 1))
-        new = _cut(new, checkpoint)
-        if new.isEmpty():
+    while n and (max_depth is None or depth < max_depth):
+        if stop_when is not None and stop_when(_union(levels)):
             break
-        reached = _cut(reached.unionByName(new), checkpoint)
-        frontier = new
+        new = frontier.select(F.col("node").alias("src")).join(edges, "src", "inner") \
+            .select(F.col("dst").alias("node")).distinct() \
+            .join(_union(levels).select("node"), "node", "left_anti").withColumn("depth", F.lit(depth + 1))
+        frontier, n = _cut_count(new, _due(checkpoint, depth + 1))
+        if n:
+            levels.append(frontier)
         depth += 1
-    return reached.withColumn("depth", F.col("depth").cast("int"))
+    return _union(levels).withColumn("depth", F.col("depth").cast("int"))
 
 
 def descendants(nodes: DataFrame, starts: DataFrame, descend_if=None, checkpoint: bool = True,
@@ -96,17 +121,19 @@ def descendants(nodes: DataFrame, starts: DataFrame, descend_if=None, checkpoint
     carried = [c for c in starts.columns if c != "id"]
     eligible = nodes if descend_if is None else nodes.where(descend_if)
     frontier = starts
-    out = None
+    levels = []
     depth = 0
     while max_depth is None or depth < max_depth:
         depth += 1
         step = eligible.join(frontier.select(F.col("id").alias("parent_id"), *carried), "parent_id", "inner") \
             .withColumn("depth", F.lit(depth))
-        step = _cut(step, checkpoint)
-        if step.isEmpty():
+        step, n = _cut_count(step, _due(checkpoint, depth))
+        if not n:
             break
-        out = step if out is None else out.unionByName(step)
+        levels.append(step)
         frontier = step.select("id", *carried)
-    if out is None:
-        return eligible.limit(0).join(starts.select(*carried).limit(0), how="cross").withColumn("depth", F.lit(0))
-    return out
+    if not levels:
+        return eligible.where(F.lit(False)).select(
+            *eligible.columns, *[F.lit(None).cast(starts.schema[c].dataType).alias(c) for c in carried],
+            F.lit(0).alias("depth"))
+    return _union(levels)

@@ -68,6 +68,8 @@ class Element:
     children: list = field(default_factory=list)
     start: int = 0          # offset just after the start tag
     end: int | None = None  # offset of the tag that closed it
+    seq: int = 0            # position in document order
+    last: int = 0           # seq of the last element inside it
 
 
 class _TreeBuilder(HTMLParser):
@@ -81,6 +83,8 @@ class _TreeBuilder(HTMLParser):
             i = source.find("\n", i + 1)
         self.root = Element("#document", {}, None)
         self.stack = [self.root]
+        self.by_tag: dict[str, list[Element]] = {}
+        self.count = 0
 
     def _offset(self) -> int:
         line, col = self.getpos()
@@ -90,6 +94,7 @@ class _TreeBuilder(HTMLParser):
         while len(self.stack) > index:
             el = self.stack.pop()
             el.end = at
+            el.last = self.count
 
     def _find(self, tag: str, stop=frozenset()) -> int:
         for i in range(len(self.stack) - 1, 0, -1):
@@ -141,10 +146,14 @@ class _TreeBuilder(HTMLParser):
             if i > 0:
                 self._close_to(i, at)
         parent = self.stack[-1]
-        el = Element(tag, {k: (v if v is not None else "") for k, v in attrs}, parent, start=at + len(text))
+        self.count += 1
+        el = Element(tag, {k: (v if v is not None else "") for k, v in attrs}, parent, start=at + len(text),
+                     seq=self.count)
         parent.children.append(el)
+        self.by_tag.setdefault(tag, []).append(el)
         if void or tag in VOID:
             el.end = el.start
+            el.last = el.seq
         else:
             self.stack.append(el)
 
@@ -160,6 +169,8 @@ class _TreeBuilder(HTMLParser):
     def finish(self) -> Element:
         self.close()
         self._close_to(1, len(self.source))
+        self.root.last = self.count
+        self.root.by_tag = self.by_tag
         return self.root
 
 
@@ -190,20 +201,41 @@ def _descendants(el: Element):
         todo.extend(reversed([c for c in node.children if isinstance(c, Element)]))
 
 
+def _inside(seq: int, current: list[Element]) -> bool:
+    """Is element ``seq`` strictly inside one of ``current`` (document-ordered)?"""
+    if len(current) == 1:
+        return current[0].seq < seq <= current[0].last
+    starts = [c.seq for c in current]
+    i = bisect.bisect_left(starts, seq) - 1
+    while i >= 0:
+        if current[i].seq < seq <= current[i].last:
+            return True
+        if current[i].last < seq and current[i].parent is current[0].parent:
+            return False
+        i -= 1
+    return False
+
+
 def select(root: Element, steps: tuple[Step, ...]) -> list[Element]:
     """Elements matched by ``steps``, in document order, without repeats."""
+    index = getattr(root, "by_tag", None)
     current = [root]
     for step in steps:
-        seen, out = set(), []
-        for el in current:
-            pool = _descendants(el) if step.axis == "//" else (c for c in el.children if isinstance(c, Element))
-            for node in pool:
-                if id(node) not in seen and _matches(node, step):
-                    seen.add(id(node))
-                    out.append(node)
-        if step.axis == "//" and len(current) > 1:
-            order = {id(n): i for i, n in enumerate(_descendants(root))}
-            out.sort(key=lambda n: order[id(n)])
+        if step.axis == "//" and index is not None and step.tag != "*":
+            tags = step.tag if isinstance(step.tag, tuple) else (step.tag,)
+            pool = [el for t in tags for el in index.get(t, ())]
+            if len(tags) > 1:
+                pool.sort(key=lambda n: n.seq)
+            out = [n for n in pool if _matches(n, step) and _inside(n.seq, current)]
+        else:
+            seen, out = set(), []
+            for el in current:
+                cands = _descendants(el) if step.axis == "//" else (c for c in el.children if isinstance(c, Element))
+                for node in cands:
+                    if id(node) not in seen and _matches(node, step):
+                        seen.add(id(node))
+                        out.append(node)
+            out.sort(key=lambda n: n.seq)
         current = out
     return current
 
@@ -311,7 +343,20 @@ def extract_record(source: str | None, fields: tuple[Field, ...], base: str | No
     return [evaluate(source, root, f, base) for f in fields]
 
 
-def extract_fields(df, html_col: str, fields, keep=None, base_col: str | None = None):
+def spread_for_python(df):
+    """Give Python-heavy work at least one partition per core.
+
+    A large input already arrives in many splits and is left alone; a small
+    one (a single file or row group) is redistributed round-robin so that the
+    parsing does not run in one task.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
+def extract_fields(df, html_col: str, fields, keep=None, base_col: str | None = None, spread: bool = True):
     """Parse ``html_col`` once per row and add one column per :class:`Field`.
 
     ``keep`` lists the input columns passed through (default: all but the
@@ -324,6 +369,8 @@ def extract_fields(df, html_col: str, fields, keep=None, base_col: str | None =
     keep = [c for c in (keep if keep is not None else df.columns) if c != html_col]
     needed = list(dict.fromkeys(keep + [html_col] + ([base_col] if base_col else [])))
     src = df.select(*needed)
+    if spread and not df.isStreaming:
+        src = spread_for_python(src)
     out_schema = StructType([src.schema[c] for c in keep] + [
         StructField(f.name, ArrayType(StringType()) if f.many else StringType(), True) for f in fields])
     arrow_types = [pa.list_(pa.string()) if f.many else pa.string() for f in fields]

@@ -8,12 +8,26 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def consecutive_steps(df: DataFrame, by: str, order: Sequence[str], value: str) -> DataFrame:
-    """Each consecutive pair of a series: its group, position of the earlier row, earlier value and step."""
-    w = Window.partitionBy(by).orderBy(*order)
-    nxt = F.lead(F.col(value)).over(w)
-    return df.select(F.col(by).alias("g"), F.struct(*order).alias("pos"), F.col(value).alias("v"),
-                     (nxt - F.col(value)).alias("step")).where(F.col("step").isNotNull())
+def consecutive_steps(df: DataFrame, by: str, order: Sequence[str], value: str,
+                      bucket_width: int = 1 << 16) -> DataFrame:
+    """Each consecutive pair of a series: group ``g``, position ``pos`` of the earlier row,
+    earlier value ``v`` and ``step`` (later value minus earlier).
+
+    ``order`` starts with the integer ``value``. Rows are windowed per group and
+    value bucket (``value // bucket_width``), so one huge series is spread over
+    many tasks; the pair that crosses a bucket boundary is completed from a
+    small per-group table of bucket first rows.
+    """
+    b = F.floor(F.col(value) / F.lit(bucket_width)).alias("__b")
+    rows = df.select(F.col(by).alias("g"), b, F.struct(*order).alias("pos"), F.col(value).alias("v"))
+    inner = Window.partitionBy("g", "__b").orderBy("pos")
+    rows = rows.withColumn("__next", F.lead("v").over(inner))
+    firsts = rows.groupBy("g", "__b").agg(F.min_by("v", "pos").alias("__first"))
+    across = firsts.withColumn("__next_first", F.lead("__first").over(Window.partitionBy("g").orderBy("__b"))) \
+        .select("g", "__b", "__next_first")
+    joined = rows.join(across, ["g", "__b"], "left")
+    nxt = F.coalesce(F.col("__next"), F.col("__next_first"))
+    return joined.select("g", "pos", "v", (nxt - F.col("v")).alias("step")).where(F.col("step").isNotNull())
 
 
 def modal_step(steps: DataFrame) -> DataFrame:

@@ -317,26 +317,45 @@ def sitemap_urls_job(spark: SparkSession, tables: str) -> DataFrame:
 
 # ---------------------------------------------------------------- link walks
 
+def current_pages(crawl: DataFrame, where, fields=()) -> DataFrame:
+    """Current copy of each page passing ``where``: its links (and ``fields``), one parse per fetch."""
+    ext = extract_fields(successful(crawl, where), "body", tuple(fields) + (LINKS,),
+                         keep=["url", "fetched_at", "fetch_id"], base_col="url")
+    return latest_per_url(ext)
+
+
+def link_graph(current: DataFrame, rules) -> DataFrame:
+    """Edges (src, dst) from current pages to links allowed by any ``(domain, pattern)`` rule,
+    fragments removed."""
+    from functools import reduce
+
+    edges = current.select(F.col("url").alias("src"), F.explode("links").alias("dst")) \
+        .select("src", drop_fragment("dst").alias("dst"))
+    allowed = reduce(lambda a, b: a | b, [link_allowed("dst", d, p) for d, p in rules])
+    return edges.where(allowed).distinct()
+
+
 def allowed_link_graph(crawl: DataFrame, domain: str, pattern: str) -> DataFrame:
-    """Edges (src, dst) from each allowed page's current copy to its allowed links, fragments removed."""
-    lists = page_link_lists(crawl, link_allowed("url", domain, pattern))
-    return lists.select(F.col("url").alias("src"), F.explode("links").alias("dst")) \
-        .select("src", drop_fragment("dst").alias("dst")).where(link_allowed("dst", domain, pattern)).distinct()
+    """Edges from each allowed page's current copy to its allowed links."""
+    return link_graph(current_pages(crawl, link_allowed("url", domain, pattern)), [(domain, pattern)])
 
 
-def reachable_pages(spark: SparkSession, crawl: DataFrame, seed: str = WIKI_SEED, max_depth: int | None = 3,
-                    domain: str = WIKI_DOMAIN, pattern: str = WIKI_ARTICLE, stop_when=None) -> DataFrame:
-    """Minimum link depth of every allowed URL reachable from ``seed`` (cycles end)."""
+def _walk(spark, edges, crawl, seeds, max_depth, stop_when, edges_ready=False):
     from quarry.operators.graph import breadth_first
 
-    edges = allowed_link_graph(crawl, domain, pattern)
     stored = crawl.where(F.col("status") == 200).select(F.col("url").alias("node")).distinct()
-    seeds = spark.createDataFrame([(seed,)], "node string")
-    reached = breadth_first(seeds, edges, max_depth=max_depth, stop_when=stop_when)
+    reached = breadth_first(seeds, edges, max_depth=max_depth, stop_when=stop_when, edges_ready=edges_ready)
     return reached.join(stored.withColumn("stored", F.lit(True)), "node", "left").select(
         F.col("node").alias("url"), "depth", F.coalesce(F.col("stored"), F.lit(False)).alias("stored"))
 
 
+def reachable_pages(spark: SparkSession, crawl: DataFrame, seed: str = WIKI_SEED, max_depth: int | None = 3,
+                    domain: str = WIKI_DOMAIN, pattern: str = WIKI_ARTICLE, stop_when=None) -> DataFrame:
+    """Minimum link depth of every allowed URL reachable from ``seed`` (cycles end)."""
+    seeds = spark.createDataFrame([(seed,)], "node string")
+    return _walk(spark, allowed_link_graph(crawl, domain, pattern), crawl, seeds, max_depth, stop_when)
+
+
 def reachable_pages_job(spark: SparkSession, tables: str) -> DataFrame:
     return reachable_pages(spark, fetches(spark, tables))
 
@@ -347,20 +366,28 @@ WIKI_BUDGET = 10
 def wiki_crawl(spark: SparkSession, crawl: DataFrame, seed: str = WIKI_SEED, budget: int = WIKI_BUDGET) -> DataFrame:
     """Articles of the ``budget`` stored pages closest to the seed (by depth, then URL).
 
-    The walk stops as soon as a completed level holds ``budget`` stored pages:
-    deeper pages can no longer enter the budget.
+    Links and article fields come from one parse of each page. The walk stops
+    as soon as a completed level holds ``budget`` stored pages: deeper pages can
+    no longer enter the budget.
     """
+    from quarry.operators.graph import _cut
+
+    current = _cut(current_pages(crawl, wiki_article_page(), WIKI_FIELDS), True)
     stored = crawl.where(F.col("status") == 200).select(F.col("url").alias("node")).distinct()
 
     def enough(reached: DataFrame) -> bool:
         return reached.join(stored, "node", "left_semi").limit(budget).count() >= budget
 
-    reached = reachable_pages(spark, crawl, seed, max_depth=None, stop_when=enough)
+    seeds = spark.createDataFrame([(seed,)], "node string")
+    reached = _walk(spark, link_graph(current, [(WIKI_DOMAIN, WIKI_ARTICLE)]), crawl, seeds, None, enough)
     # The budget is the feature: keep exactly the first pages in (depth, url) order.
     kept = reached.where("stored").orderBy("depth", "url").limit(budget).where(F.col("url") != seed)
-    items = latest_per_url(wiki_raw_items(successful(crawl).join(kept.select("url"), "url", "left_semi")))
-    articles = validate_articles(items)
-    return articles.join(kept.select("url", "depth"), "url").select("url", "depth", "title", "last_updated")
+    title = F.when(F.col("h1_text").isNull() | (F.col("h1_text") == ""), F.col("h1_i_text")) \
+        .otherwise(F.col("h1_text"))
+    items = current.join(kept.select("url"), "url", "left_semi") \
+        .select("url", title.alias("title"), F.col("footer").alias("last_updated"))
+    return validate_articles(items).join(kept.select("url", "depth"), "url") \
+        .select("url", "depth", "title", "last_updated")
 
 
 def wiki_crawl_job(spark: SparkSession, tables: str) -> DataFrame:
@@ -375,25 +402,23 @@ def news_crawl(spark: SparkSession, crawl: DataFrame, sites=NEWS_SITES) -> DataF
 
     Seeds are each site's root URL and the stored pages of a site that no stored
     page links to (the store's entry points when the front page itself is absent).
+    Links and article fields come from one parse of each candidate page.
     """
-    from functools import reduce
+    from quarry.operators.graph import _cut
 
-    from quarry.operators.graph import breadth_first
+    current = _cut(current_pages(crawl, _site_rule(sites), NEWS_FIELDS), True)
+    edges = _cut(link_graph(current, [(d, p) for _, d, p in sites]), True)
+    roots = spark.createDataFrame([(f"https://{d}/",) for _, d, _ in sites], "node string")
+    entries = current.select(F.col("url").alias("node")).join(edges.select(F.col("dst").alias("node")), "node",
+                                                              "left_anti")
+    reached = _walk(spark, edges, crawl, roots.unionByName(entries), None, None, edges_ready=True)
+    articles = news_records(current.join(reached.select("url"), "url", "left_semi"))
+    return articles.join(reached.select("url", "depth"), "url").select(*NEWS_COLUMNS, "depth")
 
-    def site_ok(col, domain):
-        return host_within(col, domain)
 
-    edges = reduce(lambda a, b: a.unionByName(b), [allowed_link_graph(crawl, d, p) for _, d, p in sites]).distinct()
-    roots = spark.createDataFrame([(f"https://{d}/",) for _, d, _ in sites], "node string")
-    site_pages = successful(crawl, reduce(lambda a, b: a | b, [link_allowed("url", d, p) for _, d, p in sites])) \
-        .select(F.col("url").alias("node")).distinct()
-    entries = site_pages.join(edges.select(F.col("dst").alias("node")), "node", "left_anti")
-    reached = breadth_first(roots.unionByName(entries), edges)
-    articles = news_records(latest_per_url(news_extract(news_candidates(crawl)
-                                                        .join(reached.select(F.col("node").alias("url")), "url",
-                                                              "left_semi"))))
-    return articles.join(reached.select(F.col("node").alias("url"), "depth"), "url") \
-        .select(*NEWS_COLUMNS, "depth")
+def _site_rule(sites):
+    from functools import reduce
+    return reduce(lambda a, b: a | b, [link_allowed("url", d, p) for _, d, p in sites])
 
 
 def news_crawl_job(spark: SparkSession, tables: str) -> DataFrame:

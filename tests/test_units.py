@@ -145,3 +145,11 @@ def test_web_functions(spark):
                   count_literal("s", "<url>").alias("n"), strip_each("t").alias("t")).first()
     assert r.ts == dt.datetime(2021, 3, 5, 7, 4) and r.d == dt.date(2020, 6, 25) and r.n == 2
     assert r.t == ["a", "", "b"]
+
+
+def test_steps_do_not_depend_on_buckets(spark):
+    vals = [(1, v, v) for v in (2, 4, 6, 10, 11, 13, 20, 21, 22)] + [(2, v, 100 + v) for v in (5, 5, 9, 30)]
+    df = spark.createDataFrame(vals, "g long, v long, id long")
+    wide = sorted(tuple(r) for r in consecutive_steps(df, "g", ["v", "id"], "v").collect())
+    narrow = sorted(tuple(r) for r in consecutive_steps(df, "g", ["v", "id"], "v", bucket_width=3).collect())
+    assert wide == narrow and len(wide) == 11
