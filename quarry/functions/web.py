@@ -75,3 +75,15 @@ def build_request(template: str, params: dict[str, Column]) -> Column:
     for k, v in params.items():
         out = F.replace(out, F.lit("{" + k + "}"), F.replace(F.url_encode(v), F.lit("+"), F.lit("%20")))
     return out
+
+
+def filter_join(arr, drop: str, sep: str = ",") -> Column:
+    """Remove one value (case ignored) from an array and join the rest."""
+    return F.array_join(F.filter(_col(arr), lambda x: F.lower(x) != drop.lower()), sep)
+
+
+def json_fields(text, paths: dict[str, str]) -> dict[str, Column]:
+    """Read keys, array elements and nested keys of embedded JSON text as strings;
+    broken or missing JSON gives NULL for every field."""
+    doc = F.try_parse_json(_col(text))
+    return {name: F.try_variant_get(doc, p, "string") for name, p in paths.items()}

@@ -249,21 +249,45 @@ def _text_nodes(el: Element):
 
 
 class _RawText(HTMLParser):
-    """Concatenate the source of every non-tag, non-comment piece, as written."""
+    """Source text of an element as written, from just after its start tag to its
+    matching end tag (same-name elements nest), or to the end of the document.
+    Tags, comments and declarations are removed; entities and whitespace stay."""
 
-    def __init__(self, source: str):
+    def __init__(self, source: str, tag: str):
         super().__init__(convert_charrefs=False)
         self.source = source
+        self.tag = tag
+        self.depth = 1
+        self.stop: int | None = None
         self.events: list[tuple[int, bool]] = []
-        self.line_starts = [0] + [i + 1 for i, ch in enumerate(source) if ch == "\n"]
+        self.line_starts = [0]
+        i = source.find("\n")
+        while i != -1:
+            self.line_starts.append(i + 1)
+            i = source.find("\n", i + 1)
 
-    def _mark(self, keep: bool):
+    def _pos(self) -> int:
         line, col = self.getpos()
-        self.events.append((self.line_starts[line - 1] + col, keep))
+        return self.line_starts[line - 1] + col
+
+    def _mark(self, keep: bool):
+        if self.stop is None:
+            self.events.append((self._pos(), keep))
+
+    def handle_starttag(self, tag, attrs):
+        if tag == self.tag and tag not in VOID:
+            self.depth += 1
+        self._mark(False)
+
+    def handle_endtag(self, tag):
+        if self.stop is None and tag == self.tag:
+            self.depth -= 1
+            if self.depth == 0:
+                self.stop = self._pos()
+                return
+        self._mark(False)
 
-    def handle_starttag(self, tag, attrs): self._mark(False)
     def handle_startendtag(self, tag, attrs): self._mark(False)
-    def handle_endtag(self, tag): self._mark(False)
     def handle_comment(self, data): self._mark(False)
     def handle_decl(self, decl): self._mark(False)
     def handle_pi(self, data): self._mark(False)
@@ -274,9 +298,11 @@ class _RawText(HTMLParser):
 
     def text(self) -> str:
         self.feed(self.source)
-        self.close()
+        if self.stop is None:
+            self.close()
+        end = self.stop if self.stop is not None else len(self.source)
         out = []
-        ev = self.events + [(len(self.source), False)]
+        ev = [e for e in self.events if e[0] < end] + [(end, False)]
         for (pos, keep), (nxt, _) in zip(ev, ev[1:]):
             if keep:
                 out.append(self.source[pos:nxt])
@@ -284,8 +310,7 @@ class _RawText(HTMLParser):
 
 
 def raw_text(source: str, el: Element) -> str:
-    end = el.end if el.end is not None else len(source)
-    return _RawText(source[el.start:end]).text()
+    return _RawText(source[el.start:], el.tag).text()
 
 
 def resolve_link(base: str | None, href: str | None) -> str | None:

@@ -143,3 +143,108 @@ def scalar_lookup(df: DataFrame, dim: DataFrame, left_keys: Sequence[Column], di
     checked = F.when(F.col("__n") > 1, F.raise_error(F.lit(error))).otherwise(F.col("__v"))
     return joined.withColumn(name, checked.cast("string")).drop(
         "__v", "__n", *[f"__d{i}" for i in range(len(dim_keys))])
+
+
+def filter_codes(df: DataFrame, include: Mapping[str, object] | None = None,
+                 exclude: Mapping[str, object] | None = None) -> DataFrame:
+    """Keep rows whose codes equal (or are in) ``include`` and differ from (or are not
+    in) ``exclude``, comparing ignoring case and trailing blanks. NULL codes fail
+    both kinds of test, as ``=``, ``<>``, ``IN`` and ``NOT IN`` do in SQL."""
+    from quarry.functions.codes import code_in
+
+    cond = F.lit(True)
+    for c, v in (include or {}).items():
+        cond = cond & code_in(c, [v] if isinstance(v, str) else v)
+    for c, v in (exclude or {}).items():
+        cond = cond & ~code_in(c, [v] if isinstance(v, str) else v)
+    return df.where(cond)
+
+
+def filter_with_override(df: DataFrame, rule: Column, key: str, allow) -> DataFrame:
+    """Keep rows that pass ``rule`` or whose trimmed ``key`` is on the ``allow`` list
+    (a list of ids, or a DataFrame with a ``key`` column joined as a semi-join)."""
+    from quarry.functions.codes import trimmed_in
+
+    if isinstance(allow, DataFrame):
+        keys = allow.select(F.trim(F.col(key)).alias("__allow")).distinct().withColumn("__on", F.lit(True))
+        joined = df.join(keys, F.trim(df[key]) == keys["__allow"], "left")
+        return joined.where(F.coalesce(F.col("__on"), F.lit(False)) | rule).drop("__allow", "__on")
+    return df.where(trimmed_in(key, allow) | rule)
+
+
+def classify(rules: Sequence[tuple[Column, object]], default=None) -> Column:
+    """The value of the first rule whose condition holds, else ``default``."""
+    out = None
+    for cond, value in rules:
+        v = value if isinstance(value, Column) else F.lit(value)
+        out = F.when(cond, v) if out is None else out.when(cond, v)
+    d = default if isinstance(default, Column) else F.lit(default)
+    return d if out is None else out.otherwise(d)
+
+
+def require_fields(df: DataFrame, cols: Sequence[str], trim: bool = False,
+                   reason: str = "reject_reason") -> tuple[DataFrame, DataFrame]:
+    """Split rows into (kept, rejected). A field fails when NULL or empty (with ``trim``,
+    also when only whitespace); the rejected rows name their first failing field."""
+    from quarry.functions.money import strip_ws
+
+    why = None
+    for c in cols:
+        v = strip_ws(c) if trim else F.col(c)
+        bad = F.col(c).isNull() | (v == "")
+        why = F.when(bad, F.lit(c)) if why is None else why.when(bad, F.lit(c))
+    marked = df.withColumn(reason, why)
+    return marked.where(F.col(reason).isNull()).drop(reason), marked.where(F.col(reason).isNotNull())
+
+
+def exclude_listed(df: DataFrame, col: str, names: Sequence[str], hidden: str | None = None) -> DataFrame:
+    """Drop rows whose ``col`` is on a deny list (case ignored) and, with ``hidden``,
+    rows whose flag column is true."""
+    cond = ~F.lower(F.col(col)).isin([n.lower() for n in names])
+    if hidden is not None:
+        cond = cond & ~F.col(hidden)
+    return df.where(cond)
+
+
+def left_lookup(df: DataFrame, dim: DataFrame, keys: Sequence[tuple[Column, Column]]) -> DataFrame:
+    """Left join on a composite key of (left, right) column pairs; duplicates fan out."""
+    cond = reduce(lambda a, b: a & b, [lc == rc for lc, rc in keys])
+    return df.join(dim, cond, "left")
+
+
+def join_current(df: DataFrame, dim: DataFrame, keys: Sequence[tuple[Column, Column]], expiry: str = "expiry",
+                 current=99999999, where: Column | None = None) -> DataFrame:
+    """Left join to the current rows of ``dim`` (``expiry`` equal to the current marker,
+    plus an optional filter); unmatched left rows survive. The filter is applied
+    to ``dim`` before the join, so it reaches the scan."""
+    d = dim.where(F.col(expiry) == current)
+    if where is not None:
+        d = d.where(where)
+    return left_lookup(df, d, keys)
+
+
+def join_computed_key(df: DataFrame, dim: DataFrame, keys: Sequence[tuple[Column, Column]]) -> DataFrame:
+    """Left join where some left keys are computed expressions (for example a company
+    code with a leading zero bridging two systems); each pair compares as SQL does."""
+    return left_lookup(df, dim, keys)
+
+
+def parameter_grid(*dims: DataFrame) -> DataFrame:
+    """Every combination of small parameter lists (years by months, names by quests).
+
+    Each list is a literal-sized parameter, so the product is bounded by the
+    parameters and never by the data."""
+    return reduce(lambda a, b: a.crossJoin(F.broadcast(b)), dims)
+
+
+def join_names(df: DataFrame, by: Sequence[str], col: str, order: str | None = None, sep: str = ",",
+               name: str = "names") -> DataFrame:
+    """Comma-join each group's values in ``order`` (or by value when there is none)."""
+    key = F.col(order) if order is not None else F.col(col)
+    packed = F.sort_array(F.collect_list(F.struct(key.alias("k"), F.col(col).alias("v"))))
+    return df.groupBy(*by).agg(F.array_join(F.transform(packed, lambda x: x["v"]), sep).alias(name))
+
+
+def page_budget(df: DataFrame, n: int, order: Sequence[str] = ("depth", "url")) -> DataFrame:
+    """The first ``n`` rows in ``order``: a crawl's page budget (a top-k, so the limit is the feature)."""
+    return df.orderBy(*order).limit(n)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.money import strip_ws
-from quarry.functions.web import (count_literal, drop_fragment, host_within, iso_date_prefix, link_allowed, parse_last_edited,
+from quarry.functions.web import (count_literal, drop_fragment, json_fields, host_within, iso_date_prefix, link_allowed, parse_last_edited,
                                   query_param, remove_literal, strip_each, url_host)
 from quarry.operators.html import Field, extract_fields, path
 from quarry.plans.crawl import fetches, latest_per_url, successful
@@ -102,10 +102,10 @@ def wiki_raw_items(pages: DataFrame) -> DataFrame:
 
 def validate_articles(items: DataFrame) -> DataFrame:
     """Drop items missing title, url or date, then parse the footer date (unparsable rows drop too)."""
-    present = F.lit(True)
-    for c in ("title", "url", "last_updated"):
-        present = present & F.col(c).isNotNull() & (F.col(c) != "")
-    return items.where(present).withColumn("last_updated", parse_last_edited("last_updated")) \
+    from quarry.operators.relational import require_fields
+
+    kept, _ = require_fields(items, ["title", "url", "last_updated"])
+    return kept.withColumn("last_updated", parse_last_edited("last_updated")) \
         .where(F.col("last_updated").isNotNull())
 
 
@@ -234,16 +234,15 @@ def news_records(raw: DataFrame) -> DataFrame:
     """Merge the three sites' fields into one cleaned schema with a reject reason."""
     src = news_site()
     is_b, is_c = src == NEWS_B[0], src == NEWS_C[0]
-    doc = F.try_parse_json(F.when(is_b, F.col("b_json")).when(is_c, F.col("c_json")))
-
-    def jget(p):
-        return F.try_variant_get(doc, p, "string")
-
+    embedded = F.when(is_b, F.col("b_json")).when(is_c, F.col("c_json"))
+    j = json_fields(embedded, {"headline": "$.headline", "description": "$.description",
+                               "date": "$.datePublished", "author_b": "$.author[0]", "author_c": "$.author.name"})
+    doc = F.try_parse_json(embedded)
     meta = ~(is_b | is_c)
-    title = F.when(meta, F.col("m_title")).otherwise(jget("$.headline"))
-    description = F.when(meta, F.col("m_description")).otherwise(jget("$.description"))
-    date = F.when(meta, F.col("m_date")).otherwise(jget("$.datePublished"))
-    author = F.when(meta, F.col("m_author")).when(is_b, jget("$.author[0]")).otherwise(jget("$.author.name"))
+    title = F.when(meta, F.col("m_title")).otherwise(j["headline"])
+    description = F.when(meta, F.col("m_description")).otherwise(j["description"])
+    date = F.when(meta, F.col("m_date")).otherwise(j["date"])
+    author = F.when(meta, F.col("m_author")).when(is_b, j["author_b"]).otherwise(j["author_c"])
     text = F.when(meta, F.col("m_text")).when(is_b, F.col("b_text")).otherwise(F.col("c_text"))
     out = raw.select(
         "url", src.alias("source"), title.alias("title"), description.alias("description"),
@@ -274,10 +273,12 @@ SITEMAP_YEARS = (2011, 2020)
 
 def sitemap_grid(spark: SparkSession, template: str = SITEMAP_TEMPLATE, years=SITEMAP_YEARS) -> DataFrame:
     """Every monthly sitemap URL of a year range (a year x month parameter grid)."""
+    from quarry.operators.relational import parameter_grid
+
     y = spark.range(years[0], years[1] + 1).select(F.col("id").cast("string").alias("year"))
     m = spark.range(1, 13).select(F.lpad(F.col("id").cast("string"), 2, "0").alias("month"))
     url = F.replace(F.replace(F.lit(template), F.lit("{year}"), F.col("year")), F.lit("{month}"), F.col("month"))
-    return y.crossJoin(m).select(url.alias("url"))
+    return parameter_grid(y, m).select(url.alias("url"))
 
 
 def sitemap_counts(spark: SparkSession, crawl: DataFrame) -> DataFrame:
@@ -381,7 +382,9 @@ def wiki_crawl(spark: SparkSession, crawl: DataFrame, seed: str = WIKI_SEED, bud
     seeds = spark.createDataFrame([(seed,)], "node string")
     reached = _walk(spark, link_graph(current, [(WIKI_DOMAIN, WIKI_ARTICLE)]), crawl, seeds, None, enough)
     # The budget is the feature: keep exactly the first pages in (depth, url) order.
-    kept = reached.where("stored").orderBy("depth", "url").limit(budget).where(F.col("url") != seed)
+    from quarry.operators.relational import page_budget
+
+    kept = page_budget(reached.where("stored"), budget).where(F.col("url") != seed)
     title = F.when(F.col("h1_text").isNull() | (F.col("h1_text") == ""), F.col("h1_i_text")) \
         .otherwise(F.col("h1_text"))
     items = current.join(kept.select("url"), "url", "left_semi") \

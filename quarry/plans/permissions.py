@@ -24,7 +24,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.functions.web import filter_join
 from quarry.operators.graph import descendants
+from quarry.operators.relational import exclude_listed
 from quarry.sources.tables import scan_table
 
 # List titles that are system lists and never reported (compared ignoring case).
@@ -95,7 +97,7 @@ def grant_rows(objects: DataFrame, assignments: DataFrame) -> DataFrame:
         F.col("has_unique").alias("has_unique_permissions"),
         F.when(is_group, F.array_join("members", ",")).otherwise(F.col("principal_title")).alias("users"),
         F.col("principal_type").alias("type"),
-        F.array_join(kept, ",").alias("permissions"),
+        filter_join("levels", DROPPED_LEVEL).alias("permissions"),
         F.when(is_group, F.concat(F.lit("SharePoint Group: "), F.col("login")))
         .otherwise(F.lit("Direct Permissions")).alias("granted_through"),
         F.size(kept).alias("__n_levels"),
@@ -117,10 +119,9 @@ def _roots(objs: DataFrame) -> DataFrame:
 
 
 def _lists_of(objs: DataFrame, webs: DataFrame, unique_only: bool) -> DataFrame:
-    cond = visible_list()
+    lists = exclude_listed(objs.where(F.col("kind").isin(*LIST_KINDS)), "title", SYSTEM_LISTS, hidden="hidden")
     if unique_only:
-        cond = cond & F.col("has_unique")
-    lists = objs.where(cond)
+        lists = lists.where(F.col("has_unique"))
     return lists.join(webs.select(F.col("id").alias("parent_id"), "root_id"), "parent_id", "inner") \
         .withColumn("section", F.lit(2))
 

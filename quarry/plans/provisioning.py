@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from quarry.functions.codes import (code_in, code_is, code_key, code_prefix, format_numeric_date,
                                     left_chars, trimmed_in)
-from quarry.operators.relational import fold_distinct
+from quarry.operators.relational import (classify, filter_with_override, fold_distinct, join_computed_key,
+                                         join_current, left_lookup)
 from quarry.plans.workforce import with_username
 from quarry.sources.tables import scan_table
 
@@ -57,27 +58,29 @@ def _combinations(worker: DataFrame, employee: DataFrame, positions: DataFrame,
                         F.col("title").alias("h_title"))
     p = positions.select(code_key("employer").alias("p_er"), code_key("position").alias("p_pos"),
                          F.col("org_level").alias("p_org_level"))
-    a = assignments.where(F.col("expiry") == CURRENT).select(
-        code_key("person_key").alias("a_pk"), F.col("group_code").alias("a_group"),
-        F.col("division").alias("a_division"))
-    return w.join(h, (code_key(F.concat(F.lit("0"), F.col("w.company"))) == h.h_er)
-                  & (code_key(F.col("w.emp_no")) == h.h_en), "left") \
-        .join(p, (code_key(F.col("h_employer")) == p.p_er) & (code_key(F.col("h_position")) == p.p_pos), "left") \
-        .join(a, code_key(F.col("w.person_key")) == a.a_pk, "left")
+    a = assignments.select(code_key("person_key").alias("a_pk"), F.col("group_code").alias("a_group"),
+                           F.col("division").alias("a_division"), "expiry")
+    # The HR employer is the payroll company code with a leading zero.
+    with_hr = join_computed_key(w, h, [(code_key(F.concat(F.lit("0"), F.col("w.company"))), h.h_er),
+                                       (code_key(F.col("w.emp_no")), h.h_en)])
+    with_level = left_lookup(with_hr, p, [(code_key(F.col("h_employer")), p.p_er),
+                                          (code_key(F.col("h_position")), p.p_pos)])
+    return join_current(with_level, a, [(code_key(F.col("w.person_key")), a.a_pk)], current=CURRENT).drop("expiry")
 
 
-def _passes(cfg: ProvisioningConfig):
-    allow = trimmed_in("w.emp_no", cfg.allow)
+def _rule(cfg: ProvisioningConfig):
     common = (code_key("w.status") != "ZZ") & code_is("w.company", "01") & (code_key("w.job_subcode") != "DTE") \
         & (code_key("w.dept") != "SHP") & (code_key("w.pay_company") != "XX")
     driver = code_is("w.job_class", "DRV") & code_prefix("w.control_group", "D") & code_in("a_group", cfg.driver_groups)
     office = code_is("w.job_class", "OFF") & code_is("h_level2", cfg.office_unit) \
         & code_in("h_level4", cfg.office_locations) & code_in("p_org_level", cfg.office_levels)
-    return allow | (common & (driver | office))
+    return common & (driver | office)
 
 
 def eligible_combinations(worker, employee, positions, assignments, cfg: ProvisioningConfig) -> DataFrame:
-    return _combinations(worker, employee, positions, assignments).where(_passes(cfg))
+    """Combinations that pass the rule, plus every combination of an allow-listed worker."""
+    return filter_with_override(_combinations(worker, employee, positions, assignments), _rule(cfg), "w.emp_no",
+                                cfg.allow)
 
 
 def provisioning_eligible(worker, employee, positions, assignments, cfg: ProvisioningConfig = BASE_CONFIG) -> DataFrame:
@@ -91,22 +94,22 @@ def provisioning_feed(worker, employee, positions, assignments, groups, attribut
                       cfg: ProvisioningConfig = BASE_CONFIG) -> DataFrame:
     """Eighteen-column account export of eligible workers (folding whole-row DISTINCT)."""
     kept = eligible_combinations(worker, employee, positions, assignments, cfg)
-    g = groups.where((F.col("expiry") == CURRENT) & code_is("type", "PR")).select(
-        code_key("group_code").alias("g_group"), code_key("division").alias("g_division"),
-        F.col("description").alias("g_description"))
+    g = groups.select(code_key("group_code").alias("g_group"), code_key("division").alias("g_division"),
+                      F.col("description").alias("g_description"), "expiry", "type")
     s = worker.select(code_key("company").alias("s_co"), code_key("person_key").alias("s_pk"),
                       F.col("emp_no").alias("s_emp_no"))
-    joined = kept.join(g, (code_key("a_group") == g.g_group) & (code_key("a_division") == g.g_division), "left") \
-        .join(s, (code_key(F.col("w.company")) == s.s_co) & (code_key(F.col("w.sup_person_key")) == s.s_pk), "left")
+    joined = join_current(kept, g, [(code_key("a_group"), g.g_group), (code_key("a_division"), g.g_division)],
+                          current=CURRENT, where=code_is("type", "PR")).drop("expiry", "type")
+    joined = left_lookup(joined, s, [(code_key(F.col("w.company")), s.s_co),
+                                     (code_key(F.col("w.sup_person_key")), s.s_pk)])
     joined = with_username(joined, attributes, F.col("w.company"), F.col("w.person_key"))
 
     def lit(text: str):
         return F.lit(text.upper() if cfg.upper else text)
 
     is_drv, is_off, is_exe = code_is("w.job_class", "DRV"), code_is("w.job_class", "OFF"), code_is("w.job_class", "EXE")
-    role = F.when(trimmed_in("w.emp_no", cfg.admins), lit("Admin")) \
-        .when(is_drv, lit("Employee")).when(is_off, lit("Group Manager")) \
-        .when(is_exe, lit("Executive Manager")).otherwise(F.lit(""))
+    role = classify([(trimmed_in("w.emp_no", cfg.admins), lit("Admin")), (is_drv, lit("Employee")),
+                     (is_off, lit("Group Manager")), (is_exe, lit("Executive Manager"))], "")
     cost_center = F.when(is_drv, left_chars("w.control_group", 1)).when(is_off, left_chars("h_level2", 1)) \
         .otherwise(F.lit(""))
     job_title = F.when(code_in("w.job_class", ["OFF", "EXE"]), F.col("h_title")) \

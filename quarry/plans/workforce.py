@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from quarry.functions.codes import (code_in, code_is, code_key, composite_code, right_chars,
                                     sentinel_fallback)
 from quarry.operators.graph import transitive_ancestors
-from quarry.operators.relational import fold_distinct, membership, scalar_lookup, sort_report
+from quarry.operators.relational import filter_codes, fold_distinct, membership, scalar_lookup, sort_report
 from quarry.sources.tables import scan_table
 
 
@@ -43,16 +43,11 @@ ORG_CHART_PRESETS = {
 }
 
 
-def _preset_filter(preset: OrgChartPreset):
-    cond = F.col("term_code") == 0
-    for column in ("employer", "level1", "level2", "level3"):
-        value = getattr(preset, column)
-        if value is not None:
-            cond = cond & code_is(column, value)
-    if preset.exclude_drivers:
-        # `<>` drops NULL security, as SQL does.
-        cond = cond & (code_key("security") != "DRV")
-    return cond
+def _preset_rows(employee: DataFrame, preset: OrgChartPreset) -> DataFrame:
+    include = {c: getattr(preset, c) for c in ("employer", "level1", "level2", "level3") if getattr(preset, c)}
+    # `<>` drops NULL security, as SQL does.
+    exclude = {"security": "DRV"} if preset.exclude_drivers else {}
+    return filter_codes(employee.where(F.col("term_code") == 0), include, exclude)
 
 
 def _supervisor_names(employee: DataFrame) -> DataFrame:
@@ -72,7 +67,7 @@ def org_chart(employee: DataFrame, links: DataFrame, preset: OrgChartPreset) ->
     collapse in the folding DISTINCT, so the link and supervisor sides are made
     distinct on their join keys first, which is exact and shrinks both shuffles.
     """
-    staff = employee.where(_preset_filter(preset)).select(
+    staff = _preset_rows(employee, preset).select(
         code_key("employer").alias("e_er"), code_key("emp_no").alias("e_en"),
         right_chars("emp_no", 6).alias("employee_id"), F.col("check_name").alias("name"),
         "title", F.col("level3").alias("dept"))

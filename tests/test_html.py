@@ -48,3 +48,10 @@ def test_extract_in_spark(spark):
     df = spark.createDataFrame([(1, PAGE), (2, None), (3, "<h1>")], "page_id long, html string")
     rows = {r.page_id: r for r in extract_fields(df, "html", FIELDS[:2], keep=["page_id"]).collect()}
     assert rows[1].title == "T & x" and rows[2].title is None and rows[3].h1 is None
+
+
+def test_raw_text_runs_to_matching_end_tag_or_end():
+    f = (Field("t", path(("//", "article")), "raw"),)
+    assert extract_record("<div><article>a<article>b</article>c</div>d</article>e", f) == ["abcd"]
+    assert extract_record("<div><article>a &lt;<!-- x --></div>tail", f) == ["a &lt;tail"]
+    assert extract_record("<article>x<script>if (a</article>) {}</script>y</article>z", f) == ["xif (a</article>) {}y"]

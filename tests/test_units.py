@@ -153,3 +153,21 @@ def test_steps_do_not_depend_on_buckets(spark):
     wide = sorted(tuple(r) for r in consecutive_steps(df, "g", ["v", "id"], "v").collect())
     narrow = sorted(tuple(r) for r in consecutive_steps(df, "g", ["v", "id"], "v", bucket_width=3).collect())
     assert wide == narrow and len(wide) == 11
+
+
+def test_small_operators(spark):
+    from quarry.operators.relational import (classify, exclude_listed, filter_codes, filter_with_override,
+                                             join_names, page_budget, parameter_grid, require_fields)
+    df = spark.createDataFrame([("1", "drv ", "A"), (" 2", "OFF", None), ("3", None, "b")], "id string, c string, t string")
+    assert [r.id for r in filter_codes(df, exclude={"c": "DRV"}).collect()] == [" 2"]
+    assert sorted(r.id for r in filter_with_override(df, F.col("c") == "OFF", "id", ["3 "]).collect()) == [" 2", "3"]
+    assert [r[0] for r in df.select(classify([(F.col("t") == "A", "x"), (F.col("t").isNull(), "y")], "")).collect()] \
+        == ["x", "y", ""]
+    kept, rejected = require_fields(df, ["c", "t"])
+    assert [r.id for r in kept.collect()] == ["1"] and sorted(r.reject_reason for r in rejected.collect()) == ["c", "t"]
+    assert [r.id for r in exclude_listed(df, "t", ["a"]).collect()] == ["3"]
+    members = spark.createDataFrame([("g", 2, "Bo"), ("g", 1, "Al"), ("h", 1, "Cy")], "grp string, ord int, name string")
+    assert {r.grp: r.names for r in join_names(members, ["grp"], "name", "ord").collect()} == {"g": "Al,Bo", "h": "Cy"}
+    grid = parameter_grid(spark.range(2).toDF("a"), spark.range(3).toDF("b"))
+    assert grid.count() == 6
+    assert [r.id for r in page_budget(spark.range(10), 3, ["id"]).collect()] == [0, 1, 2]
