@@ -36,12 +36,19 @@ def classify_entries(assignments: DataFrame, workers: DataFrame, as_of: str = DE
                     F.coalesce(failed, F.lit(False)).alias("failed"))
 
 
+ACTIONS = ("decline_expired", "decline_superseded", "purge_obsolete")
+
+
 def update_cleanup(assignments: DataFrame, workers: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """Counts per action: found, processed (found and not failed), failed."""
+    """Counts per action, zeros included: found, processed (found and not failed), failed."""
+    spark = assignments.sparkSession
     c = classify_entries(assignments, workers, as_of).where(F.col("action").isNotNull())
-    return c.groupBy("action").agg(F.count(F.lit(1)).alias("found"),
-                                   F.count_if(~F.col("failed")).alias("processed"),
-                                   F.count_if(F.col("failed")).alias("failed"))
+    counts = c.groupBy("action").agg(F.count(F.lit(1)).alias("found"),
+                                     F.count_if(~F.col("failed")).alias("processed"),
+                                     F.count_if(F.col("failed")).alias("failed"))
+    actions = spark.createDataFrame([(a,) for a in ACTIONS], "action string")
+    return actions.join(counts, "action", "left").select(
+        "action", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("found", "processed", "failed")])
 
 
 def update_cleanup_job(spark: SparkSession, tables: str, snapshot: str | None = None) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.money import MONEY, is_blank, parse_amount
 from quarry.session import work_dir
+from quarry.sources.paths import committed
 from quarry.streaming.sources import stream_table
 
 
@@ -47,7 +48,10 @@ def start_totals_stream(spark: SparkSession, changes: DataFrame, sink: str, chec
                         available_now: bool = True, dedupe_within: str | None = None):
     """Start the stream; returns the StreamingQuery."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(os.path.join(sink, f"batch_id={batch_id}"))
+        target = os.path.join(sink, f"batch_id={batch_id}")
+        # A replayed batch that was already committed has the same content: keep it.
+        if not committed(batch.sparkSession, target):
+            batch.write.mode("overwrite").parquet(target)
 
     writer = totals_updates(changes, dedupe_within).writeStream.outputMode("update") \
         .option("checkpointLocation", checkpoint).foreachBatch(write)

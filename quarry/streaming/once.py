@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
+from quarry.sources.paths import committed
+
 
 def start_once_per_key(stream: DataFrame, extract: Callable[[DataFrame], DataFrame],
                        finish: Callable[[DataFrame], DataFrame], sink: str, checkpoint: str,
@@ -27,6 +29,9 @@ def start_once_per_key(stream: DataFrame, extract: Callable[[DataFrame], DataFra
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        rows_target = os.path.join(rows_dir, f"batch_id={batch_id}")
+        if committed(spark, rows_target):
+            return  # a replay of a batch that finished before the restart
         raw = extract(batch)
         cols = [c for c in raw.columns if c != key]
         first = raw.groupBy(key).agg(F.min_by(F.struct(*cols), F.col(order)).alias("r")) \
@@ -36,7 +41,7 @@ def start_once_per_key(stream: DataFrame, extract: Callable[[DataFrame], DataFra
             first = first.join(seen, key, "left_anti")
         first = first.checkpoint(eager=True)
         first.select(key).write.mode("overwrite").parquet(os.path.join(keys_dir, f"batch_id={batch_id}"))
-        finish(first).write.mode("overwrite").parquet(os.path.join(rows_dir, f"batch_id={batch_id}"))
+        finish(first).write.mode("overwrite").parquet(rows_target)
 
     writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
