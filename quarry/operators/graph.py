@@ -1,9 +1,9 @@
 """Graph walks expressed as rounds of joins.
 
 Each round is a distributed join of the current frontier with the edge table
-and an anti-join against the levels reached so far. The new level is counted
-(which also caches it); every few rounds it is also written as a reliable
-checkpoint that cuts the lineage. Only that count reaches the driver. Levels are kept as
+and an anti-join against the levels reached so far. Each new level is written as
+a table in the shared checkpoint folder and read back, which cuts its lineage;
+only its row count reaches the driver. Levels are kept as
 separate checkpointed frames, so the union of everything reached is a union of
 small scans rather than a plan that grows with every round.
 """
@@ -16,34 +16,30 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quarry.session import work_dir
 
-def _cut(df: DataFrame, checkpoint: bool) -> DataFrame:
-    """Materialise ``df`` once and cut its lineage with a reliable checkpoint.
 
-    The frame is persisted first so that writing the checkpoint does not
-    compute it a second time; the cache is dropped once the checkpoint holds it.
-    """
+def _cut(df: DataFrame, checkpoint: bool) -> DataFrame:
+    """Materialise ``df`` once and cut its lineage (see :func:`_cut_count`)."""
     return _cut_count(df, checkpoint)[0]
 
 
-def _cut_count(df: DataFrame, checkpoint: bool) -> tuple[DataFrame, int]:
-    """Like :func:`_cut`, also returning the row count (from the same computation)."""
-    df = df.persist()
-    n = df.count()
-    if not checkpoint or n == 0:
-        return df, n
-    out = df.checkpoint(eager=True)
-    df.unpersist()
-    return out, n
-
+def _cut_count(df: DataFrame, checkpoint: bool = True) -> tuple[DataFrame, int]:
+    """Write ``df`` as a table in the shared checkpoint folder and read it back, with its row count.
 
-# Rounds between reliable checkpoints; levels in between are cached and keep a
-# short lineage back to the last checkpointed level.
-CHECKPOINT_EVERY = 3
-
-
-def _due(checkpoint: bool, depth: int) -> bool:
-    return checkpoint and depth % CHECKPOINT_EVERY == 0
+    The write runs once under adaptive execution (so small levels use few
+    tasks), the read-back has no lineage to recompute after a lost executor,
+    and the count comes from parquet footers. With ``checkpoint`` false the
+    frame is only cached (for small inputs and tests).
+    """
+    spark = df.sparkSession
+    if not checkpoint:
+        df = df.persist()
+        return df, df.count()
+    path = work_dir(spark, "level")
+    df.write.parquet(path)
+    out = spark.read.parquet(path)
+    return out, out.count()
 
 
 def _union(levels: list[DataFrame]) -> DataFrame:
@@ -66,7 +62,7 @@ def transitive_ancestors(starts: DataFrame, edges: DataFrame, node: Sequence[str
     s = starts.select(*node).distinct()
     first = s.join(e, [s[n] == e[c] for n, c in zip(node, cur)], "inner").select(*node, *parent) \
         .where(not_self).distinct().withColumn("depth", F.lit(1))
-    frontier, n = _cut_count(first, False)
+    frontier, n = _cut_count(first, checkpoint)
     levels = [frontier]
     depth = 1
     while n and (max_depth is None or depth < max_depth):
@@ -74,7 +70,7 @@ def transitive_ancestors(starts: DataFrame, edges: DataFrame, node: Sequence[str
             .join(e, cur, "inner").select(*node, *parent).where(not_self).distinct()
         new = step.join(_union(levels).select(*node, *parent), node + parent, "left_anti") \
             .withColumn("depth", F.lit(depth + 1))
-        frontier, n = _cut_count(new, _due(checkpoint, depth + 1))
+        frontier, n = _cut_count(new, checkpoint)
         if n:
             levels.append(frontier)
         depth += 1
@@ -92,7 +88,7 @@ def breadth_first(seeds: DataFrame, edges: DataFrame, max_depth: int | None = No
     """
     if not edges_ready:
         edges = _cut(edges.select("src", "dst"), checkpoint)
-    frontier, n = _cut_count(seeds.select("node").distinct().withColumn("depth", F.lit(0)), False)
+    frontier, n = _cut_count(seeds.select("node").distinct().withColumn("depth", F.lit(0)), checkpoint)
     levels = [frontier]
     depth = 0
     while n and (max_depth is None or depth < max_depth):
@@ -101,7 +97,7 @@ def breadth_first(seeds: DataFrame, edges: DataFrame, max_depth: int | None = No
         new = frontier.select(F.col("node").alias("src")).join(edges, "src", "inner") \
             .select(F.col("dst").alias("node")).distinct() \
             .join(_union(levels).select("node"), "node", "left_anti").withColumn("depth", F.lit(depth + 1))
-        frontier, n = _cut_count(new, _due(checkpoint, depth + 1))
+        frontier, n = _cut_count(new, checkpoint)
         if n:
             levels.append(frontier)
         depth += 1
@@ -127,7 +123,7 @@ def descendants(nodes: DataFrame, starts: DataFrame, descend_if=None, checkpoint
         depth += 1
         step = eligible.join(frontier.select(F.col("id").alias("parent_id"), *carried), "parent_id", "inner") \
             .withColumn("depth", F.lit(depth))
-        step, n = _cut_count(step, _due(checkpoint, depth))
+        step, n = _cut_count(step, checkpoint)
         if not n:
             break
         levels.append(step)
