@@ -16,7 +16,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.session import work_dir
+from quarry.sources.tables import materialize
 
 
 def _cut(df: DataFrame, checkpoint: bool) -> DataFrame:
@@ -36,9 +36,7 @@ def _cut_count(df: DataFrame, checkpoint: bool = True) -> tuple[DataFrame, int]:
     if not checkpoint:
         df = df.persist()
         return df, df.count()
-    path = work_dir(spark, "level")
-    df.write.parquet(path)
-    out = spark.read.parquet(path)
+    out = materialize(df, "level")
     return out, out.count()
 
 

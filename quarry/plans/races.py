@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.session import ensure_checkpoint_dir
+from quarry.sources.tables import materialize
 from quarry.operators.sequences import update_tally, winners_with_ties
 from quarry.sources.text import read_text, write_text
 
@@ -25,10 +25,9 @@ def read_tally(spark: SparkSession, path: str) -> DataFrame:
 def update_tally_file(spark: SparkSession, path: str, winners: DataFrame) -> DataFrame:
     """Add the winners' wins to the tally file at ``path`` and overwrite it with lines 'key wins'.
 
-    The new tally is checkpointed first, so the overwrite does not read the
+    The new tally is materialised first, so the overwrite does not read the
     file it replaces.
     """
-    ensure_checkpoint_dir(spark)
-    new = update_tally(read_tally(spark, path), winners).checkpoint(eager=True)
+    new = materialize(update_tally(read_tally(spark, path), winners), "tally")
     write_text(new.select(F.concat_ws(" ", "key", F.col("wins").cast("string")).alias("value")), path, "overwrite")
     return new

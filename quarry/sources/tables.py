@@ -30,3 +30,17 @@ def scan_jdbc(spark: SparkSession, url: str, table: str, partition_column: str |
         return spark.read.jdbc(url, table, properties=props)
     return spark.read.jdbc(url, table, column=partition_column, lowerBound=lower,
                            upperBound=upper, numPartitions=partitions, properties=props)
+
+
+def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Compute ``df`` once into a new table under the shared checkpoint folder and read it back.
+
+    This cuts the lineage (nothing upstream is recomputed after a lost
+    executor) and, unlike an eager ``checkpoint()``, computes the frame only
+    once, which matters when computing it has side effects such as writing files.
+    """
+    from quarry.session import work_dir
+
+    path = work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

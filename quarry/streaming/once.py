@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
-from quarry.session import ensure_checkpoint_dir
 from quarry.sources.paths import committed
 
 
@@ -40,8 +39,10 @@ def start_once_per_key(stream: DataFrame, extract: Callable[[DataFrame], DataFra
         seen = _handled_before(spark, keys_dir, batch_id, key)
         if seen is not None:
             first = first.join(seen, key, "left_anti")
-        ensure_checkpoint_dir(spark)
-        first = first.checkpoint(eager=True)
+        # Staged once so that the two writes below do not extract the pages twice.
+        staged = os.path.join(sink, "staged", f"batch_id={batch_id}")
+        first.write.mode("overwrite").parquet(staged)
+        first = spark.read.parquet(staged)
         first.select(key).write.mode("overwrite").parquet(os.path.join(keys_dir, f"batch_id={batch_id}"))
         finish(first).write.mode("overwrite").parquet(rows_target)
 
