@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.money import strip_ws
-from quarry.functions.web import (count_literal, drop_fragment, json_fields, host_within, iso_date_prefix, link_allowed, parse_last_edited,
-                                  query_param, remove_literal, strip_each, url_host)
+from quarry.functions.web import (count_literal, drop_fragment, iso_date_prefix, json_fields, link_allowed,
+                                  parse_last_edited, query_param, remove_literal, strip_each, url_host)
 from quarry.operators.html import Field, extract_fields, path
 from quarry.plans.crawl import fetches, latest_per_url, successful
 from quarry.sources.tables import scan_table

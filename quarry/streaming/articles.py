@@ -5,7 +5,6 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from quarry.plans.crawl import successful
 from quarry.plans.pages import (NEWS_COLUMNS, news_candidates, news_extract, news_records, validate_articles,
