@@ -73,11 +73,12 @@ class Element:
 
 
 class _TreeBuilder(HTMLParser):
-    def __init__(self, source: str):
+    def __init__(self, source: str, offsets: bool = True):
         super().__init__(convert_charrefs=True)
         self.source = source
+        self.offsets = offsets
         self.line_starts = [0]
-        i = source.find("\n")
+        i = source.find("\n") if offsets else -1
         while i != -1:
             self.line_starts.append(i + 1)
             i = source.find("\n", i + 1)
@@ -87,6 +88,8 @@ class _TreeBuilder(HTMLParser):
         self.count = 0
 
     def _offset(self) -> int:
+        if not self.offsets:
+            return 0
         line, col = self.getpos()
         return self.line_starts[line - 1] + col
 
@@ -174,8 +177,9 @@ class _TreeBuilder(HTMLParser):
         return self.root
 
 
-def parse(source: str) -> Element:
-    builder = _TreeBuilder(source)
+def parse(source: str, offsets: bool = True) -> Element:
+    """The element tree of ``source``; ``offsets`` records source positions (for raw text)."""
+    builder = _TreeBuilder(source, offsets)
     builder.feed(source)
     return builder.finish()
 
@@ -364,7 +368,7 @@ def evaluate(source: str, root: Element, f: Field, base: str | None = None):
 def extract_record(source: str | None, fields: tuple[Field, ...], base: str | None = None) -> list:
     if source is None:
         return [([] if f.many else None) for f in fields]
-    root = parse(source)
+    root = parse(source, offsets=any(f.take == "raw" for f in fields))
     return [evaluate(source, root, f, base) for f in fields]
 
 

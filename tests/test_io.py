@@ -40,6 +40,7 @@ def test_json_and_xml_feeds_round_trip(spark, scratch):
 
 
 def test_appended_feeds(spark, scratch):
+    # made-up feed files with appended runs, empty slots and malformed lines, for the test
     with open(os.path.join(scratch, "a.json"), "w") as fh:
         fh.write('[\n{"title": "a", "url": "u1", "last_updated": "2021-03-05 07:04:00"},\n,\n]\n'
                  '[\n{"title": "b,}", "url": "u2", "last_updated": "2021-03-05 07:04:00"},\n]\n')
