@@ -1,0 +1,63 @@
+"""File listing and update cleanup checked against plain pandas recomputations."""
+
+import datetime as dt
+
+from quarry.plans.maintenance import ACTIONS, CURRENT, DEFAULT_AS_OF, update_cleanup
+from quarry.plans.shares import REPORT_ROOT, file_listing
+from quarry.sources.tables import scan_table
+
+
+def test_file_listing_matches_path_walk(spark, sf001):
+    listing = scan_table(spark, sf001, "folder_acl")
+    got = sorted((r.path, r.folder, r.depth) for r in file_listing(listing, REPORT_ROOT).collect())
+    prefix = REPORT_ROOT + "\\"
+    expect = []
+    for r in listing.select("path", "is_dir").collect():
+        if r.is_dir or not r.path.lower().startswith(prefix.lower()):
+            continue
+        parts = r.path[len(prefix):].split("\\")
+        expect.append((r.path, REPORT_ROOT, 0))
+        for i in range(1, len(parts)):
+            expect.append((r.path, prefix + "\\".join(parts[:i]), i))
+    assert got == sorted(expect) and got
+
+
+def test_flat_listing_has_only_top_files(spark, sf001):
+    listing = scan_table(spark, sf001, "folder_acl")
+    flat = file_listing(listing, REPORT_ROOT, recursive=False).collect()
+    assert all("\\" not in r.path[len(REPORT_ROOT) + 1:] for r in flat)
+
+
+def _date(n):
+    try:
+        return dt.datetime.strptime(str(n), "%Y%m%d").date()
+    except ValueError:
+        return None
+
+
+def test_update_cleanup_counts(spark, sf001):
+    a = scan_table(spark, sf001, "payroll_assignment").toPandas()
+    w = scan_table(spark, sf001, "worker").toPandas()
+    known = {k.rstrip(" ").upper() for k in w.person_key}
+    def norm(s):
+        return None if s is None else s.rstrip(" ").upper()
+
+    a["grp"] = [(norm(p), norm(g), norm(d)) for p, g, d in zip(a.person_key, a.group_code, a.division)]
+    latest = a.groupby("grp").expiry.max().to_dict()
+    as_of = dt.date.fromisoformat(DEFAULT_AS_OF)
+    counts = {x: [0, 0, 0] for x in ACTIONS}
+    for _, r in a.iterrows():
+        end = _date(r.expiry)
+        if norm(r.person_key) not in known:
+            act, failed = "purge_obsolete", False
+        elif r.expiry != CURRENT and (end is None or end < as_of):
+            act, failed = "decline_expired", end is None
+        elif latest[r.grp] > r.expiry:
+            act, failed = "decline_superseded", False
+        else:
+            continue
+        counts[act][0] += 1
+        counts[act][1 if not failed else 2] += 1
+    got = {r.action: [r.found, r.processed, r.failed] for r in update_cleanup(
+        scan_table(spark, sf001, "payroll_assignment"), scan_table(spark, sf001, "worker")).collect()}
+    assert got == counts
