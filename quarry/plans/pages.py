@@ -341,10 +341,14 @@ def allowed_link_graph(crawl: DataFrame, domain: str, pattern: str) -> DataFrame
     return link_graph(current_pages(crawl, link_allowed("url", domain, pattern)), [(domain, pattern)])
 
 
-def _walk(spark, edges, crawl, seeds, max_depth, stop_when, edges_ready=False):
+def _stored_nodes(crawl: DataFrame) -> DataFrame:
+    return crawl.where(F.col("status") == 200).select(F.col("url").alias("node")).distinct()
+
+
+def _walk(spark, edges, crawl, seeds, max_depth, stop_when, edges_ready=False, stored=None):
     from quarry.operators.graph import breadth_first
 
-    stored = crawl.where(F.col("status") == 200).select(F.col("url").alias("node")).distinct()
+    stored = _stored_nodes(crawl) if stored is None else stored
     reached = breadth_first(seeds, edges, max_depth=max_depth, stop_when=stop_when, edges_ready=edges_ready)
     return reached.join(stored.withColumn("stored", F.lit(True)), "node", "left").select(
         F.col("node").alias("url"), "depth", F.coalesce(F.col("stored"), F.lit(False)).alias("stored"))
@@ -373,14 +377,18 @@ def wiki_crawl(spark: SparkSession, crawl: DataFrame, seed: str = WIKI_SEED, bud
     """
     from quarry.operators.graph import _cut
 
+    from quarry.sources.tables import materialize
+
     current = _cut(current_pages(crawl, wiki_article_page(), WIKI_FIELDS), True)
-    stored = crawl.where(F.col("status") == 200).select(F.col("url").alias("node")).distinct()
+    # The set of URLs with a stored page is read by every stop test, so it is computed once.
+    stored = materialize(_stored_nodes(crawl), "stored-urls")
 
     def enough(reached: DataFrame) -> bool:
         return reached.join(stored, "node", "left_semi").limit(budget).count() >= budget
 
     seeds = spark.createDataFrame([(seed,)], "node string")
-    reached = _walk(spark, link_graph(current, [(WIKI_DOMAIN, WIKI_ARTICLE)]), crawl, seeds, None, enough)
+    reached = _walk(spark, link_graph(current, [(WIKI_DOMAIN, WIKI_ARTICLE)]), crawl, seeds, None, enough,
+                    stored=stored)
     # The budget is the feature: keep exactly the first pages in (depth, url) order.
     from quarry.operators.relational import page_budget
 

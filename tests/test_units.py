@@ -171,3 +171,14 @@ def test_small_operators(spark):
     grid = parameter_grid(spark.range(2).toDF("a"), spark.range(3).toDF("b"))
     assert grid.count() == 6
     assert [r.id for r in page_budget(spark.range(10), 3, ["id"]).collect()] == [0, 1, 2]
+
+
+def test_build_request_and_surrogate_id(spark):
+    from quarry.functions.money import surrogate_id
+    from quarry.functions.web import build_request
+    df = spark.createDataFrame([("Ann Lee", "the grail", "src", 3)], "name string, quest string, s string, p long")
+    r = df.select(build_request("https://forms.example.org/reply?name={name}&quest={quest}",
+                                {"name": F.col("name"), "quest": F.col("quest")}).alias("u"),
+                  surrogate_id("s", "p").alias("a"), surrogate_id("s", "p").alias("b")).first()
+    assert r.u == "https://forms.example.org/reply?name=Ann%20Lee&quest=the%20grail"
+    assert r.a == r.b and len(r.a) == 32
