@@ -122,12 +122,14 @@ class _TreeBuilder(HTMLParser):
         tag = self._local(tag)
         at = self._offset()
         if tag in BLOCK:
-            # An open <p> (with formatting elements left open inside it) ends here.
+            # Formatting elements left open (an unclosed <b>) and an open <p> end here.
             i = len(self.stack) - 1
             while i > 0 and self.stack[i].tag in FORMATTING:
                 i -= 1
             if i > 0 and self.stack[i].tag == "p":
-                self._close_to(i, at)
+                i -= 1
+            if i < len(self.stack) - 1:
+                self._close_to(i + 1, at)
         if tag == "li":
             i = self._find("li", LIST_SCOPE)
             if i > 0:

@@ -55,3 +55,8 @@ def test_raw_text_runs_to_matching_end_tag_or_end():
     assert extract_record("<div><article>a<article>b</article>c</div>d</article>e", f) == ["abcd"]
     assert extract_record("<div><article>a &lt;<!-- x --></div>tail", f) == ["a &lt;tail"]
     assert extract_record("<article>x<script>if (a</article>) {}</script>y</article>z", f) == ["xif (a</article>) {}y"]
+
+
+def test_unclosed_bold_closes_at_block():
+    f = (Field("p", path(("//", "div", ("class", "Article")), ("/", "p")), "text", many=True),)
+    assert extract_record('<div class="Article"><b>lead<p>one</p><p>two</div>', f) == [["one", "two"]]
