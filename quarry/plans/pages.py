@@ -114,8 +114,20 @@ def wiki_article_feed(crawl: DataFrame) -> DataFrame:
     return validate_articles(items).select("title", "url", "last_updated")
 
 
-def wiki_article_feed_job(spark: SparkSession, tables: str) -> DataFrame:
-    return wiki_article_feed(fetches(spark, tables))
+def wiki_article_feed_job(spark: SparkSession, tables: str, xml_output: str | None = None,
+                          json_output: str | None = None) -> DataFrame:
+    """The validated article feed; optionally appended to an XML feed and a JSON Lines feed."""
+    feed = wiki_article_feed(fetches(spark, tables))
+    if xml_output is not None or json_output is not None:
+        from quarry.sources.feeds import write_json_lines, write_xml_feed
+        from quarry.sources.tables import materialize
+
+        feed = materialize(feed, "wiki-feed")
+        if xml_output is not None:
+            write_xml_feed(feed, xml_output)
+        if json_output is not None:
+            write_json_lines(feed, json_output)
+    return feed
 
 
 # ---------------------------------------------------------------- rfc documents, snippets, forms
@@ -290,8 +302,13 @@ def sitemap_counts(spark: SparkSession, crawl: DataFrame) -> DataFrame:
     return latest_per_url(counted).select("url", "count")
 
 
-def sitemap_counts_job(spark: SparkSession, tables: str) -> DataFrame:
-    return sitemap_counts(spark, fetches(spark, tables))
+def sitemap_counts_job(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+    """Counts per grid sitemap; with ``output`` also written there as CSV ``url,count``."""
+    counts = sitemap_counts(spark, fetches(spark, tables))
+    if output is not None:
+        from quarry.sources.delimited import write_csv
+        write_csv(counts, output)
+    return counts
 
 
 def _locs(pages: DataFrame, container: str) -> DataFrame:
@@ -401,8 +418,16 @@ def wiki_crawl(spark: SparkSession, crawl: DataFrame, seed: str = WIKI_SEED, bud
         .select("url", "depth", "title", "last_updated")
 
 
-def wiki_crawl_job(spark: SparkSession, tables: str) -> DataFrame:
-    return wiki_crawl(spark, fetches(spark, tables))
+def wiki_crawl_job(spark: SparkSession, tables: str, xml_output: str | None = None) -> DataFrame:
+    """The budgeted crawl's articles; with ``xml_output`` also appended to an XML feed."""
+    articles = wiki_crawl(spark, fetches(spark, tables))
+    if xml_output is not None:
+        from quarry.sources.feeds import write_xml_feed
+        from quarry.sources.tables import materialize
+
+        articles = materialize(articles, "wiki-crawl")
+        write_xml_feed(articles, xml_output)
+    return articles
 
 
 # ---------------------------------------------------------------- news crawl

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from quarry.functions.web import filter_join
 from quarry.operators.graph import descendants
 from quarry.operators.relational import exclude_listed
+from quarry.sources.delimited import write_csv
 from quarry.sources.tables import scan_table
 
 # List titles that are system lists and never reported (compared ignoring case).
@@ -37,6 +38,8 @@ DROPPED_LEVEL = "limited access"
 
 REPORT_COLUMNS = ["object", "title", "url", "has_unique_permissions", "users", "type", "permissions",
                   "granted_through"]
+# CSV header labels of the permission report, in column order.
+REPORT_HEADER = ["Object", "Title", "URL", "HasUniquePermissions", "Users", "Type", "Permissions", "GrantedThrough"]
 
 
 def origin(site_url, site_path) -> Column:
@@ -164,29 +167,37 @@ def _load(spark, tables):
     return scan_table(spark, tables, "securables"), scan_table(spark, tables, "role_assignments")
 
 
-def site_permissions_job(spark: SparkSession, tables: str) -> DataFrame:
-    """Root sites and their unique lists."""
-    return site_permissions_report(*_load(spark, tables))
+def _job(spark, tables, output, **switches):
+    report = site_permissions_report(*_load(spark, tables), **switches)
+    if output is not None:
+        # One file, so that the administrator rows lead each collection as in the sorted report.
+        write_csv(report.coalesce(1), output, REPORT_HEADER)
+    return report
 
 
-def site_permissions_recursive_job(spark: SparkSession, tables: str) -> DataFrame:
+def site_permissions_job(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+    """Root sites and their unique lists; with ``output`` also written there as CSV."""
+    return _job(spark, tables, output)
+
+
+def site_permissions_recursive_job(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Unique sites at every depth and their unique lists."""
-    return site_permissions_report(*_load(spark, tables), recursive=True)
+    return _job(spark, tables, output, recursive=True)
 
 
-def site_permissions_inherited_job(spark: SparkSession, tables: str) -> DataFrame:
+def site_permissions_inherited_job(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Root sites and all their visible lists."""
-    return site_permissions_report(*_load(spark, tables), inherited=True)
+    return _job(spark, tables, output, inherited=True)
 
 
-def site_permissions_items_job(spark: SparkSession, tables: str) -> DataFrame:
+def site_permissions_items_job(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Root sites, unique lists and unique items below the root's lists."""
-    return site_permissions_report(*_load(spark, tables), items=True)
+    return _job(spark, tables, output, items=True)
 
 
-def site_permissions_full_job(spark: SparkSession, tables: str) -> DataFrame:
+def site_permissions_full_job(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Every site, list and item, inherited or not."""
-    return site_permissions_report(*_load(spark, tables), recursive=True, items=True, inherited=True)
+    return _job(spark, tables, output, recursive=True, items=True, inherited=True)
 
 
 def user_access_index(report: DataFrame) -> DataFrame:

@@ -19,6 +19,7 @@ from quarry.functions.codes import (code_in, code_is, code_key, code_prefix, for
 from quarry.operators.relational import (classify, filter_with_override, fold_distinct, join_computed_key,
                                          join_current, left_lookup)
 from quarry.plans.workforce import with_username
+from quarry.sources.delimited import write_csv
 from quarry.sources.tables import scan_table
 
 CURRENT = 99999999  # expiry of a current row
@@ -138,24 +139,27 @@ def provisioning_eligible_job(spark: SparkSession, tables: str) -> DataFrame:
     return provisioning_eligible(*_tables(spark, tables))
 
 
-def _feed(spark, tables, cfg):
-    return provisioning_feed(*_tables(spark, tables), scan_table(spark, tables, "payroll_group"),
+def _feed(spark, tables, cfg, output):
+    feed = provisioning_feed(*_tables(spark, tables), scan_table(spark, tables, "payroll_group"),
                              scan_table(spark, tables, "worker_attribute"), cfg)
+    if output is not None:
+        write_csv(feed, output, export_header(cfg))
+    return feed
 
 
-def provisioning_feed_job(spark: SparkSession, tables: str) -> DataFrame:
-    """The export with the base allow and admin lists."""
-    return _feed(spark, tables, BASE_CONFIG)
+def provisioning_feed_job(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+    """The export with the base allow and admin lists; with ``output`` also written there as CSV."""
+    return _feed(spark, tables, BASE_CONFIG, output)
 
 
-def provisioning_feed_extended_job(spark: SparkSession, tables: str) -> DataFrame:
+def provisioning_feed_extended_job(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """The export with two more ids on both lists."""
-    return _feed(spark, tables, EXTENDED_CONFIG)
+    return _feed(spark, tables, EXTENDED_CONFIG, output)
 
 
-def provisioning_feed_upper_job(spark: SparkSession, tables: str) -> DataFrame:
-    """The extended export with upper-case literals."""
-    return _feed(spark, tables, UPPER_CONFIG)
+def provisioning_feed_upper_job(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+    """The extended export with upper-case literals (and upper-case CSV labels)."""
+    return _feed(spark, tables, UPPER_CONFIG, output)
 
 
 def export_header(cfg: ProvisioningConfig) -> list[str]:

@@ -81,3 +81,32 @@ def test_text_and_listing(spark, scratch):
     got = read_text(spark, os.path.join(scratch, "t"), fields=["key", "wins"], recursive=True).collect()
     assert [(r.key, r.wins) for r in got] == [("click", "0"), ("view", "4")]
     assert [os.path.basename(r.path) for r in list_files(spark, os.path.join(scratch, "t")).collect()] == ["tally.txt"]
+
+
+def test_job_outputs_round_trip(spark, sf001, scratch):
+    from quarry.plans import pages, permissions, provisioning
+    from quarry.plans.provisioning import FEED_COLUMNS
+    from quarry.sources.delimited import read_csv
+
+    feed = provisioning.provisioning_feed_upper_job(spark, sf001, os.path.join(scratch, "feed"))
+    header = open([os.path.join(scratch, "feed", f) for f in sorted(os.listdir(os.path.join(scratch, "feed")))
+                   if f.endswith(".csv")][0]).readline().strip()
+    assert header == ",".join(c.upper() for c in FEED_COLUMNS)
+    schema = StructType([StructField(c.upper(), StringType()) for c in FEED_COLUMNS])
+    back = read_csv(spark, os.path.join(scratch, "feed"), schema)
+
+    def blank_as_null(rows):
+        # CSV cannot tell an empty text from NULL on the way back in.
+        return sorted((tuple(None if v == "" else v for v in r) for r in rows), key=repr)
+
+    assert blank_as_null(back.collect()) == blank_as_null(feed.collect())
+
+    report = permissions.site_permissions_job(spark, sf001, os.path.join(scratch, "perm"))
+    lines = read_text(spark, os.path.join(scratch, "perm")).collect()
+    assert lines[0].value.startswith("Object,Title,URL,HasUniquePermissions")
+    assert lines[1].value.startswith("Site Collection,") and len(lines) >= report.count() + 1
+
+    feed = pages.wiki_article_feed_job(spark, sf001, os.path.join(scratch, "x"), os.path.join(scratch, "j"))
+    rows = sorted(map(tuple, feed.collect()))
+    assert sorted(map(tuple, read_appended_xml(spark, os.path.join(scratch, "x"), ARTICLE).collect())) == rows
+    assert sorted(map(tuple, read_json_feed(spark, os.path.join(scratch, "j"), ARTICLE).collect())) == rows
