@@ -34,6 +34,7 @@ def code_in(c, values: Iterable[str]) -> Column:
 
 
 def code_is(c, value: str) -> Column:
+    """``c = value`` under the code rules."""
     return code_key(c) == value.rstrip(" ").upper()
 
 
@@ -53,6 +54,7 @@ def right_chars(c, n: int) -> Column:
 
 
 def left_chars(c, n: int) -> Column:
+    """The first ``n`` characters (a group code's leading letter)."""
     return F.left(_col(c), F.lit(n))
 
 

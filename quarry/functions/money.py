@@ -33,6 +33,7 @@ def parse_amount(c) -> Column:
 
 
 def sign_text(amount) -> Column:
+    """'-' for a negative amount, else '+' (zero counts as plus)."""
     return F.when(_col(amount) < 0, F.lit("-")).otherwise(F.lit("+"))
 
 

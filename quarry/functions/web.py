@@ -34,6 +34,7 @@ def link_allowed(c, domain: str, pattern: str) -> Column:
 
 
 def drop_fragment(c) -> Column:
+    """The URL without its '#fragment'."""
     return F.regexp_replace(_col(c), "#.*$", "")
 
 
@@ -50,6 +51,7 @@ def iso_date_prefix(c) -> Column:
 
 
 def remove_literal(c, text: str) -> Column:
+    """Remove every occurrence of ``text`` (a byline suffix, for example)."""
     return F.replace(_col(c), F.lit(text), F.lit(""))
 
 

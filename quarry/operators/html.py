@@ -316,10 +316,12 @@ class _RawText(HTMLParser):
 
 
 def raw_text(source: str, el: Element) -> str:
+    """Source text inside element ``el`` with tags and comments removed."""
     return _RawText(source[el.start:], el.tag).text()
 
 
 def resolve_link(base: str | None, href: str | None) -> str | None:
+    """An href made absolute against ``base``; javascript:, mailto: and empty links give None."""
     if href is None:
         return None
     h = href.strip()
@@ -332,6 +334,7 @@ def resolve_link(base: str | None, href: str | None) -> str | None:
 
 
 def evaluate(source: str, root: Element, f: Field, base: str | None = None):
+    """The value (or values) of one field over a parsed page."""
     els = select(root, f.path)
     values: list[str] = []
     if f.take == "raw":
@@ -368,6 +371,7 @@ def evaluate(source: str, root: Element, f: Field, base: str | None = None):
 
 
 def extract_record(source: str | None, fields: tuple[Field, ...], base: str | None = None) -> list:
+    """All fields of one page from a single parse; a missing page gives NULL / [] fields."""
     if source is None:
         return [([] if f.many else None) for f in fields]
     root = parse(source, offsets=any(f.take == "raw" for f in fields))

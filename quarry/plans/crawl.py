@@ -20,6 +20,7 @@ GONE = 404
 
 
 def fetches(spark: SparkSession, tables: str) -> DataFrame:
+    """The crawl store's fetch log."""
     return scan_table(spark, tables, "crawl_pages")
 
 
@@ -30,6 +31,7 @@ def successful(crawl: DataFrame, where: Column | None = None) -> DataFrame:
 
 
 def recency() -> Column:
+    """Ordering of fetches: later ``fetched_at`` first, then the larger ``fetch_id``."""
     return F.struct("fetched_at", "fetch_id")
 
 
@@ -56,6 +58,7 @@ def crawl_store_latest(crawl: DataFrame) -> DataFrame:
 
 
 def crawl_store_latest_job(spark: SparkSession, tables: str) -> DataFrame:
+    """The current-page table of the crawl store."""
     return crawl_store_latest(fetches(spark, tables))
 
 

@@ -47,6 +47,7 @@ def apply_callback(pages: DataFrame, fn: Callable[[dict], Iterable[dict]], schem
 # ---------------------------------------------------------------- shipped examples
 
 def drop_incomplete(items: DataFrame) -> DataFrame:
+    """Stage: drop items missing title, url or date."""
     cond = F.lit(True)
     for c in ("title", "url", "last_updated"):
         cond = cond & F.col(c).isNotNull() & (F.col(c) != "")
@@ -54,14 +55,17 @@ def drop_incomplete(items: DataFrame) -> DataFrame:
 
 
 def strip_footer(items: DataFrame) -> DataFrame:
+    """Stage: remove the footer prefix from the date text and strip it."""
     return items.withColumn("last_updated_text", strip_ws(F.replace("last_updated", F.lit(FOOTER_PREFIX), F.lit(""))))
 
 
 def parse_footer_date(items: DataFrame) -> DataFrame:
+    """Stage: read the footer date as a timestamp."""
     return items.withColumn("last_updated", parse_last_edited("last_updated")).drop("last_updated_text")
 
 
 def drop_undated(items: DataFrame) -> DataFrame:
+    """Stage: drop items whose date did not parse."""
     return items.where(F.col("last_updated").isNotNull())
 
 

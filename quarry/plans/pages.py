@@ -28,6 +28,7 @@ def page_fields(pages: DataFrame) -> DataFrame:
 
 
 def page_fields_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Title, h1, ad text and navigation links of each stored page."""
     return page_fields(scan_table(spark, tables, "pages"))
 
 
@@ -37,6 +38,7 @@ def page_text(pages: DataFrame) -> DataFrame:
 
 
 def page_text_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Article text of each stored page."""
     return page_text(scan_table(spark, tables, "pages"))
 
 
@@ -59,6 +61,7 @@ def page_links(crawl: DataFrame) -> DataFrame:
 
 
 def page_links_job(spark: SparkSession, tables: str) -> DataFrame:
+    """The crawl store's link graph."""
     return page_links(fetches(spark, tables))
 
 
@@ -72,6 +75,7 @@ def frontier_size_estimate(crawl: DataFrame, relative_error: float = 0.01) -> Da
 
 
 def frontier_size_estimate_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Estimated distinct link targets per host."""
     return frontier_size_estimate(fetches(spark, tables))
 
 
@@ -89,6 +93,7 @@ WIKI_FIELDS = (
 
 
 def wiki_article_page(c="url"):
+    """URL on the wiki host whose path is an article (no namespace colon)."""
     return link_allowed(c, WIKI_DOMAIN, WIKI_ARTICLE)
 
 
@@ -110,6 +115,7 @@ def validate_articles(items: DataFrame) -> DataFrame:
 
 
 def wiki_article_feed(crawl: DataFrame) -> DataFrame:
+    """Validated articles (title, url, last_updated) of the current wiki pages."""
     items = latest_per_url(wiki_raw_items(successful(crawl, wiki_article_page())))
     return validate_articles(items).select("title", "url", "last_updated")
 
@@ -153,11 +159,13 @@ def _current_extract(crawl: DataFrame, where, fields) -> DataFrame:
 
 
 def rfc_documents(crawl: DataFrame) -> DataFrame:
+    """Standards documents extracted from the current copies of their pages."""
     return _current_extract(crawl, F.col("url").startswith(RFC_PREFIX), RFC_FIELDS) \
         .select("url", *[f.name for f in RFC_FIELDS])
 
 
 def rfc_documents_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Standards documents of the crawl store."""
     return rfc_documents(fetches(spark, tables))
 
 
@@ -173,6 +181,7 @@ def store_locations(crawl: DataFrame) -> DataFrame:
 
 
 def store_locations_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Store addresses of the crawl store's locator pages."""
     return store_locations(fetches(spark, tables))
 
 
@@ -180,11 +189,13 @@ PROFILE_PREFIX = "https://people.example.org/profiles/"
 
 
 def profile_text(crawl: DataFrame) -> DataFrame:
+    """Profile text of each current member profile page."""
     f = Field("text", path(("//", "div", ("class", "profile-text"))))
     return _current_extract(crawl, F.col("url").startswith(PROFILE_PREFIX), (f,)).select("url", "text")
 
 
 def profile_text_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Profile texts of the crawl store."""
     return profile_text(fetches(spark, tables))
 
 
@@ -192,6 +203,7 @@ FORM_PREFIX = "https://forms.example.org/reply?"
 
 
 def form_replies(crawl: DataFrame) -> DataFrame:
+    """Reply text of each current form-result page with its request parameters."""
     f = Field("reply", path(("//", "p", ("class", "reply"))))
     cur = _current_extract(crawl, F.col("url").startswith(FORM_PREFIX), (f,))
     return cur.select("url", query_param("url", "name").alias("name"), query_param("url", "quest").alias("quest"),
@@ -199,6 +211,7 @@ def form_replies(crawl: DataFrame) -> DataFrame:
 
 
 def form_replies_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Form replies of the crawl store."""
     return form_replies(fetches(spark, tables))
 
 
@@ -235,6 +248,7 @@ def news_site():
 
 
 def news_candidates(crawl: DataFrame) -> DataFrame:
+    """Successful fetches whose URL passes one of the news sites' rules."""
     cond = None
     for _, domain, pattern in NEWS_SITES:
         t = link_allowed("url", domain, pattern)
@@ -265,14 +279,17 @@ def news_records(raw: DataFrame) -> DataFrame:
 
 
 def news_extract(pages: DataFrame) -> DataFrame:
+    """Raw news fields of each candidate fetch (one parse per page)."""
     return extract_fields(pages, "body", NEWS_FIELDS, keep=["url", "fetched_at", "fetch_id"])
 
 
 def news_feed(crawl: DataFrame) -> DataFrame:
+    """Cleaned articles of the three news sites, one per URL's current page."""
     return news_records(latest_per_url(news_extract(news_candidates(crawl))))
 
 
 def news_feed_job(spark: SparkSession, tables: str) -> DataFrame:
+    """News articles of the crawl store."""
     return news_feed(fetches(spark, tables))
 
 
@@ -330,6 +347,7 @@ def sitemap_urls(crawl: DataFrame, index_url: str = SITEMAP_INDEX) -> DataFrame:
 
 
 def sitemap_urls_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Pages listed through the sitemap index."""
     return sitemap_urls(fetches(spark, tables))
 
 
@@ -379,6 +397,7 @@ def reachable_pages(spark: SparkSession, crawl: DataFrame, seed: str = WIKI_SEED
 
 
 def reachable_pages_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Wiki URLs within three links of the portal page."""
     return reachable_pages(spark, fetches(spark, tables))
 
 
@@ -458,4 +477,5 @@ def _site_rule(sites):
 
 
 def news_crawl_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Articles reached by crawling the news sites over the store."""
     return news_crawl(spark, fetches(spark, tables))

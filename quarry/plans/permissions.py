@@ -50,6 +50,7 @@ def origin(site_url, site_path) -> Column:
 
 
 def object_url() -> Column:
+    """Address of a securable: the site URL for webs, origin + path or display form for others."""
     o = origin("site_url", "site_path")
     return F.when(F.col("kind") == "Web", F.col("site_url")) \
         .when(F.col("kind") == "ListItem",
@@ -58,16 +59,19 @@ def object_url() -> Column:
 
 
 def object_label() -> Column:
+    """Report label of a securable's kind."""
     k = F.col("kind")
     return F.when(k == "Web", F.lit("Site")).when(k.isin(*LIST_KINDS), F.lit("List or Library")) \
         .when(k == "ListItem", F.lit("List Item")).otherwise(k)
 
 
 def object_title() -> Column:
+    """Report title: file name for folders and files, else the title."""
     return F.when(F.col("kind").isin("Folder", "File"), F.col("file_name")).otherwise(F.col("title"))
 
 
 def visible_list() -> Column:
+    """A list or library that is neither hidden nor a system list."""
     return F.col("kind").isin(*LIST_KINDS) & ~F.col("hidden") \
         & ~F.lower(F.col("title")).isin([t.lower() for t in SYSTEM_LISTS])
 
@@ -78,6 +82,7 @@ def _objects(securables: DataFrame) -> DataFrame:
 
 
 def admin_rows(securables: DataFrame) -> DataFrame:
+    """One row per site collection naming its administrators."""
     roots = securables.where(F.col("parent_id").isNull())
     return roots.select(
         F.col("id").alias("root_id"), F.lit(0).alias("section"), F.col("id").alias("object_id"),
@@ -156,10 +161,12 @@ def site_permissions_report(securables: DataFrame, assignments: DataFrame, recur
 
 
 def site_permissions(securables: DataFrame, assignments: DataFrame) -> DataFrame:
+    """Report of root sites and their unique lists."""
     return site_permissions_report(securables, assignments)
 
 
 def site_permissions_full(securables: DataFrame, assignments: DataFrame) -> DataFrame:
+    """Report of every site, list and item."""
     return site_permissions_report(securables, assignments, recursive=True, items=True, inherited=True)
 
 
@@ -208,4 +215,5 @@ def user_access_index(report: DataFrame) -> DataFrame:
 
 
 def user_access_index_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Who can reach what, from the full report."""
     return user_access_index(site_permissions_full_job(spark, tables))

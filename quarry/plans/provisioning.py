@@ -136,6 +136,7 @@ def _tables(spark, tables):
 
 
 def provisioning_eligible_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Workers the base export keeps."""
     return provisioning_eligible(*_tables(spark, tables))
 
 

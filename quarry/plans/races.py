@@ -18,6 +18,7 @@ def race_winners(races: DataFrame, threshold: float = WIN_THRESHOLD) -> DataFram
 
 
 def read_tally(spark: SparkSession, path: str) -> DataFrame:
+    """A tally text file of lines 'key wins'."""
     t = read_text(spark, path, fields=["key", "wins"])
     return t.select("key", F.col("wins").cast("bigint").alias("wins"))
 

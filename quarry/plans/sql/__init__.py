@@ -11,8 +11,10 @@ from importlib import resources
 
 
 def load(name: str) -> str:
+    """The text of reference statement ``name``."""
     return resources.files(__package__).joinpath(f"{name}.sql").read_text()
 
 
 def available() -> list[str]:
+    """Names of the bundled reference statements."""
     return sorted(p.name[:-4] for p in resources.files(__package__).iterdir() if p.name.endswith(".sql"))

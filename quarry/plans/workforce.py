@@ -85,6 +85,7 @@ def org_chart(employee: DataFrame, links: DataFrame, preset: OrgChartPreset) ->
 
 
 def org_chart_job(spark: SparkSession, tables: str, preset: str) -> DataFrame:
+    """The chart of a named preset."""
     return org_chart(scan_table(spark, tables, "employee"), scan_table(spark, tables, "supervisor_link"),
                      ORG_CHART_PRESETS[preset])
 
@@ -172,6 +173,7 @@ def employee_roster(employee: DataFrame, positions: DataFrame, links: DataFrame,
 
 
 def employee_roster_job(spark: SparkSession, tables: str) -> DataFrame:
+    """The roster over the HR tables."""
     return employee_roster(scan_table(spark, tables, "employee"), scan_table(spark, tables, "job_position"),
                            scan_table(spark, tables, "supervisor_link"))
 
@@ -194,6 +196,7 @@ def employee_lookup(employee: DataFrame, positions: DataFrame, links: DataFrame,
 
 
 def employee_lookup_job(spark: SparkSession, tables: str) -> DataFrame:
+    """The name lookup over the HR tables."""
     return employee_lookup(scan_table(spark, tables, "employee"), scan_table(spark, tables, "job_position"),
                            scan_table(spark, tables, "supervisor_link"))
 
@@ -212,6 +215,7 @@ def supervisor_link_check(links: DataFrame, employee: DataFrame) -> DataFrame:
 
 
 def supervisor_link_check_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Supervisor pairs found or not in the HR master."""
     return supervisor_link_check(scan_table(spark, tables, "supervisor_link"), scan_table(spark, tables, "employee"))
 
 
@@ -226,6 +230,7 @@ def reporting_chain(employee: DataFrame, links: DataFrame, checkpoint: bool = Tr
 
 
 def reporting_chain_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Reporting chains over the HR tables."""
     return reporting_chain(scan_table(spark, tables, "employee"), scan_table(spark, tables, "supervisor_link"))
 
 
@@ -239,6 +244,7 @@ def worker_supervisor(worker: DataFrame) -> DataFrame:
 
 
 def worker_supervisor_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Payroll workers with their supervisor's employee number."""
     return worker_supervisor(scan_table(spark, tables, "worker"))
 
 
@@ -255,9 +261,11 @@ def with_username(df: DataFrame, attributes: DataFrame, company, person_key, nam
 
 
 def worker_username(worker: DataFrame, attributes: DataFrame) -> DataFrame:
+    """Each worker's directory username; several for one worker fail the job."""
     w = worker.select("company", "person_key")
     return with_username(w, attributes, w.company, w.person_key).select("company", "person_key", "username")
 
 
 def worker_username_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Usernames of the payroll workers."""
     return worker_username(scan_table(spark, tables, "worker"), scan_table(spark, tables, "worker_attribute"))

@@ -60,4 +60,5 @@ def _handled_before(spark: SparkSession, keys_dir: str, batch_id: int, key: str)
 
 
 def read_rows(spark: SparkSession, sink: str, columns: list[str]) -> DataFrame:
+    """All rows appended by a once-per-key stream."""
     return spark.read.parquet(os.path.join(sink, "rows")).select(*columns)
