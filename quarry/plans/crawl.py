@@ -104,3 +104,25 @@ def dead_page_purge_job(spark: SparkSession, tables: str, snapshot: str | None =
     if snapshot is not None:
         remaining.write.mode("errorifexists").parquet(snapshot)
     return counts
+
+
+def crawl_stats(crawl: DataFrame) -> DataFrame:
+    """Per host, the crawler's run statistics over the store: fetches, distinct URLs, fetches by
+    status class and bytes of stored bodies (a partial aggregate per task, then a small shuffle)."""
+    from quarry.functions.web import url_host
+
+    s = F.col("status")
+    return crawl.select(url_host("url").alias("host"), "url", s, F.length("body").alias("n")) \
+        .groupBy("host").agg(
+            F.count(F.lit(1)).alias("fetches"),
+            F.approx_count_distinct("url", 0.01).alias("urls_estimate"),
+            F.count_if(s == OK).alias("ok"),
+            F.count_if((s >= 300) & (s < 400)).alias("redirects"),
+            F.count_if((s >= 400) & (s < 500)).alias("client_errors"),
+            F.count_if(s >= 500).alias("server_errors"),
+            F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("body_chars"))
+
+
+def crawl_stats_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Run statistics of the crawl store per host."""
+    return crawl_stats(fetches(spark, tables)).drop("urls_estimate")

@@ -37,6 +37,7 @@ JOBS = {
     "list_item_first_gap": sequences.list_item_first_gap_job,
     "crawl_store_latest": crawl.crawl_store_latest_job,
     "dead_page_purge": crawl.dead_page_purge_job,
+    "crawl_stats": crawl.crawl_stats_job,
     "sitemap_counts": pages.sitemap_counts_job,
 }
 
