@@ -56,6 +56,9 @@ def sort_report(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return df.orderBy(*order)
 
 
+MAX_NULL_SPREAD = 64
+
+
 def merge_left(left: DataFrame, right: DataFrame, on: Sequence[str], match_nulls: bool = True,
                null_spread: int | None = None) -> DataFrame:
     """A left merge on same-named keys with one key column kept in the output.
@@ -76,7 +79,8 @@ def merge_left(left: DataFrame, right: DataFrame, on: Sequence[str], match_nulls
         return joined.select(*out_cols).withColumn("__matched", F.coalesce(F.col("__matched"), F.lit(False)))
     l_null = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in on])
     plain = left.where(~l_null).join(r.where(~l_null), on, "left").select(*out_cols)
-    spread = null_spread or int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Each salt costs one copy of the right side's NULL-key rows, so the spread is capped.
+    spread = null_spread or min(int(left.sparkSession.conf.get("spark.sql.shuffle.partitions")), MAX_NULL_SPREAD)
     ln = left.where(l_null).withColumn("__salt", F.pmod(F.xxhash64(*[F.col(c) for c in left.columns]), F.lit(spread)))
     rn = r.where(l_null).select(*[F.col(k).alias(f"__r_{k}") for k in on], *extra) \
         .withColumn("__salt", F.explode(F.sequence(F.lit(0), F.lit(spread - 1))))
