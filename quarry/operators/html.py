@@ -36,6 +36,16 @@ BLOCK = frozenset(("address article aside blockquote details dialog dd div dl dt
                    "form h1 h2 h3 h4 h5 h6 header hgroup hr li main menu nav ol p pre section table ul").split())
 FORMATTING = frozenset("b i em strong u s small big font tt strike".split())
 LIST_SCOPE = frozenset(("ul", "ol"))
+# Start tags that close an open element of the listed names within a scope.
+IMPLIED_CLOSE = {
+    "li": (("li",), LIST_SCOPE),
+    "dt": (("dt", "dd"), frozenset(["dl"])),
+    "dd": (("dt", "dd"), frozenset(["dl"])),
+    "td": (("td", "th"), frozenset(["tr", "table"])),
+    "th": (("td", "th"), frozenset(["tr", "table"])),
+    "tr": (("tr",), frozenset(["table"])),
+    "option": (("option",), frozenset(["select"])),
+}
 SKIP_LINK_SCHEMES = ("javascript:", "mailto:")
 
 
@@ -119,48 +129,40 @@ class _TreeBuilder(HTMLParser):
         self._start(tag, attrs, self.get_starttag_text() or "", void=True)
 
     def _start(self, tag, attrs, text, void):
-        tag = self._local(tag)
+        if ":" in tag:
+            tag = self._local(tag)
         at = self._offset()
-        if tag in BLOCK:
+        stack = self.stack
+        if tag in BLOCK and len(stack) > 1:
             # Formatting elements left open (an unclosed <b>) and an open <p> end here.
-            i = len(self.stack) - 1
-            while i > 0 and self.stack[i].tag in FORMATTING:
+            i = len(stack) - 1
+            while i > 0 and stack[i].tag in FORMATTING:
                 i -= 1
-            if i > 0 and self.stack[i].tag == "p":
+            if i > 0 and stack[i].tag == "p":
                 i -= 1
-            if i < len(self.stack) - 1:
+            if i < len(stack) - 1:
                 self._close_to(i + 1, at)
-        if tag == "li":
-            i = self._find("li", LIST_SCOPE)
-            if i > 0:
-                self._close_to(i, at)
-        elif tag in ("dt", "dd"):
-            i = max(self._find("dt", frozenset(["dl"])), self._find("dd", frozenset(["dl"])))
-            if i > 0:
-                self._close_to(i, at)
-        elif tag in ("td", "th"):
-            i = max(self._find("td", frozenset(["tr", "table"])), self._find("th", frozenset(["tr", "table"])))
+        rule = IMPLIED_CLOSE.get(tag)
+        if rule is not None:
+            names, scope = rule
+            i = max(self._find(n, scope) for n in names)
             if i > 0:
                 self._close_to(i, at)
-        elif tag == "tr":
-            i = self._find("tr", frozenset(["table"]))
-            if i > 0:
-                self._close_to(i, at)
-        elif tag == "option":
-            i = self._find("option", frozenset(["select"]))
-            if i > 0:
-                self._close_to(i, at)
-        parent = self.stack[-1]
+        parent = stack[-1]
         self.count += 1
-        el = Element(tag, {k: (v if v is not None else "") for k, v in attrs}, parent, start=at + len(text),
-                     seq=self.count)
+        el = Element(tag, {k: ("" if v is None else v) for k, v in attrs} if attrs else {}, parent,
+                     start=at + len(text), seq=self.count)
         parent.children.append(el)
-        self.by_tag.setdefault(tag, []).append(el)
+        bucket = self.by_tag.get(tag)
+        if bucket is None:
+            self.by_tag[tag] = [el]
+        else:
+            bucket.append(el)
         if void or tag in VOID:
             el.end = el.start
             el.last = el.seq
         else:
-            self.stack.append(el)
+            stack.append(el)
 
     def handle_endtag(self, tag):
         tag = self._local(tag)
