@@ -182,3 +182,19 @@ def test_build_request_and_surrogate_id(spark):
                   surrogate_id("s", "p").alias("a"), surrogate_id("s", "p").alias("b")).first()
     assert r.u == "https://forms.example.org/reply?name=Ann%20Lee&quest=the%20grail"
     assert r.a == r.b and len(r.a) == 32
+
+
+def test_projection_and_set_operators(spark):
+    from pyspark.sql.types import StringType, StructField, StructType
+
+    from quarry.operators.relational import append_rows, conform_columns, membership, project, purge_keys
+    df = spark.createDataFrame([(1, "a"), (2, "b"), (2, "b")], "k long, v string")
+    p = project(df, {"#Key": "k", "Value Upper": F.upper("v")}, {"Country": "US"})
+    assert p.columns == ["#Key", "Value Upper", "Country"] and p.first()["Country"] == "US"
+    conformed = conform_columns(df, StructType([StructField("v", StringType()), StructField("x", StringType())]))
+    assert conformed.columns == ["v", "x"] and conformed.where("x is null").count() == 3
+    assert append_rows(df, df).count() == 6
+    keys = spark.createDataFrame([(2,), (2,), (9,)], "k long")
+    assert [r.k for r in purge_keys(df, keys, ["k"]).collect()] == [1]
+    assert sorted((r.k, r.found) for r in membership(df.select("k").distinct(), keys, ["k"]).collect()) == \
+        [(1, False), (2, True)]
