@@ -110,3 +110,26 @@ def test_job_outputs_round_trip(spark, sf001, scratch):
     rows = sorted(map(tuple, feed.collect()))
     assert sorted(map(tuple, read_appended_xml(spark, os.path.join(scratch, "x"), ARTICLE).collect())) == rows
     assert sorted(map(tuple, read_json_feed(spark, os.path.join(scratch, "j"), ARTICLE).collect())) == rows
+
+
+def test_decode_shared_strings_and_sparse_cells():
+    import io
+    import zipfile
+
+    ns = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
+    rel = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
+    buf = io.BytesIO()
+    # made-up workbook laid out as spreadsheet programs write it (shared strings, gaps, booleans)
+    with zipfile.ZipFile(buf, "w") as z:
+        z.writestr("xl/workbook.xml", f'<workbook xmlns="{ns}" xmlns:r="{rel}"><sheets>'
+                                      f'<sheet name="S" sheetId="1" r:id="rId7"/></sheets></workbook>')
+        z.writestr("xl/_rels/workbook.xml.rels",
+                   '<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">'
+                   '<Relationship Id="rId7" Target="worksheets/sheet9.xml"/></Relationships>')
+        z.writestr("xl/sharedStrings.xml", f'<sst xmlns="{ns}"><si><t>user_id</t></si><si><t>title</t></si>'
+                                           f'<si><r><t>Sen</t></r><r><t>ior </t></r></si></sst>')
+        z.writestr("xl/worksheets/sheet9.xml", f'<worksheet xmlns="{ns}"><sheetData>'
+                   '<row r="1"><c r="A1" t="s"><v>0</v></c><c r="C1" t="s"><v>1</v></c></row>'
+                   '<row r="2"><c r="A2"><v>42</v></c><c r="B2" t="b"><v>1</v></c><c r="C2" t="s"><v>2</v></c></row>'
+                   '</sheetData></worksheet>')
+    assert decode_workbook(buf.getvalue()) == [["user_id", None, "title"], ["42", "true", "Senior "]]
