@@ -383,14 +383,15 @@ def extract_record(source: str | None, fields: tuple[Field, ...], base: str | No
 def spread_for_python(df):
     """Give Python-heavy work at least one partition per core.
 
-    A large input already arrives in many splits and is left alone; a small
-    one (a single file or row group) is redistributed round-robin so that the
-    parsing does not run in one task.
+    An input read from at least as many files as there are cores is already
+    split and is left alone; a smaller one (a single file or row group) is
+    redistributed round-robin so that the parsing does not run in one task.
+    The file list is a listing, not a job, so deciding costs no computation.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    if len(df.inputFiles()) >= cores:
+        return df
+    return df.repartition(cores)
 
 
 def extract_fields(df, html_col: str, fields, keep=None, base_col: str | None = None, spread: bool = True):
