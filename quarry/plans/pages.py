@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.money import strip_ws
-from quarry.functions.web import (count_literal, drop_fragment, iso_date_prefix, json_fields, link_allowed,
-                                  parse_last_edited, query_param, remove_literal, strip_each, url_host)
+from quarry.functions.web import (count_literal, drop_fragment, link_allowed, parse_last_edited, query_param,
+                                  url_host)
 from quarry.operators.html import Field, extract_fields, path
 from quarry.plans.crawl import fetches, latest_per_url, successful
 from quarry.sources.tables import scan_table
@@ -215,84 +215,6 @@ def form_replies_job(spark: SparkSession, tables: str) -> DataFrame:
     return form_replies(fetches(spark, tables))
 
 
-# ---------------------------------------------------------------- news
-
-HARBOR = ("Harbor Ledger", "www.harborledger.example", r"/2020/[0-9]{2}/[0-9]{2}/[a-zA-Z-]+/[a-zA-Z-]+/index.html")
-NEWS_B = ("News B", "newsb.example", r"/article/[a-zA-Z-]+-[a-zA-Z0-9]{32}")
-NEWS_C = ("News C", "news.newsc.example", r"/[a-zA-Z-]+-[0-9]+.html")
-NEWS_SITES = (HARBOR, NEWS_B, NEWS_C)
-BYLINE_SUFFIX = ", HL"
-
-NEWS_FIELDS = (
-    Field("m_title", path(("//", "h1"))),
-    Field("m_description", path(("//", "meta", ("name", "description"))), "attr:content"),
-    Field("m_date", path(("//", "meta", ("itemprop", "datePublished"))), "attr:content"),
-    Field("m_author", path(("//", "meta", ("itemprop", "author"))), "attr:content"),
-    Field("m_text", path(("//", "section", ("data-zone-label", "bodyText")), ("/", "div", ("class", "l-container"))),
-          "texts", many=True),
-    Field("b_json", path(("//", "script", ("data-rh", "true")))),
-    Field("b_text", path(("//", "div", ("class", "Article")), ("/", "p")), "text", many=True),
-    Field("c_json", path(("//", "article", ("role", "article")), ("/", "script", ("type", "application/ld+json")))),
-    Field("c_text", path(("//", "div", ("class", "caas-body")), ("/", "p")), "text", many=True),
-)
-
-NEWS_COLUMNS = ["url", "source", "title", "description", "date", "author", "text", "reject_reason"]
-
-
-def news_site():
-    """The source name of a URL that passes one of the site rules, else NULL."""
-    out = F.lit(None).cast("string")
-    for name, domain, pattern in reversed(NEWS_SITES):
-        out = F.when(link_allowed("url", domain, pattern), F.lit(name)).otherwise(out)
-    return out
-
-
-def news_candidates(crawl: DataFrame) -> DataFrame:
-    """Successful fetches whose URL passes one of the news sites' rules."""
-    cond = None
-    for _, domain, pattern in NEWS_SITES:
-        t = link_allowed("url", domain, pattern)
-        cond = t if cond is None else cond | t
-    return successful(crawl, cond)
-
-
-def news_records(raw: DataFrame) -> DataFrame:
-    """Merge the three sites' fields into one cleaned schema with a reject reason."""
-    src = news_site()
-    is_b, is_c = src == NEWS_B[0], src == NEWS_C[0]
-    embedded = F.when(is_b, F.col("b_json")).when(is_c, F.col("c_json"))
-    j = json_fields(embedded, {"headline": "$.headline", "description": "$.description",
-                               "date": "$.datePublished", "author_b": "$.author[0]", "author_c": "$.author.name"})
-    doc = F.try_parse_json(embedded)
-    meta = ~(is_b | is_c)
-    title = F.when(meta, F.col("m_title")).otherwise(j["headline"])
-    description = F.when(meta, F.col("m_description")).otherwise(j["description"])
-    date = F.when(meta, F.col("m_date")).otherwise(j["date"])
-    author = F.when(meta, F.col("m_author")).when(is_b, j["author_b"]).otherwise(j["author_c"])
-    text = F.when(meta, F.col("m_text")).when(is_b, F.col("b_text")).otherwise(F.col("c_text"))
-    out = raw.select(
-        "url", src.alias("source"), title.alias("title"), description.alias("description"),
-        iso_date_prefix(date).alias("date"), remove_literal(author, BYLINE_SUFFIX).alias("author"),
-        strip_each(text).alias("text"), (~meta & doc.isNull()).alias("__broken"))
-    reason = F.when(F.col("__broken"), F.lit("json")).when(F.col("author").isNull(), F.lit("author"))
-    return out.withColumn("reject_reason", reason).select(*NEWS_COLUMNS)
-
-
-def news_extract(pages: DataFrame) -> DataFrame:
-    """Raw news fields of each candidate fetch (one parse per page)."""
-    return extract_fields(pages, "body", NEWS_FIELDS, keep=["url", "fetched_at", "fetch_id"])
-
-
-def news_feed(crawl: DataFrame) -> DataFrame:
-    """Cleaned articles of the three news sites, one per URL's current page."""
-    return news_records(latest_per_url(news_extract(news_candidates(crawl))))
-
-
-def news_feed_job(spark: SparkSession, tables: str) -> DataFrame:
-    """News articles of the crawl store."""
-    return news_feed(fetches(spark, tables))
-
-
 # ---------------------------------------------------------------- sitemaps
 
 SITEMAP_TEMPLATE = "https://www.harborledger.example/sitemaps/article-{year}-{month}.xml"
@@ -447,35 +369,3 @@ def wiki_crawl_job(spark: SparkSession, tables: str, xml_output: str | None = No
         articles = materialize(articles, "wiki-crawl")
         write_xml_feed(articles, xml_output)
     return articles
-
-
-# ---------------------------------------------------------------- news crawl
-
-def news_crawl(spark: SparkSession, crawl: DataFrame, sites=NEWS_SITES) -> DataFrame:
-    """Crawl the news sites from their front pages over the store, following links that
-    match each site's rule, and extract the reached articles with their link depth.
-
-    Seeds are each site's root URL and the stored pages of a site that no stored
-    page links to (the store's entry points when the front page itself is absent).
-    Links and article fields come from one parse of each candidate page.
-    """
-    from quarry.operators.graph import _cut
-
-    current = _cut(current_pages(crawl, _site_rule(sites), NEWS_FIELDS), True)
-    edges = _cut(link_graph(current, [(d, p) for _, d, p in sites]), True)
-    roots = spark.createDataFrame([(f"https://{d}/",) for _, d, _ in sites], "node string")
-    entries = current.select(F.col("url").alias("node")).join(edges.select(F.col("dst").alias("node")), "node",
-                                                              "left_anti")
-    reached = _walk(spark, edges, crawl, roots.unionByName(entries), None, None, edges_ready=True)
-    articles = news_records(current.join(reached.select("url"), "url", "left_semi"))
-    return articles.join(reached.select("url", "depth"), "url").select(*NEWS_COLUMNS, "depth")
-
-
-def _site_rule(sites):
-    from functools import reduce
-    return reduce(lambda a, b: a | b, [link_allowed("url", d, p) for _, d, p in sites])
-
-
-def news_crawl_job(spark: SparkSession, tables: str) -> DataFrame:
-    """Articles reached by crawling the news sites over the store."""
-    return news_crawl(spark, fetches(spark, tables))

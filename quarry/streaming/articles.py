@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from quarry.plans.crawl import successful
-from quarry.plans.pages import (NEWS_COLUMNS, news_candidates, news_extract, news_records, validate_articles,
-                                wiki_article_page, wiki_raw_items)
+from quarry.plans.news import NEWS_COLUMNS, news_candidates, news_extract, news_records
+from quarry.plans.pages import validate_articles, wiki_article_page, wiki_raw_items
 from quarry.session import work_dir
 from quarry.streaming.once import read_rows, start_once_per_key
 from quarry.streaming.sources import stream_table
