@@ -45,3 +45,23 @@ def test_merge_left_matches_pandas_merge(spark, lk, rk):
     norm = sorted(((None if pd.isna(k) else k, int(x), None if pd.isna(y) else int(y))
                    for k, x, y in expect.itertuples(index=False, name=None)), key=repr)
     assert norm == sorted(((r.k, r.x, r.y) for r in got.collect()), key=repr)
+
+
+# made-up markup fragments for the test, combined at random into malformed pages
+FRAGMENTS = ["<p>", "</p>", "<b>", "</b>", "<div class=\"ad\">", "</div>", "<h1>", "</h1>", "<i>", "</i>",
+             "<nav>", "</nav>", "<a href=\"/x\">", "<a href>", "</a>", "<script>", "</script>", "<!-- c -->",
+             "<article>", "</article>", "&amp;", "&bogus", "&#x41;", "<", ">", "text", " ", "\n", "<br/>",
+             "<title>", "</title>", "<![CDATA[x]]>", "<?pi?>", "<!DOCTYPE html>", "<li>", "<ul>", "</ul>"]
+
+
+@settings(max_examples=200, deadline=None)
+@given(st.lists(st.sampled_from(FRAGMENTS), max_size=60))
+def test_extraction_never_fails_on_malformed_pages(parts):
+    from quarry.operators.html import Field, extract_record, path
+    fields = (Field("h1", path(("//", "h1"))), Field("nav", path(("//", "nav"), ("//", "a")), "attr:href", True),
+              Field("links", path(("//", ("a", "area"))), "attr:href", True, True),
+              Field("art", path(("//", "article")), "raw"), Field("all", path(("//", "p")), "string", True))
+    out = extract_record("".join(parts), fields, "https://example.org/a/b")
+    assert out[0] is None or isinstance(out[0], str)
+    assert all(isinstance(v, list) for v in (out[1], out[2], out[4]))
+    assert out[3] is None or "<article" not in out[3]
