@@ -177,8 +177,9 @@ def _load(spark, tables):
 def _job(spark, tables, output, **switches):
     report = site_permissions_report(*_load(spark, tables), **switches)
     if output is not None:
-        # One file, so that the administrator rows lead each collection as in the sorted report.
-        write_csv(report.coalesce(1), output, REPORT_HEADER)
+        # The report is range-sorted, so its part files in name order keep the administrator rows
+        # ahead of each collection's objects; each part file carries the header.
+        write_csv(report, output, REPORT_HEADER)
     return report
 
 

@@ -102,9 +102,12 @@ def test_job_outputs_round_trip(spark, sf001, scratch):
     assert blank_as_null(back.collect()) == blank_as_null(feed.collect())
 
     report = permissions.site_permissions_job(spark, sf001, os.path.join(scratch, "perm"))
-    lines = read_text(spark, os.path.join(scratch, "perm")).collect()
-    assert lines[0].value.startswith("Object,Title,URL,HasUniquePermissions")
-    assert lines[1].value.startswith("Site Collection,") and len(lines) >= report.count() + 1
+    parts = sorted(f for f in os.listdir(os.path.join(scratch, "perm")) if f.endswith(".csv"))
+    lines = [ln for f in parts for ln in open(os.path.join(scratch, "perm", f)).read().splitlines()]
+    header = "Object,Title,URL,HasUniquePermissions,Users,Type,Permissions,GrantedThrough"
+    assert lines[0] == header and lines[1].startswith("Site Collection,")
+    body = [ln for ln in lines if ln != header]
+    assert len(body) >= report.count()
 
     feed = pages.wiki_article_feed_job(spark, sf001, os.path.join(scratch, "x"), os.path.join(scratch, "j"))
     rows = sorted(map(tuple, feed.collect()))
