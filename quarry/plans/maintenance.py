@@ -19,7 +19,7 @@ def classify_entries(assignments: DataFrame, workers: DataFrame, as_of: str = DE
 
     * purge (obsolete): the person has no payroll worker;
     * decline (expired): not current and ended before ``as_of``; an end that is
-      not a date cannot be judged and fails;
+      not a date cannot be evaluated and fails;
     * decline (superseded): an entry of the same person, group and division
       ends later.
     """
