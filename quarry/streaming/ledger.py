@@ -30,7 +30,10 @@ def totals_updates(changes: DataFrame, dedupe_within: str | None = None) -> Data
     arrive within that delay; by default every change id is remembered.
     """
     if dedupe_within:
-        deduped = changes.withWatermark("changed_at", dedupe_within).dropDuplicatesWithinWatermark(["change_id"])
+        # Watermarks need a zoned timestamp; the copy keeps the wall-clock value (session zone UTC).
+        timed = changes.withColumn("__event_time", F.col("changed_at").cast("timestamp"))
+        deduped = timed.withWatermark("__event_time", dedupe_within) \
+            .dropDuplicatesWithinWatermark(["change_id"]).drop("__event_time")
     else:
         deduped = changes.dropDuplicates(["change_id"])
     amount = parse_amount("amount")

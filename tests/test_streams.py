@@ -3,6 +3,8 @@
 import datetime as dt
 import os
 
+import pytest
+
 from quarry.plans.ledger import ledger_totals
 from quarry.streaming.ledger import read_totals, start_totals_stream
 
@@ -22,7 +24,8 @@ def _rows(n, offset=0):
     return out
 
 
-def test_totals_stream_restart_equals_batch(spark, scratch):
+@pytest.mark.parametrize("dedupe_within", [None, "1 day"])
+def test_totals_stream_restart_equals_batch(spark, scratch, dedupe_within):
     src = os.path.join(scratch, "src")
     first, second = _rows(30), _rows(30, 30)
     spark.createDataFrame(first + first[:5], SCHEMA).coalesce(1).write.parquet(os.path.join(src, "a"))
@@ -31,7 +34,7 @@ def test_totals_stream_restart_equals_batch(spark, scratch):
 
     def run():
         stream = spark.readStream.schema(schema).option("recursiveFileLookup", True).parquet(src)
-        start_totals_stream(spark, stream, sink, ckpt).awaitTermination()
+        start_totals_stream(spark, stream, sink, ckpt, dedupe_within=dedupe_within).awaitTermination()
 
     run()
     # the second file repeats some events of the first: they must count once
