@@ -62,24 +62,35 @@ def crawl_store_latest_job(spark: SparkSession, tables: str) -> DataFrame:
     return crawl_store_latest(fetches(spark, tables))
 
 
+def _store_rows(fetch_log: DataFrame) -> DataFrame:
+    """Per URL: its latest successful fetch (NULL fields when it has none) and its fetch count."""
+    ok = (F.col("status") == OK) & F.col("body").isNotNull()
+    payload = F.when(ok, F.struct("fetch_id", "fetched_at", "content_type", "body"))
+    agg = fetch_log.groupBy("url").agg(F.max_by(payload, F.when(ok, recency())).alias("r"),
+                                       F.count(F.lit(1)).alias("fetches"))
+    return agg.select("url", "r.fetch_id", "r.fetched_at", "r.content_type", "r.body", "fetches")
+
+
 def merge_into_store(spark: SparkSession, store_path: str | None, new_fetches: DataFrame, output: str) -> DataFrame:
     """Merge new fetches into a current-page table by URL, replacing older versions.
 
-    The stored table keeps the latest successful fetch per URL and a fetch
-    count; the merge writes a new snapshot at ``output`` and returns it.
+    The stored snapshot keeps every URL seen, with its fetch count and its latest
+    successful fetch (absent for URLs that never had one), so counts stay exact
+    across merges. The merge writes a new snapshot at ``output`` and returns the
+    current pages: URLs that have a successful fetch.
     """
-    fresh = crawl_store_latest(new_fetches)
+    fresh = _store_rows(new_fetches)
     if store_path is None:
         merged = fresh
     else:
-        old = spark.read.parquet(store_path)
-        both = old.unionByName(fresh)
+        both = spark.read.parquet(store_path).unionByName(fresh)
+        page = F.when(F.col("fetch_id").isNotNull(), F.struct("fetch_id", "fetched_at", "content_type", "body"))
         merged = both.groupBy("url").agg(
-            F.max_by(F.struct("fetch_id", "fetched_at", "content_type", "body"), recency()).alias("r"),
-            F.sum("fetches").alias("fetches")) \
+            F.max_by(page, F.when(F.col("fetch_id").isNotNull(), recency())).alias("r"),
+            F.sum("fetches").cast("bigint").alias("fetches")) \
             .select("url", "r.fetch_id", "r.fetched_at", "r.content_type", "r.body", "fetches")
     merged.write.mode("errorifexists").parquet(output)
-    return spark.read.parquet(output)
+    return spark.read.parquet(output).where(F.col("fetch_id").isNotNull())
 
 
 def dead_page_purge(crawl: DataFrame) -> tuple[DataFrame, DataFrame]:
