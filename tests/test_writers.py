@@ -63,3 +63,38 @@ def test_audit_workbook(spark, scratch):
     assert sum(r.rows for r in manifest) == 2
     back = read_workbooks(spark, os.path.join(scratch, "wb"), audit.schema).drop("_file", "_row")
     assert _rows(back) == _rows(audit)
+
+
+def test_inventory_csv_keeps_host_order(spark, scratch):
+    from quarry.plans.inventory import service_inventory, write_inventory
+    # made-up service snapshot for the test
+    services = spark.createDataFrame([("hb", "svc1", "Running"), ("ha", "svc2", "Stopped"), ("hc", "s,3", "Running")],
+                                     "host string, name string, status string")
+    write_inventory(service_inventory(services), os.path.join(scratch, "inv"))
+    files = sorted(f for f in os.listdir(os.path.join(scratch, "inv")) if f.endswith(".csv"))
+    lines = [ln for f in files for ln in open(os.path.join(scratch, "inv", f)).read().splitlines()
+             if ln != "host,name,status"]
+    assert [ln.split(",")[0] for ln in lines] == ["ha", "hb", "hc"] and '"s,3"' in lines[2]
+
+
+def test_feed_dispatch(spark, scratch):
+    from pyspark.sql.types import StringType, StructField, StructType
+
+    from quarry.sources.feeds import read_appended_feed
+    path = os.path.join(scratch, "f.json")
+    with open(path, "w") as fh:
+        fh.write('[\n{"a": "x"},\n,\n]\n')
+    schema = StructType([StructField("a", StringType())])
+    assert [r.a for r in read_appended_feed(spark, path, "json", schema).collect()] == ["x"]
+
+
+def test_lookup_with_last_name(spark, sf001):
+    from quarry.plans.workforce import employee_lookup
+    emp = scan_table(spark, sf001, "employee")
+    named = emp.where(F.upper(F.rtrim("first_name")).isin("TORLUM", "ZEISK")).select("last_name").first()
+    if named is None:
+        return
+    pos, links = scan_table(spark, sf001, "job_position"), scan_table(spark, sf001, "supervisor_link")
+    every = employee_lookup(emp, pos, links)
+    some = employee_lookup(emp, pos, links, last_name=named.last_name.lower() + "  ")
+    assert 0 < some.count() <= every.count()
