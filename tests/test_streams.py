@@ -81,3 +81,16 @@ def test_article_stream_restart_equals_batch_rules(spark, sf001, scratch):
     first_b = later.groupBy("url").agg(F.min("fetch_id").alias("fetch_id"))
     expect_b = validate_articles(wiki_raw_items(crawl.join(first_b, ["url", "fetch_id"]))).select(*cols)
     assert got == sorted(tuple(r) for r in expect_a.unionByName(expect_b).collect())
+
+
+def test_news_stream_equals_first_candidate_rule(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from quarry.plans.news import NEWS_COLUMNS, news_candidates, news_extract, news_records
+    from quarry.streaming.articles import news_stream_job
+
+    got = sorted(map(repr, news_stream_job(spark, sf001).collect()))
+    crawl = spark.read.parquet(os.path.join(sf001, "crawl_pages.parquet"))
+    first = news_candidates(crawl).groupBy("url").agg(F.min("fetch_id").alias("fetch_id"))
+    expect = news_records(news_extract(crawl.join(first, ["url", "fetch_id"]))).select(*NEWS_COLUMNS)
+    assert got == sorted(map(repr, expect.collect())) and got
