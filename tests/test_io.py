@@ -136,3 +136,12 @@ def test_decode_shared_strings_and_sparse_cells():
                    '<row r="2"><c r="A2"><v>42</v></c><c r="B2" t="b"><v>1</v></c><c r="C2" t="s"><v>2</v></c></row>'
                    '</sheetData></worksheet>')
     assert decode_workbook(buf.getvalue()) == [["user_id", None, "title"], ["42", "true", "Senior "]]
+
+
+def test_read_whole_text_files(spark, scratch):
+    os.makedirs(os.path.join(scratch, "w"))
+    for name, body in (("a.txt", "one\ntwo\n"), ("b.txt", "three")):
+        with open(os.path.join(scratch, "w", name), "w") as fh:
+            fh.write(body)
+    assert sorted(r.value for r in read_text(spark, os.path.join(scratch, "w"), whole=True).collect()) == \
+        ["one\ntwo\n", "three"]
