@@ -2,6 +2,8 @@
 
 from collections import deque
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from quarry.functions.web import drop_fragment
@@ -26,8 +28,10 @@ def bfs(edges, start, limit=None):
     return depth
 
 
-def test_reporting_chain_matches_bfs(spark, sf001):
-    emp, links = scan_table(spark, sf001, "employee"), scan_table(spark, sf001, "supervisor_link")
+@pytest.mark.parametrize("tables", ["sf001", "odd"])
+def test_reporting_chain_matches_bfs(spark, request, tables):
+    root = request.getfixturevalue(tables)
+    emp, links = scan_table(spark, root, "employee"), scan_table(spark, root, "supervisor_link")
     got = {(r.employer, r.emp_no, r.ancestor_employer, r.ancestor_emp_no): r.depth
            for r in reporting_chain(emp, links).collect()}
     edges = {}
