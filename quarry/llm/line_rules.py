@@ -177,6 +177,19 @@ RESULT = ("n_words long, word_chars long, n_symbols long, n_dup_lines long, n_re
           "content_share double, kept boolean")
 
 
+def judge(texts: list[bytes], labeller: Labeller) -> list[tuple]:
+    """The columns of :data:`RESULT` for each text."""
+    out = []
+    for _, codes, counts in word_codes(texts, fold=False):
+        ends = np.cumsum(counts)
+        for a, b in zip((ends - counts).tolist(), ends.tolist()):
+            (characters, symbols, lines, repeated), size, features = describe(texts[len(out)], codes[a:b])
+            content = float(size[labeller.viterbi(features) == 0].sum() / max(1, characters))
+            failed = b - a < LEAST_WORDS or 100 * repeated > MOST_REPEATED * (b - a)
+            out.append((b - a, characters, symbols, lines, repeated, failed, content, not failed and content >= LEAST_CONTENT))
+    return out
+
+
 def apply_rules(docs: DataFrame, labeller: Labeller) -> DataFrame:
     """``doc_id``, the counts of every text, ``base_failed``, ``content_share`` and ``kept``.
 
@@ -188,24 +201,27 @@ def apply_rules(docs: DataFrame, labeller: Labeller) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = text_bytes(batch.column(1))
-            at, out = 0, []
-            for _, codes, counts in word_codes(texts, fold=False):
-                ends = np.cumsum(counts)
-                for a, b in zip((ends - counts).tolist(), ends.tolist()):
-                    (characters, symbols, lines, repeated), size, features = describe(texts[at], codes[a:b])
-                    at, n = at + 1, b - a
-                    content = float(size[shared.value.viterbi(features) == 0].sum() / max(1, characters))
-                    failed = n < LEAST_WORDS or 100 * repeated > MOST_REPEATED * n
-                    out.append((n, characters, symbols, lines, repeated, failed, content, not failed and content >= LEAST_CONTENT))
-            if out:
-                yield pa.RecordBatch.from_arrays([batch.column(0), *map(pa.array, zip(*out))],
+            if batch.num_rows:
+                columns = zip(*judge(text_bytes(batch.column(1)), shared.value))
+                yield pa.RecordBatch.from_arrays([batch.column(0), *map(pa.array, columns)],
                                                  names=["doc_id", *[c.split()[0] for c in RESULT.split(", ")]])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, {RESULT}")
 
 
+def keep_content(docs: DataFrame, labeller: Labeller) -> DataFrame:
+    """The rows of ``docs``, with all columns, whose text the rules keep."""
+    shared = docs.sparkSession.sparkContext.broadcast(labeller)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = text_bytes(batch.column(batch.schema.get_field_index("text")))
+            yield batch.filter(pa.array([verdict[-1] for verdict in judge(texts, shared.value)], pa.bool_()))
+
+    return docs.mapInArrow(run, docs.schema)
+
+
 def document_rules(spark: SparkSession, root: str) -> DataFrame:
     """Counts and verdicts of all documents, with a labeller fitted on the labelled ones."""
     docs = scan_table(spark, root, "documents")
