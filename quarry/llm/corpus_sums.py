@@ -14,9 +14,23 @@ FREQUENT = 200_000
 
 
 def frequent(tokens: DataFrame, value: str, limit: int = FREQUENT) -> dict:
-    """Values of the most frequent tokens. ``tokens`` has ``token``, ``n`` (occurrences) and the value."""
-    rows = tokens.orderBy(F.desc("n"), "token").limit(limit).select("token", value).toPandas()
-    return dict(zip(rows["token"].tolist(), rows[value].tolist()))
+    """Values of at most ``limit`` tokens, the most frequent first.
+
+    ``tokens`` has ``token``, ``n`` (occurrences) and the value. The least ``n`` comes from a histogram of
+    rounded logarithms, so that only the chosen rows reach the driver.
+    """
+    step = F.floor(F.log(F.col("n")) * 64)
+    least, total = None, 0
+    for row in tokens.groupBy(step.alias("step")).agg(F.count("*").alias("many")).orderBy(F.desc("step")).collect():
+        total += row.many
+        if total > limit:
+            break
+        least = row.step
+    if least is None:
+        return {}
+    rows = tokens.where(step >= least).select("token", "n", F.col(value).alias("value")).toPandas() \
+        .sort_values(["n", "token"], ascending=[False, True])
+    return dict(zip(rows["token"].tolist(), rows["value"].tolist()))
 
 
 def add_rare(documents: DataFrame, tokens: DataFrame, sums: dict[str, str]) -> DataFrame:

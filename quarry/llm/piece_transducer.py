@@ -43,7 +43,7 @@ class Transducer(dict):
         self.byte = [library.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         if any(MARK in p.lstrip(MARK) for p in self.pieces) or len(set(self.byte)) < 256:
             raise ValueError("only models with byte fallback and without pieces that span words can be compiled")
-        self.longest = max(map(len, self.pieces))
+        self.starts = {piece[:k] for piece in self.pieces for k in range(1, len(piece))}
         self.text = [b""] * len(ids)
         for piece, i in self.pieces.items():
             self.text[i] = piece.replace(MARK, " ").encode()
@@ -62,30 +62,33 @@ class Transducer(dict):
             parts[k:k + 2] = [parts[k] + parts[k + 1]]
 
     def follows(self, one: str, other: str) -> bool:
-        key = one, other
-        known = self.allowed.get(key)
-        if known is None:
-            if len(self.allowed) > 4 * REMEMBERED:
-                self.allowed.clear()
-            known = self.allowed[key] = self.merged(one + other) == [one, other]
+        """May the second arc come after the first?"""
+        if len(self.allowed) > 4 * REMEMBERED:
+            self.allowed.clear()
+        known = self.allowed[one, other] = self.merged(one + other) == [one, other]
         return known
 
     def path(self, chunk: str) -> list[str]:
-        """The shortest path; ``best[i]`` is the number of arcs up to character i, and the last arc's text."""
-        best: list[tuple[int, str] | None] = [(0, "")]
-        for end in range(1, len(chunk) + 1):
-            found = None
-            for start in range(max(0, end - self.longest), end):
-                arc, before = chunk[start:end], best[start]
-                if before is None or (arc not in self.pieces and end - start > 1):
-                    continue
-                if (found is None or before[0] + 1 < found[0]) and (not start or self.follows(before[1], arc)):
-                    found = before[0] + 1, arc
-            best.append(found)
-        out, at = [], len(chunk)
+        """The shortest path. ``arcs[i]`` and ``cost[i]`` are the last arc and the number of arcs up to character i."""
+        size, pieces, starts, allowed = len(chunk), self.pieces, self.starts, self.allowed
+        arcs, cost = [""] * (size + 1), [size + 1] * (size + 1)
+        cost[0] = 0
+        for start in range(size):
+            before, next_cost = arcs[start], cost[start] + 1
+            if next_cost > size:
+                continue  # no path leads here
+            for end in range(start + 1, size + 1):
+                arc = chunk[start:end]
+                if (arc in pieces or end == start + 1) and next_cost < cost[end]:
+                    fits = allowed.get((before, arc)) if start else True
+                    if self.follows(before, arc) if fits is None else fits:
+                        arcs[end], cost[end] = arc, next_cost
+                if arc not in starts:
+                    break
+        out, at = [], size
         while at:
-            out.append(best[at][1])
-            at -= len(out[-1])
+            out.append(arcs[at])
+            at -= len(arcs[at])
         return out[::-1]
 
     def __missing__(self, chunk: str) -> bytes:
