@@ -56,4 +56,5 @@ def signed_amount(amount) -> dict[str, Column]:
 
 def surrogate_id(*cols) -> Column:
     """A stable id from the source and position of a record (same on every retry)."""
-    return F.md5(F.concat_ws("\u0001", *[_col(c).cast("string") for c in cols]))
+    parts = [F.coalesce(F.concat(F.lit("="), _col(c).cast("string")), F.lit("null")) for c in cols]
+    return F.md5(F.concat_ws("\u0001", *parts))

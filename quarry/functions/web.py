@@ -67,8 +67,9 @@ def count_literal(c, text: str) -> Column:
 
 
 def query_param(url, name: str) -> Column:
-    """A percent-decoded query parameter of a URL; NULL when absent."""
-    return F.try_url_decode(F.parse_url(_col(url), F.lit("QUERY"), F.lit(name)))
+    """A percent-decoded query parameter of a URL, '+' kept; NULL when absent or when the URL is malformed."""
+    value = F.try_parse_url(_col(url), F.lit("QUERY"), F.lit(name))
+    return F.try_url_decode(F.replace(value, F.lit("+"), F.lit("%2B")))
 
 
 def build_request(template: str, params: dict[str, Column]) -> Column:

@@ -94,6 +94,7 @@ class _TreeBuilder(HTMLParser):
             i = source.find("\n", i + 1)
         self.root = Element("#document", {}, None)
         self.stack = [self.root]
+        self.after_comment = False
         self.by_tag: dict[str, list[Element]] = {}
         self.count = 0
 
@@ -171,7 +172,16 @@ class _TreeBuilder(HTMLParser):
             self._close_to(i, self._offset())
 
     def handle_data(self, data):
-        self.stack[-1].children.append(data)
+        """Add text, joined to the text right before it: a stray '<' reaches the parser in pieces."""
+        children = self.stack[-1].children
+        if children and isinstance(children[-1], str) and not self.after_comment:
+            children[-1] += data
+        else:
+            children.append(data)
+        self.after_comment = False
+
+    def handle_comment(self, data):
+        self.after_comment = True
 
     def finish(self) -> Element:
         self.close()
@@ -249,11 +259,17 @@ def select(root: Element, steps: tuple[Step, ...]) -> list[Element]:
 
 
 def _text_nodes(el: Element):
-    for c in el.children:
-        if isinstance(c, str):
-            yield c
+    """Text nodes in page order; pages nest deeper than Python calls may."""
+    waiting = [iter(el.children)]
+    while waiting:
+        for c in waiting[-1]:
+            if isinstance(c, str):
+                yield c
+            else:
+                waiting.append(iter(c.children))
+                break
         else:
-            yield from _text_nodes(c)
+            waiting.pop()
 
 
 class _RawText(HTMLParser):
@@ -380,21 +396,7 @@ def extract_record(source: str | None, fields: tuple[Field, ...], base: str | No
     return [evaluate(source, root, f, base) for f in fields]
 
 
-def spread_for_python(df):
-    """Give Python-heavy work at least one partition per core.
-
-    An input read from at least as many files as there are cores is already
-    split and is left alone; a smaller one (a single file or row group) is
-    redistributed round-robin so that the parsing does not run in one task.
-    The file list is a listing, not a job, so deciding costs no computation.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if len(df.inputFiles()) >= cores:
-        return df
-    return df.repartition(cores)
-
-
-def extract_fields(df, html_col: str, fields, keep=None, base_col: str | None = None, spread: bool = True):
+def extract_fields(df, html_col: str, fields, keep=None, base_col: str | None = None):
     """Parse ``html_col`` once per row and add one column per :class:`Field`.
 
     ``keep`` lists the input columns passed through (default: all but the
@@ -407,8 +409,6 @@ def extract_fields(df, html_col: str, fields, keep=None, base_col: str | None =
     keep = [c for c in (keep if keep is not None else df.columns) if c != html_col]
     needed = list(dict.fromkeys(keep + [html_col] + ([base_col] if base_col else [])))
     src = df.select(*needed)
-    if spread and not df.isStreaming:
-        src = spread_for_python(src)
     out_schema = StructType([src.schema[c] for c in keep] + [
         StructField(f.name, ArrayType(StringType()) if f.many else StringType(), True) for f in fields])
     arrow_types = [pa.list_(pa.string()) if f.many else pa.string() for f in fields]

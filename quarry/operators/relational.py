@@ -134,7 +134,7 @@ def scalar_lookup(df: DataFrame, dim: DataFrame, left_keys: Sequence[Column], di
     """Fetch one value per row from a lookup table, as a scalar subquery does.
 
     No match gives NULL. Several matching rows (even identical ones) fail the job
-    with ``error`` when the row is evaluated; the check is lazy and distributed.
+    with ``error``; the check is a filter, so it holds whichever columns are read.
     """
     grouped = dim.select(*[k.alias(f"__d{i}") for i, k in enumerate(dim_keys)], value.alias("__v")) \
         .groupBy(*[f"__d{i}" for i in range(len(dim_keys))]) \
@@ -144,8 +144,8 @@ def scalar_lookup(df: DataFrame, dim: DataFrame, left_keys: Sequence[Column], di
         term = k == grouped[f"__d{i}"]
         cond = term if cond is None else cond & term
     joined = df.join(grouped, cond, "left")
-    checked = F.when(F.col("__n") > 1, F.raise_error(F.lit(error))).otherwise(F.col("__v"))
-    return joined.withColumn(name, checked.cast("string")).drop(
+    single = F.when(F.col("__n") > 1, F.raise_error(F.lit(error)).cast("boolean")).otherwise(F.lit(True))
+    return joined.where(single).withColumn(name, F.col("__v").cast("string")).drop(
         "__v", "__n", *[f"__d{i}" for i in range(len(dim_keys))])
 
 
@@ -203,8 +203,8 @@ def require_fields(df: DataFrame, cols: Sequence[str], trim: bool = False,
 
 def exclude_listed(df: DataFrame, col: str, names: Sequence[str], hidden: str | None = None) -> DataFrame:
     """Drop rows whose ``col`` is on a deny list (case ignored) and, with ``hidden``,
-    rows whose flag column is true."""
-    cond = ~F.lower(F.col(col)).isin([n.lower() for n in names])
+    rows whose flag column is true. A NULL name is not on the list."""
+    cond = ~F.coalesce(F.lower(F.col(col)).isin([n.lower() for n in names]), F.lit(False))
     if hidden is not None:
         cond = cond & ~F.col(hidden)
     return df.where(cond)

@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from quarry.sources.paths import path_exists
+
 FEED_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 
@@ -44,8 +46,7 @@ def write_json_lines(df: DataFrame, path: str, mode: str = "append") -> None:
 
 def read_json_feed(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read JSON Lines or appended JSON-array runs; a missing folder reads as empty."""
-    import os
-    if "://" not in path and not os.path.exists(path):
+    if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
     return read_appended_json(spark, path, schema)
 

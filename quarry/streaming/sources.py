@@ -6,6 +6,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quarry.sources.paths import is_folder
+
 
 def stream_table(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the parquet files of table ``name``: ``<root>/<name>.parquet`` as a file or a folder of parts."""
@@ -14,8 +16,7 @@ def stream_table(spark: SparkSession, root: str, name: str, max_files_per_trigge
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    local = "://" not in path or path.startswith("file://")
-    if not local or os.path.isdir(path):
+    if is_folder(spark, path):
         return reader.parquet(path)
     # A single-file table: watch its folder, restricted to that file name.
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)

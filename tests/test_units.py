@@ -165,7 +165,7 @@ def test_small_operators(spark):
         == ["x", "y", ""]
     kept, rejected = require_fields(df, ["c", "t"])
     assert [r.id for r in kept.collect()] == ["1"] and sorted(r.reject_reason for r in rejected.collect()) == ["c", "t"]
-    assert [r.id for r in exclude_listed(df, "t", ["a"]).collect()] == ["3"]
+    assert [r.id for r in exclude_listed(df, "t", ["a"]).collect()] == [" 2", "3"]
     members = spark.createDataFrame([("g", 2, "Bo"), ("g", 1, "Al"), ("h", 1, "Cy")], "grp string, ord int, name string")
     assert {r.grp: r.names for r in join_names(members, ["grp"], "name", "ord").collect()} == {"g": "Al,Bo", "h": "Cy"}
     grid = parameter_grid(spark.range(2).toDF("a"), spark.range(3).toDF("b"))
