@@ -72,11 +72,19 @@ def query_param(url, name: str) -> Column:
     return F.try_url_decode(F.replace(value, F.lit("+"), F.lit("%2B")))
 
 
-def build_request(template: str, params: dict[str, Column]) -> Column:
-    """A GET URL from a template with ``{name}`` slots filled by encoded values (space as %20)."""
+def percent_encode(c, space: str = "%20") -> Column:
+    """UTF-8 bytes other than ASCII letters, digits and ``-._~`` as ``%XX``; form bodies write a space as '+'."""
+    out = F.url_encode(_col(c))
+    for old, new in (("+", space), ("*", "%2A"), ("%7E", "~")):
+        out = F.replace(out, F.lit(old), F.lit(new))
+    return out
+
+
+def build_request(template: str, params: dict[str, Column], space: str = "%20") -> Column:
+    """A URL or form body from a template with ``{name}`` slots filled by encoded values."""
     out = F.lit(template)
     for k, v in params.items():
-        out = F.replace(out, F.lit("{" + k + "}"), F.replace(F.url_encode(v), F.lit("+"), F.lit("%20")))
+        out = F.replace(out, F.lit("{" + k + "}"), percent_encode(v, space))
     return out
 
 

@@ -13,7 +13,7 @@ naming a tag (or several, or ``"*"``) and optionally one attribute whose whole
 value must match, then takes one of:
 
 * ``"text"``    the direct text children of the matched elements
-* ``"texts"``   every text node below the matched elements
+* ``"texts"``   every text node of the elements below the matched ones, not their own
 * ``"own_text"`` per matched element, its direct text joined (NULL if none)
 * ``"string"``  all text below each matched element, joined
 * ``"attr:X"``  attribute ``X`` of the matched elements
@@ -369,7 +369,9 @@ def evaluate(source: str, root: Element, f: Field, base: str | None = None):
                 continue
             for d in _descendants(el):
                 seen.add(id(d))
-            values.extend(_text_nodes(el))
+            for c in el.children:
+                if isinstance(c, Element):
+                    values.extend(_text_nodes(c))
     elif f.take == "own_text":
         for el in els:
             own = [c for c in el.children if isinstance(c, str)]

@@ -56,37 +56,45 @@ def sort_report(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return df.orderBy(*order)
 
 
-MAX_NULL_SPREAD = 64
-
-
 def merge_left(left: DataFrame, right: DataFrame, on: Sequence[str], match_nulls: bool = True,
-               null_spread: int | None = None) -> DataFrame:
+               rows_per_task: int = 250_000) -> DataFrame:
     """A left merge on same-named keys with one key column kept in the output.
 
     With ``match_nulls`` NULL keys match NULL keys and duplicate keys fan out,
     as a data-frame merge does. A ``__matched`` column tells whether the right
-    side found a row. Rows with a NULL key would all meet in one task, so they
-    are joined separately: each such left row is given one of ``null_spread``
-    salts (a hash of the row) and the right side's NULL-key rows are copied to
-    every salt, spreading that product over many tasks.
+    side found a row.
+
+    A key whose rows multiply to more than ``rows_per_task`` is dealt over as many
+    parts as that takes: each of its left rows goes to one part (by a hash of the
+    row), its right rows to all of them. Both sides are read twice, for the counts
+    and for the join, so save costly inputs first.
     """
     on = list(on)
     r = right.withColumn("__matched", F.lit(True))
-    extra = [c for c in r.columns if c not in on]
-    out_cols = list(left.columns) + [c for c in extra if c not in left.columns]
-    if not match_nulls:
-        joined = left.join(r, on, "left")
-        return joined.select(*out_cols).withColumn("__matched", F.coalesce(F.col("__matched"), F.lit(False)))
-    l_null = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in on])
-    plain = left.where(~l_null).join(r.where(~l_null), on, "left").select(*out_cols)
-    # Each salt costs one copy of the right side's NULL-key rows, so the spread is capped.
-    spread = null_spread or min(int(left.sparkSession.conf.get("spark.sql.shuffle.partitions")), MAX_NULL_SPREAD)
-    ln = left.where(l_null).withColumn("__salt", F.pmod(F.xxhash64(*[F.col(c) for c in left.columns]), F.lit(spread)))
-    rn = r.where(l_null).select(*[F.col(k).alias(f"__r_{k}") for k in on], *extra) \
-        .withColumn("__salt", F.explode(F.sequence(F.lit(0), F.lit(spread - 1))))
-    cond = reduce(lambda a, b: a & b, [ln[k].eqNullSafe(rn[f"__r_{k}"]) for k in on]) & (ln["__salt"] == rn["__salt"])
-    nulls = ln.join(rn, cond, "left").select(*out_cols)
-    return plain.unionByName(nulls).withColumn("__matched", F.coalesce(F.col("__matched"), F.lit(False)))
+    extra = [c for c in r.columns if c not in left.columns]
+    out_cols = [*left.columns, *extra]
+    keys = [f"__k{i}" for i in range(len(on))]
+
+    def same(one: DataFrame, names: Sequence[str], other: DataFrame) -> Column:
+        pairs = [(one[n], other[k]) for n, k in zip(names, keys)]
+        return reduce(lambda a, b: a & b, [x.eqNullSafe(y) if match_nulls else x == y for x, y in pairs])
+
+    n_left = left.groupBy(*on).agg(F.count(F.lit(1)).alias("__l"))
+    n_right = right.groupBy(*[F.col(n).alias(k) for n, k in zip(on, keys)]).agg(F.count(F.lit(1)).alias("__r"))
+    parts = F.ceil(F.col("__l") * F.coalesce("__r", F.lit(1)) / F.lit(rows_per_task))
+    # There are at most as many such keys as the result has rows, divided by rows_per_task.
+    hot = n_left.join(n_right, same(n_left, on, n_right), "left").where(parts > 1) \
+        .select(*[F.col(n).alias(k) for n, k in zip(on, keys)], F.least(parts, F.col("__l")).cast("int").alias("__parts"))
+
+    def dealt(df: DataFrame, part: Column) -> DataFrame:
+        return df.join(F.broadcast(hot), same(df, on, hot), "left").withColumn("__part", part).drop("__parts", *keys)
+
+    many = F.coalesce("__parts", F.lit(1))
+    lefts = dealt(left, F.pmod(F.xxhash64(*left.columns), many))
+    rights = dealt(r, F.explode(F.sequence(F.lit(0), many - 1))) \
+        .select(*[F.col(n).alias(k) for n, k in zip(on, keys)], *extra, F.col("__part").alias("__copy"))
+    return lefts.join(rights, same(lefts, on, rights) & (lefts["__part"] == rights["__copy"]), "left") \
+        .select(*out_cols).withColumn("__matched", F.coalesce(F.col("__matched"), F.lit(False)))
 
 
 def purge_keys(df: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.session import work_dir
 from quarry.sources.tables import scan_table
 
 OK = 200
@@ -57,9 +58,12 @@ def crawl_store_latest(crawl: DataFrame) -> DataFrame:
         "r.body", "fetches")
 
 
-def crawl_store_latest_job(spark: SparkSession, tables: str) -> DataFrame:
-    """The current-page table of the crawl store."""
-    return crawl_store_latest(fetches(spark, tables))
+def crawl_store_latest_job(spark: SparkSession, tables: str, store: str | None = None,
+                           output: str | None = None) -> DataFrame:
+    """Merge the fetch log into the current-page table at ``store`` (none yet by default) and write the new version
+    to ``output`` (by default a new folder)."""
+    pages = merge_into_store(spark, store, fetches(spark, tables), output or work_dir(spark, "current-pages"))
+    return pages.withColumn("fetched_at", F.col("fetched_at").cast("timestamp_ntz"))
 
 
 def _store_rows(fetch_log: DataFrame) -> DataFrame:
@@ -110,10 +114,9 @@ def dead_page_purge(crawl: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def dead_page_purge_job(spark: SparkSession, tables: str, snapshot: str | None = None) -> DataFrame:
-    """Counts of the purge; with ``snapshot`` the remaining fetches are written there as a new table."""
+    """Counts of the purge; the remaining fetches are written to ``snapshot`` (by default a new folder)."""
     counts, remaining = dead_page_purge(fetches(spark, tables))
-    if snapshot is not None:
-        remaining.write.mode("errorifexists").parquet(snapshot)
+    remaining.write.mode("errorifexists").parquet(snapshot or work_dir(spark, "remaining-pages"))
     return counts
 
 

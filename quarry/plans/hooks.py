@@ -56,12 +56,12 @@ def drop_incomplete(items: DataFrame) -> DataFrame:
 
 def strip_footer(items: DataFrame) -> DataFrame:
     """Stage: remove the footer prefix from the date text and strip it."""
-    return items.withColumn("last_updated_text", strip_ws(F.replace("last_updated", F.lit(FOOTER_PREFIX), F.lit(""))))
+    return items.withColumn("last_updated", strip_ws(F.replace("last_updated", F.lit(FOOTER_PREFIX), F.lit(""))))
 
 
 def parse_footer_date(items: DataFrame) -> DataFrame:
     """Stage: read the footer date as a timestamp."""
-    return items.withColumn("last_updated", parse_last_edited("last_updated")).drop("last_updated_text")
+    return items.withColumn("last_updated", parse_last_edited("last_updated"))
 
 
 def drop_undated(items: DataFrame) -> DataFrame:

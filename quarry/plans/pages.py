@@ -10,7 +10,10 @@ from quarry.functions.web import (count_literal, drop_fragment, link_allowed, pa
                                   url_host)
 from quarry.operators.html import Field, extract_fields, path
 from quarry.plans.crawl import fetches, latest_per_url, successful
-from quarry.sources.tables import scan_table
+from quarry.session import work_dir
+from quarry.sources.delimited import export_csv
+from quarry.sources.feeds import write_json_lines, write_xml_feed
+from quarry.sources.tables import materialize, scan_table
 
 # ---------------------------------------------------------------- generic pages table
 
@@ -122,17 +125,10 @@ def wiki_article_feed(crawl: DataFrame) -> DataFrame:
 
 def wiki_article_feed_job(spark: SparkSession, tables: str, xml_output: str | None = None,
                           json_output: str | None = None) -> DataFrame:
-    """The validated article feed; optionally appended to an XML feed and a JSON Lines feed."""
-    feed = wiki_article_feed(fetches(spark, tables))
-    if xml_output is not None or json_output is not None:
-        from quarry.sources.feeds import write_json_lines, write_xml_feed
-        from quarry.sources.tables import materialize
-
-        feed = materialize(feed, "wiki-feed")
-        if xml_output is not None:
-            write_xml_feed(feed, xml_output)
-        if json_output is not None:
-            write_json_lines(feed, json_output)
+    """The validated article feed, appended to an XML feed and a JSON Lines feed (by default new ones)."""
+    feed = materialize(wiki_article_feed(fetches(spark, tables)), "wiki-feed")
+    write_xml_feed(feed, xml_output or work_dir(spark, "articles-xml"))
+    write_json_lines(feed, json_output or work_dir(spark, "articles-json"))
     return feed
 
 
@@ -242,12 +238,8 @@ def sitemap_counts(spark: SparkSession, crawl: DataFrame) -> DataFrame:
 
 
 def sitemap_counts_job(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """Counts per grid sitemap; with ``output`` also written there as CSV ``url,count``."""
-    counts = sitemap_counts(spark, fetches(spark, tables))
-    if output is not None:
-        from quarry.sources.delimited import write_csv
-        write_csv(counts, output)
-    return counts
+    """Counts per grid sitemap, written as CSV ``url,count`` (to ``output``, or a new folder)."""
+    return export_csv(sitemap_counts(spark, fetches(spark, tables)), output)
 
 
 def _locs(pages: DataFrame, container: str) -> DataFrame:
@@ -335,8 +327,6 @@ def wiki_crawl(spark: SparkSession, crawl: DataFrame, seed: str = WIKI_SEED, bud
     """
     from quarry.operators.graph import _cut
 
-    from quarry.sources.tables import materialize
-
     current = _cut(current_pages(crawl, wiki_article_page(), WIKI_FIELDS), True)
     # The set of URLs with a stored page is read by every stop test, so it is computed once.
     stored = materialize(_stored_nodes(crawl), "stored-urls")
@@ -360,12 +350,7 @@ def wiki_crawl(spark: SparkSession, crawl: DataFrame, seed: str = WIKI_SEED, bud
 
 
 def wiki_crawl_job(spark: SparkSession, tables: str, xml_output: str | None = None) -> DataFrame:
-    """The budgeted crawl's articles; with ``xml_output`` also appended to an XML feed."""
-    articles = wiki_crawl(spark, fetches(spark, tables))
-    if xml_output is not None:
-        from quarry.sources.feeds import write_xml_feed
-        from quarry.sources.tables import materialize
-
-        articles = materialize(articles, "wiki-crawl")
-        write_xml_feed(articles, xml_output)
+    """The budgeted crawl's articles, appended to an XML feed (by default a new one)."""
+    articles = materialize(wiki_crawl(spark, fetches(spark, tables)), "wiki-crawl")
+    write_xml_feed(articles, xml_output or work_dir(spark, "crawl-xml"))
     return articles

@@ -27,8 +27,8 @@ from pyspark.sql import functions as F
 from quarry.functions.web import filter_join
 from quarry.operators.graph import descendants
 from quarry.operators.relational import exclude_listed
-from quarry.sources.delimited import write_csv
-from quarry.sources.tables import scan_table
+from quarry.sources.delimited import export_csv
+from quarry.sources.tables import materialize, scan_table
 
 # List titles that are system lists and never reported (compared ignoring case).
 SYSTEM_LISTS = ("Theme Gallery", "Workflow Tasks", "Converted Forms", "Solution Store", "Master Pages")
@@ -40,6 +40,8 @@ REPORT_COLUMNS = ["object", "title", "url", "has_unique_permissions", "users", "
                   "granted_through"]
 # CSV header labels of the permission report, in column order.
 REPORT_HEADER = ["Object", "Title", "URL", "HasUniquePermissions", "Users", "Type", "Permissions", "GrantedThrough"]
+# Each collection starts with its administrators, then come its sites, lists and items.
+REPORT_ORDER = ["root_id", "section", "object_id", "type", "granted_through", "users"]
 
 
 def origin(site_url, site_path) -> Column:
@@ -70,12 +72,6 @@ def object_title() -> Column:
     return F.when(F.col("kind").isin("Folder", "File"), F.col("file_name")).otherwise(F.col("title"))
 
 
-def visible_list() -> Column:
-    """A list or library that is neither hidden nor a system list."""
-    return F.col("kind").isin(*LIST_KINDS) & ~F.col("hidden") \
-        & ~F.lower(F.col("title")).isin([t.lower() for t in SYSTEM_LISTS])
-
-
 def _objects(securables: DataFrame) -> DataFrame:
     return securables.select("id", "parent_id", "kind", "title", "path", "file_name", "item_id", "display_form",
                              "site_url", "site_path", "hidden", "has_unique")
@@ -113,14 +109,6 @@ def grant_rows(objects: DataFrame, assignments: DataFrame) -> DataFrame:
     return rows.where((F.col("__n_levels") > 0) & (F.col("__n_users") > 0)).drop("__n_levels", "__n_users")
 
 
-def _report(securables: DataFrame, assignments: DataFrame, reported: DataFrame) -> DataFrame:
-    """Admin rows plus grant rows of ``reported`` (objects with root_id and section),
-    ordered so that each collection starts with its administrators."""
-    rows = admin_rows(securables).unionByName(grant_rows(reported, assignments))
-    return rows.orderBy("root_id", "section", "object_id", "type", "granted_through", "users") \
-        .select(*REPORT_COLUMNS)
-
-
 def _roots(objs: DataFrame) -> DataFrame:
     return objs.where(F.col("parent_id").isNull() & (F.col("kind") == "Web")) \
         .withColumn("root_id", F.col("id")).withColumn("section", F.lit(1))
@@ -134,30 +122,42 @@ def _lists_of(objs: DataFrame, webs: DataFrame, unique_only: bool) -> DataFrame:
         .withColumn("section", F.lit(2))
 
 
-def _items_below(objs: DataFrame, lists: DataFrame, unique_only: bool) -> DataFrame:
-    items = descendants(objs, lists.select("id", "root_id"), F.col("kind").isin(*ITEM_KINDS)).drop("depth")
+def _below(objs: DataFrame, tree: DataFrame, starts: DataFrame, descend_if: Column, section: int,
+           unique_only: bool = False) -> DataFrame:
+    """Objects below ``starts``. The walk moves ids only; all other columns are joined once at its end."""
+    found = descendants(tree, starts.select("id", "root_id"), descend_if)
     if unique_only:
-        items = items.where(F.col("has_unique"))
-    return items.withColumn("section", F.lit(3))
+        found = found.where(F.col("has_unique"))
+    return objs.join(found.select("id", "root_id"), "id").withColumn("section", F.lit(section))
 
 
-def site_permissions_report(securables: DataFrame, assignments: DataFrame, recursive: bool = False,
-                            items: bool = False, inherited: bool = False) -> DataFrame:
-    """The permission report for one combination of the three switches."""
+def report_rows(securables: DataFrame, assignments: DataFrame, recursive: bool = False, items: bool = False,
+                inherited: bool = False) -> DataFrame:
+    """Administrators and grants of the reported objects in no order, with the columns of ``REPORT_ORDER``."""
     objs = _objects(securables)
+    tree = objs.select("id", "parent_id", "kind", "has_unique")
+    if recursive or items:
+        tree = materialize(tree, "tree")
     roots = _roots(objs)
     webs = roots
     if recursive:
-        sub = descendants(objs, roots.select("id", "root_id"),
-                          (F.col("kind") == "Web") & (F.lit(inherited) | F.col("has_unique"))).drop("depth")
-        webs = roots.unionByName(sub.withColumn("section", F.lit(1)))
+        webs = roots.unionByName(_below(objs, tree, roots, (F.col("kind") == "Web")
+                                        & (F.lit(inherited) | F.col("has_unique")), section=1))
     lists_all = _lists_of(objs, webs, unique_only=False)
     lists = lists_all if inherited else lists_all.where(F.col("has_unique"))
     reported = webs.unionByName(lists)
     if items:
         # Items at any folder depth get the same test, even if their list inherits.
-        reported = reported.unionByName(_items_below(objs, lists_all, unique_only=not inherited))
-    return _report(securables, assignments, reported)
+        reported = reported.unionByName(_below(objs, tree, lists_all, F.col("kind").isin(*ITEM_KINDS), section=3,
+                                               unique_only=not inherited))
+    return admin_rows(securables).unionByName(grant_rows(reported, assignments))
+
+
+def site_permissions_report(securables: DataFrame, assignments: DataFrame, recursive: bool = False,
+                            items: bool = False, inherited: bool = False) -> DataFrame:
+    """The permission report for one combination of the three switches."""
+    return report_rows(securables, assignments, recursive, items, inherited).orderBy(*REPORT_ORDER) \
+        .select(*REPORT_COLUMNS)
 
 
 def site_permissions(securables: DataFrame, assignments: DataFrame) -> DataFrame:
@@ -175,16 +175,12 @@ def _load(spark, tables):
 
 
 def _job(spark, tables, output, **switches):
-    report = site_permissions_report(*_load(spark, tables), **switches)
-    if output is not None:
-        # The report is range-sorted, so its part files in name order keep the administrator rows
-        # ahead of each collection's objects; each part file carries the header.
-        write_csv(report, output, REPORT_HEADER)
-    return report
+    return export_csv(report_rows(*_load(spark, tables), **switches), output, REPORT_HEADER, REPORT_ORDER,
+                      REPORT_COLUMNS)
 
 
 def site_permissions_job(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """Root sites and their unique lists; with ``output`` also written there as CSV."""
+    """Root sites and their unique lists, written as CSV (to ``output``, or a new folder), as all reports here."""
     return _job(spark, tables, output)
 
 
@@ -217,4 +213,4 @@ def user_access_index(report: DataFrame) -> DataFrame:
 
 def user_access_index_job(spark: SparkSession, tables: str) -> DataFrame:
     """Who can reach what, from the full report."""
-    return user_access_index(site_permissions_full_job(spark, tables))
+    return user_access_index(report_rows(*_load(spark, tables), recursive=True, items=True, inherited=True))

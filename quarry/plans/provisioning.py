@@ -19,7 +19,7 @@ from quarry.functions.codes import (code_in, code_is, code_key, code_prefix, for
 from quarry.operators.relational import (classify, filter_with_override, fold_distinct, join_computed_key,
                                          join_current, left_lookup)
 from quarry.plans.workforce import with_username
-from quarry.sources.delimited import write_csv
+from quarry.sources.delimited import export_csv
 from quarry.sources.tables import scan_table
 
 CURRENT = 99999999  # expiry of a current row
@@ -52,7 +52,7 @@ FEED_COLUMNS = ["employee_id", "first_name", "last_name", "email", "hire_date",
 def _combinations(worker: DataFrame, employee: DataFrame, positions: DataFrame,
                   assignments: DataFrame) -> DataFrame:
     """Worker x HR record x position level x current assignment (all left joins)."""
-    w = worker.alias("w")
+    w = worker
     h = employee.select(code_key("employer").alias("h_er"), code_key("emp_no").alias("h_en"),
                         F.col("employer").alias("h_employer"), F.col("position").alias("h_position"),
                         F.col("level2").alias("h_level2"), F.col("level4").alias("h_level4"),
@@ -69,18 +69,28 @@ def _combinations(worker: DataFrame, employee: DataFrame, positions: DataFrame,
     return join_current(with_level, a, [(code_key(F.col("w.person_key")), a.a_pk)], current=CURRENT).drop("expiry")
 
 
-def _rule(cfg: ProvisioningConfig):
+def _worker_rule():
+    """What a worker's own columns must say for any of its combinations to pass."""
     common = (code_key("w.status") != "ZZ") & code_is("w.company", "01") & (code_key("w.job_subcode") != "DTE") \
         & (code_key("w.dept") != "SHP") & (code_key("w.pay_company") != "XX")
-    driver = code_is("w.job_class", "DRV") & code_prefix("w.control_group", "D") & code_in("a_group", cfg.driver_groups)
+    driver = code_is("w.job_class", "DRV") & code_prefix("w.control_group", "D")
+    return common & (driver | code_is("w.job_class", "OFF"))
+
+
+def _rule(cfg: ProvisioningConfig):
+    driver = code_is("w.job_class", "DRV") & code_in("a_group", cfg.driver_groups)
     office = code_is("w.job_class", "OFF") & code_is("h_level2", cfg.office_unit) \
         & code_in("h_level4", cfg.office_locations) & code_in("p_org_level", cfg.office_levels)
-    return common & (driver | office)
+    return _worker_rule() & (driver | office)
 
 
 def eligible_combinations(worker, employee, positions, assignments, cfg: ProvisioningConfig) -> DataFrame:
-    """Combinations that pass the rule, plus every combination of an allow-listed worker."""
-    return filter_with_override(_combinations(worker, employee, positions, assignments), _rule(cfg), "w.emp_no",
+    """Combinations that pass the rule, plus every combination of an allow-listed worker.
+
+    Workers whose own columns rule them out are dropped before the joins.
+    """
+    able = filter_with_override(worker.alias("w"), _worker_rule(), "w.emp_no", cfg.allow)
+    return filter_with_override(_combinations(able, employee, positions, assignments), _rule(cfg), "w.emp_no",
                                 cfg.allow)
 
 
@@ -128,7 +138,7 @@ def provisioning_feed(worker, employee, positions, assignments, groups, attribut
         F.when(is_drv, F.col("g_description")).otherwise(F.lit("OFFICE")).alias("payroll_group_description"),
         F.col("w.control_group").alias("control_group"), F.col("w.job_class").alias("security_group"),
         job_title.alias("job_title"), F.col("username"), F.lit("").alias("password"))
-    return fold_distinct(out)
+    return fold_distinct(out).toDF(*export_header(cfg))
 
 
 def _tables(spark, tables):
@@ -141,15 +151,12 @@ def provisioning_eligible_job(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def _feed(spark, tables, cfg, output):
-    feed = provisioning_feed(*_tables(spark, tables), scan_table(spark, tables, "payroll_group"),
-                             scan_table(spark, tables, "worker_attribute"), cfg)
-    if output is not None:
-        write_csv(feed, output, export_header(cfg))
-    return feed
+    return export_csv(provisioning_feed(*_tables(spark, tables), scan_table(spark, tables, "payroll_group"),
+                                        scan_table(spark, tables, "worker_attribute"), cfg), output)
 
 
 def provisioning_feed_job(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """The export with the base allow and admin lists; with ``output`` also written there as CSV."""
+    """The export with the base allow and admin lists, written as CSV (to ``output``, or a new folder)."""
     return _feed(spark, tables, BASE_CONFIG, output)
 
 
@@ -159,10 +166,10 @@ def provisioning_feed_extended_job(spark: SparkSession, tables: str, output: str
 
 
 def provisioning_feed_upper_job(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """The extended export with upper-case literals (and upper-case CSV labels)."""
+    """The extended export with upper-case literals and column labels."""
     return _feed(spark, tables, UPPER_CONFIG, output)
 
 
 def export_header(cfg: ProvisioningConfig) -> list[str]:
-    """CSV header labels of the export; the upper-case version upper-cases them."""
+    """Column labels of the export; the upper-case version upper-cases them."""
     return [c.upper() for c in FEED_COLUMNS] if cfg.upper else list(FEED_COLUMNS)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.sources.delimited import write_csv
+from quarry.sources.delimited import export_csv
 from quarry.sources.tables import scan_table
 
 # The share whose folders the access report covers.
@@ -32,11 +32,8 @@ def folder_acl_report(listing: DataFrame, root: str = REPORT_ROOT) -> DataFrame:
 
 
 def folder_acl_report_job(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """The folder access report; with ``output`` it also replaces the CSV there."""
-    report = folder_acl_report(scan_table(spark, tables, "folder_acl"))
-    if output is not None:
-        write_csv(report, output, ACL_HEADER, mode="overwrite")
-    return report
+    """The folder access report; it replaces the CSV at ``output`` (by default a new folder)."""
+    return export_csv(folder_acl_report(scan_table(spark, tables, "folder_acl")), output, ACL_HEADER)
 
 
 def file_listing(listing: DataFrame, root: str, recursive: bool = True) -> DataFrame:

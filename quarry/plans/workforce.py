@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.codes import (code_in, code_is, code_key, composite_code, right_chars,
                                     sentinel_fallback)
+from quarry.functions.money import is_blank
 from quarry.operators.graph import transitive_ancestors
 from quarry.operators.relational import filter_codes, fold_distinct, membership, scalar_lookup, sort_report
 from quarry.sources.tables import scan_table
@@ -266,6 +267,27 @@ def worker_username(worker: DataFrame, attributes: DataFrame) -> DataFrame:
     return with_username(w, attributes, w.company, w.person_key).select("company", "person_key", "username")
 
 
+def leaver_accounts(employee: DataFrame, worker: DataFrame, attributes: DataFrame) -> DataFrame:
+    """Directory usernames that payroll still holds for people who left, whatever the worker's own status.
+
+    The HR employer is the payroll company code with a leading zero. A worker with several usernames gives a row
+    for each.
+    """
+    left = employee.where("term_code <> 0").select(code_key("employer").alias("er"), code_key("emp_no").alias("en"),
+                                                   "term_date").distinct()
+    names = attributes.where((F.col("name") == USERNAME_ATTRIBUTE) & ~is_blank("value")).select(
+        code_key("company").alias("co"), code_key("person_key").alias("pk"), F.col("value").alias("username")).distinct()
+    return worker.join(left, (code_key(F.concat(F.lit("0"), F.col("company"))) == F.col("er"))
+                       & (code_key("emp_no") == F.col("en"))) \
+        .join(names, (code_key("company") == F.col("co")) & (code_key("person_key") == F.col("pk"))) \
+        .select("company", "emp_no", "person_key", "status", "term_date", "username").distinct()
+
+
+def leaver_accounts_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Accounts that people who left still have."""
+    return leaver_accounts(*[scan_table(spark, tables, n) for n in ("employee", "worker", "worker_attribute")])
+
+
 def worker_username_job(spark: SparkSession, tables: str) -> DataFrame:
     """Usernames of the payroll workers."""
     return worker_username(scan_table(spark, tables, "worker"), scan_table(spark, tables, "worker_attribute"))

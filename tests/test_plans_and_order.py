@@ -46,16 +46,24 @@ PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInArrow", "MapInPandas
 PRODUCT_NODES = ("CartesianProduct", "BroadcastNestedLoopJoin")
 
 
-@pytest.mark.parametrize("job", [workforce.org_chart_legal, workforce.employee_roster_job,
-                                 provisioning.provisioning_feed_job, ledger.ledger_totals_job,
-                                 ledger.offsetting_entries_job, permissions.site_permissions_job])
+def provisioning_feed(spark, root):
+    return provisioning.provisioning_feed(*[scan_table(spark, root, n) for n in (
+        "worker", "employee", "job_position", "payroll_assignment", "payroll_group", "worker_attribute")])
+
+
+def root_permissions(spark, root):
+    return permissions.site_permissions(scan_table(spark, root, "securables"), scan_table(spark, root, "role_assignments"))
+
+
+@pytest.mark.parametrize("job", [workforce.org_chart_legal, workforce.employee_roster_job, provisioning_feed,
+                                 ledger.ledger_totals_job, ledger.offsetting_entries_job, root_permissions])
 def test_relational_jobs_stay_in_the_jvm(spark, sf001, job):
     plan = job(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert not any(n in plan for n in PYTHON_NODES + PRODUCT_NODES), plan
 
 
 def test_ledger_shuffles_changes_once(spark, sf001):
-    plan = ledger.ledger_apply_job(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    plan = ledger.ledger_apply(scan_table(spark, sf001, "ledger_changes"))._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning(account") == 1
 
 
@@ -63,3 +71,19 @@ def test_code_key_folds_case_and_trailing_blanks(spark):
     df = spark.createDataFrame([(" a ",), ("A  ",), (" A",), ("a",)], "c string")
     # Leading blanks count: " A" and "A" stay different codes.
     assert sorted(r[0] for r in df.select(code_key("c")).collect()) == [" A", " A", "A", "A"]
+
+
+def test_workers_are_filtered_before_their_joins(spark, sf001):
+    plan = provisioning_feed(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    filters = [line for line in plan.splitlines() if "Filter" in line and "job_class" in line and "DRV" in line]
+    assert any("group_code" not in line and "level2" not in line for line in filters), plan
+
+
+def test_invalid_entries_are_filtered_before_the_shuffle(spark, sf001):
+    plan = ledger.ledger_rejects_job(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert plan.rindex("Exchange") < plan.index("Filter")
+
+
+def test_access_index_is_not_sorted(spark, sf001):
+    plan = permissions.user_access_index_job(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "rangepartitioning" not in plan

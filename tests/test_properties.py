@@ -41,7 +41,7 @@ def test_merge_left_matches_pandas_merge(spark, lk, rk):
     expect = left.merge(right, on="k", how="left")
     got = merge_left(spark.createDataFrame([(k, int(x)) for k, x in zip(lk, range(len(lk)))], "k string, x long"),
                      spark.createDataFrame([(k, int(y)) for k, y in zip(rk, range(len(rk)))], "k string, y long"),
-                     ["k"], null_spread=3)
+                     ["k"], rows_per_task=2)
     norm = sorted(((None if pd.isna(k) else k, int(x), None if pd.isna(y) else int(y))
                    for k, x, y in expect.itertuples(index=False, name=None)), key=repr)
     assert norm == sorted(((r.k, r.x, r.y) for r in got.collect()), key=repr)

@@ -2,7 +2,7 @@
 
 import pytest
 
-from quarry.plans import crawl, ledger, pages, permissions, provisioning, sequences, shares, workforce
+from quarry.plans import crawl, forms, ledger, pages, permissions, provisioning, sequences, shares, workforce
 from quarry.plans.sql import load
 from tests.oracle import assert_same
 
@@ -22,6 +22,9 @@ JOBS = {
     "provisioning_feed_upper": provisioning.provisioning_feed_upper_job,
     "ledger_apply": ledger.ledger_apply_job,
     "ledger_rejects": ledger.ledger_rejects_job,
+    "ledger_entry_ids": ledger.ledger_entry_ids_job,
+    "leaver_accounts": workforce.leaver_accounts_job,
+    "form_requests": forms.form_requests_job,
     "ledger_totals": ledger.ledger_totals_job,
     "ledger_balance": ledger.ledger_balance_job,
     "ledger_signed_amounts": ledger.ledger_signed_amounts_job,

@@ -112,7 +112,7 @@ def test_merge_left_matches_pandas(spark):
                     .itertuples(index=False, name=None), key=str)
     got = merge_left(spark.createDataFrame(left.astype(object).where(left.notna(), None), "k string, x long"),
                      spark.createDataFrame(right.astype(object).where(right.notna(), None), "k string, y long"),
-                     ["k"], null_spread=3)
+                     ["k"], rows_per_task=2)
     rows = sorted([(r.k, r.x, r.y) for r in got.collect()], key=str)
     assert [(k, int(x), None if y is None else int(y)) for k, x, y in expect] == rows
 

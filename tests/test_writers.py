@@ -2,12 +2,13 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
-from quarry.plans import crawl, ledger, maintenance, shares
+from quarry.plans import audits, crawl, ledger, maintenance, pages, permissions, provisioning, shares
 from quarry.plans.audits import write_audit_workbook
 from quarry.sources.tables import scan_table
-from quarry.sources.workbooks import read_workbooks
+from quarry.sources.workbooks import read_workbooks, write_workbooks
 
 
 def _rows(df):
@@ -66,11 +67,11 @@ def test_audit_workbook(spark, scratch):
 
 
 def test_inventory_csv_keeps_host_order(spark, scratch):
-    from quarry.plans.inventory import service_inventory, write_inventory
+    from quarry.plans.inventory import service_inventory
     # made-up service snapshot for the test
     services = spark.createDataFrame([("hb", "svc1", "Running"), ("ha", "svc2", "Stopped"), ("hc", "s,3", "Running")],
                                      "host string, name string, status string")
-    write_inventory(service_inventory(services), os.path.join(scratch, "inv"))
+    service_inventory(services, output=os.path.join(scratch, "inv"))
     files = sorted(f for f in os.listdir(os.path.join(scratch, "inv")) if f.endswith(".csv"))
     lines = [ln for f in files for ln in open(os.path.join(scratch, "inv", f)).read().splitlines()
              if ln != "host,name,status"]
@@ -98,3 +99,63 @@ def test_lookup_with_last_name(spark, sf001):
     every = employee_lookup(emp, pos, links)
     some = employee_lookup(emp, pos, links, last_name=named.last_name.lower() + "  ")
     assert 0 < some.count() <= every.count()
+
+
+def test_inventory_of_asked_hosts_by_status(spark):
+    from quarry.plans.inventory import service_inventory
+    # made-up service snapshot for the test
+    services = spark.createDataFrame([("Hb", "s1", "Stopped"), ("ha", "s2", "Stopped"), ("hb", "s3", "Running"),
+                                      ("hc", "s4", "Running"), (None, "s5", "Running")],
+                                     "host string, name string, status string")
+    hosts = spark.createDataFrame([("HB",), ("hb",), ("ha",), (None,), ("hz",)], "host string")
+    got = service_inventory(services, ("name",), hosts, ("status", "host")).collect()
+    assert [r.name for r in got] == ["s3", "s1", "s2"]
+
+
+@pytest.mark.parametrize("scheme", ["", "file:", "file://"])
+def test_workbooks_fill_a_sheet_before_the_next(spark, scratch, scheme):
+    rows = spark.createDataFrame([("a", 1)] * 10 + [(None, 2)] * 25 + [("b", 3)] * 12, "g string, v int")
+    manifest = write_workbooks(rows, ["g"], scheme + scratch + "/wb", max_rows=12).collect()
+    assert sorted((r.g or "", r.rows) for r in manifest) == [("", 1), ("", 12), ("", 12), ("a", 10), ("b", 12)]
+    assert all(os.path.exists(r.path.removeprefix(scheme)) for r in manifest)
+    back = read_workbooks(spark, scratch + "/wb", rows.schema)
+    assert back.groupBy("v").count().count() == 3 and back.count() == 47
+
+
+def _files(path, ending):
+    return sorted(os.path.join(path, f) for f in os.listdir(path) if f.endswith(ending))
+
+
+def test_jobs_write_their_reports(spark, sf001, scratch):
+    def out(name):
+        return os.path.join(scratch, name)
+
+    csv_jobs = {
+        "feed": (provisioning.provisioning_feed_job, ",".join(provisioning.FEED_COLUMNS)),
+        "upper": (provisioning.provisioning_feed_upper_job, ",".join(provisioning.FEED_COLUMNS).upper()),
+        "permissions": (permissions.site_permissions_job, ",".join(permissions.REPORT_HEADER)),
+        "sitemaps": (pages.sitemap_counts_job, "url,count"),
+    }
+    for name, (job, header) in csv_jobs.items():
+        report = job(spark, sf001, output=out(name))
+        assert open(_files(out(name), ".csv")[0]).readline().strip() == header
+        assert spark.read.csv(out(name), header=True, multiLine=True, escape='"').count() == report.count() > 0
+    feed = pages.wiki_article_feed_job(spark, sf001, out("xml"), out("json"))
+    assert spark.read.json(out("json")).count() == feed.count() > 0
+    assert sum(open(f).read().count("<item>") for f in _files(out("xml"), "")
+               if os.path.basename(f).startswith("part-")) == feed.count()
+    ledger.ledger_apply_job(spark, sf001, out("ledger"))
+    assert _rows(spark.read.parquet(out("ledger/quarantine"))) == _rows(ledger.ledger_rejects_job(spark, sf001))
+    pages_now = crawl.crawl_store_latest_job(spark, sf001, output=out("store"))
+    assert crawl.crawl_store_latest_job(spark, sf001, out("store"), out("store2")).count() == pages_now.count()
+
+
+def test_access_report_writes_its_workbook(spark, scratch):
+    # made-up people and permissions for the test
+    users = spark.createDataFrame([("u1", "Ann", "A"), ("u2", "Bo", "B")], audits.USERS)
+    directory = spark.createDataFrame([("u1", "A", "P1")], audits.DIRECTORY)
+    rights = spark.createDataFrame([("read", "P1"), ("write", "P1"), ("none", None)], audits.ENTITLEMENTS)
+    report = audits.access_audit_report(users, directory, rights, scratch + "/audit")
+    assert _rows(report) == [("u1", "Ann", "A", "A", "P1", "read", False), ("u1", "Ann", "A", "A", "P1", "write", False),
+                             ("u2", "Bo", "B", None, None, "none", True)]
+    assert len(_files(scratch + "/audit", ".xlsx")) == 1
