@@ -1,14 +1,18 @@
 """Log probability of whole texts under a log-bilinear neural language model.
 
-The model predicts the next word from the embeddings of the two words before it. It knows the most frequent
-words; all others are one class, inside which a word has its smoothed share of that class's occurrences, so the
-probabilities of all words sum to one. Training uses noise-contrastive estimation: each task learns from its
-share of the documents, and the tasks' parameters are averaged after every pass.
+The model predicts the next word from the embeddings of the two words before it. It knows every word that occurs
+often enough to learn from, so its vocabulary grows with the corpus; the rarer words are one class, inside which a
+word has its smoothed share of that class's occurrences. Training uses noise-contrastive estimation: each task learns
+from its share of the documents, and after every pass the embeddings of a word are averaged over the tasks that met
+it. A known word's probability is that of its frequency group times its own inside the group, so the probabilities
+of all words sum to one, though no sum runs over all words.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
+from copy import copy
 
 import numpy as np
 import pyarrow as pa
@@ -16,12 +20,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.corpus_sums import add_rare, frequent
-from quarry.llm.words import text_bytes, word_codes
+from quarry.llm.words import mix, text_bytes, word_codes
 from quarry.sources.tables import materialize, scan_table
 
-#: Words that the model knows, size of their embeddings, passes over the documents.
-WORDS, WIDTH, PASSES = 256, 24, 2
+#: Size of the embeddings, passes over the documents.
+WIDTH, PASSES = 24, 2
 NOISE, BATCH, RATE, EPOCHS, START = 64, 1024, 0.1, 3, 0.3
+#: Noise words that the trigrams of a batch share; together they count as ``NOISE`` words.
+DRAWN = 256
+#: Most frequent words that are a frequency group each.
+ALONE = 64
+#: Rows that are set against all frequency groups at once.
+ROWS = 2048
 #: Distinct words that a task counts before it passes them on.
 HELD = 2_000_000
 #: Trigrams that a task gathers before it learns from the distinct ones.
@@ -50,26 +60,42 @@ def _word_counts(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInArrow(run, "token long, n long").groupBy("token").agg(F.sum("n").alias("n"))
 
 
+def least_count(total: int) -> int:
+    """Occurrences that make a word known, among ``total``.
+
+    It grows with the root of the corpus, and so does the number of known words, whose embeddings every task holds.
+    """
+    return max(3, math.ceil(math.sqrt(total) / 200))
+
+
+def _climb(values: np.ndarray, squares: np.ndarray, rows: np.ndarray, steps: np.ndarray) -> None:
+    """Add gradient steps to rows that may repeat, each row at its own rate."""
+    rows, place = np.unique(rows, return_inverse=True)
+    width = steps.shape[1]
+    cells = (place * width)[:, None] + np.arange(width)
+    steps = np.bincount(cells.ravel(), steps.ravel(), len(rows) * width).reshape(-1, width).astype(np.float32)
+    squares[rows] += (steps * steps).mean(1)
+    values[rows] += RATE * steps / np.sqrt(squares[rows])[:, None]
+
+
 class Model:
-    """Classes are the known words by code, then any other word, the end, and (as context only) the start."""
+    """Classes are the known words by code, then any other word, the end, and (as context only) the start.
+
+    A class's score is the logarithm of its share plus the product of its target row and the expected embedding,
+    whose last element is always 1.
+    """
 
     def __init__(self, known: np.ndarray, shares: np.ndarray, seed: int = 0):
-        rng = np.random.default_rng(seed)
         k = len(known) + 2
         self.known, self.log_share = known, np.log(shares).astype(np.float32)
-        self.context = rng.normal(0, START, (k + 1, WIDTH)).astype(np.float32)
+        self.context = np.random.default_rng(seed).standard_normal((k + 1, WIDTH), np.float32) * np.float32(START)
         self.places = np.ones((2, WIDTH), np.float32)
-        self.target = rng.normal(0, START, (k, WIDTH)).astype(np.float32)
-        self.bias = self.log_share.copy()
+        self.target = np.zeros((k, WIDTH + 1), np.float32)
 
-    def parameters(self) -> list[np.ndarray]:
-        return [self.context, self.places, self.target, self.bias]
-
-    def set(self, flat: np.ndarray) -> None:
-        at = 0
-        for p in self.parameters():
-            p[...] = flat[at:at + p.size].reshape(p.shape)
-            at += p.size
+    def copy(self) -> Model:
+        out = copy(self)
+        out.context, out.places, out.target = self.context.copy(), self.places.copy(), self.target.copy()
+        return out
 
     def classes(self, codes: np.ndarray) -> np.ndarray:
         if not len(self.known):
@@ -77,8 +103,8 @@ class Model:
         at = np.minimum(np.searchsorted(self.known, codes), len(self.known) - 1)
         return np.where(self.known[at] == codes, at, len(self.known))
 
-    def windows(self, codes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Classes two and one before each token and its own, each text closed by an end token."""
+    def windows(self, codes: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """Classes two and one before each token and its own, in three columns; each text is closed by an end token."""
         other = len(self.known)
         ends = np.cumsum(counts + 1) - 1
         now = np.full(len(codes) + len(counts), other + 1)
@@ -90,93 +116,166 @@ class Model:
         before[starts] = other + 2
         earlier = np.concatenate(([other + 2], before[:-1]))
         earlier[starts] = other + 2
-        return earlier, before, now
+        return np.stack((earlier, before, now), 1).astype(np.int32)
 
     def expected(self, earlier: np.ndarray, before: np.ndarray) -> np.ndarray:
-        return self.context[earlier] * self.places[0] + self.context[before] * self.places[1]
+        out = np.ones((len(earlier), WIDTH + 1), np.float32)
+        out[:, :-1] = self.context[earlier] * self.places[0] + self.context[before] * self.places[1]
+        return out
 
     def learn(self, grams: np.ndarray, counts: np.ndarray, rng: np.random.Generator) -> None:
         """Noise-contrastive estimation on distinct trigrams, weighted by their counts.
 
-        Each trigram is set against ``NOISE`` words drawn from the classes' shares; with so few classes, the
-        expected gradient over all draws is as cheap as a few of them.
+        Each trigram is set against ``NOISE`` words. They are drawn from the trigrams' own words, so that a word's
+        share cancels out, also where a task meets it more often than others do. A batch shares its draws.
         """
-        k = len(self.bias)
-        squares = [np.full(p.shape, 1e-6, np.float32) for p in self.parameters()]
-        margin = self.log_share + np.float32(np.log(NOISE))
-        noise, mean = np.exp(margin), counts.mean()
+        squares = [np.full(len(p), 1e-6, np.float32) for p in (self.context, self.target)]
+        place_squares = np.full(self.places.shape, 1e-6, np.float32)
+        margin, until, mean = np.float32(np.log(NOISE)), np.cumsum(counts), counts.mean()
         for _ in range(EPOCHS):
             order = rng.permutation(len(grams))
             for at in range(0, len(order), BATCH):
                 take = order[at:at + BATCH]
-                gram, weight = grams[take], (counts[take] / mean / len(take)).astype(np.float32)
-                earlier, before, now = gram // (k * (k + 1)), gram // k % (k + 1), gram % k
-                rows = np.arange(len(take))
-                guess = self.expected(earlier, before)
-                odds = np.exp(np.clip(guess @ self.target.T + (self.bias - margin), -30, 30))
-                error = -(noise * odds / (1 + odds)) * weight[:, None]
-                error[rows, now] += weight / (1 + odds[rows, now])
-                back = error @ self.target
-                one = np.zeros((2, k + 1, len(take)), np.float32)  # sums of rows by class as matrix products
-                one[0, earlier, rows] = one[1, before, rows] = 1
-                steps = [one[0] @ (back * self.places[0]) + one[1] @ (back * self.places[1]),
-                         np.stack([(back * self.context[earlier]).sum(0), (back * self.context[before]).sum(0)]),
-                         error.T @ guess, error.sum(0)]
-                for p, square, step in zip(self.parameters(), squares, steps):
-                    square += step * step
-                    p += RATE * step / np.sqrt(square)
-
-    def normalisers(self) -> np.ndarray:
-        """Log of the summed scores of all classes, for every pair of classes before."""
-        k = len(self.bias)
-        out = np.empty((k + 1, k + 1), np.float32)
-        every = np.arange(k + 1)
-        for earlier in range(k + 1):
-            scores = self.expected(np.full(k + 1, earlier), every) @ self.target.T + self.bias
+                weight = (counts[take] / mean / len(take)).astype(np.float32)
+                earlier, before, now = grams[take].T
+                noise = grams[np.searchsorted(until, rng.integers(0, until[-1], DRAWN), "right"), 2]
+                guess, right, wrong = self.expected(earlier, before), self.target[now], self.target[noise]
+                hit = weight / (1 + np.exp(np.minimum(np.einsum("ij,ij->i", guess, right) - margin, 30)))
+                miss = (-guess) @ wrong.T
+                miss += margin
+                np.exp(np.minimum(miss, 30, out=miss), out=miss)
+                miss += 1
+                np.divide((-NOISE / DRAWN * weight)[:, None], miss, out=miss)
+                back = (hit[:, None] * right + miss @ wrong)[:, :-1]
+                step = np.stack([(back * self.context[c]).sum(0) for c in (earlier, before)])
+                _climb(self.context, squares[0], np.concatenate((earlier, before)),
+                       np.concatenate((back * self.places[0], back * self.places[1])))
+                _climb(self.target, squares[1], np.concatenate((now, noise)), np.concatenate((hit[:, None] * guess, miss.T @ guess)))
+                place_squares += step * step
+                self.places += RATE * step / np.sqrt(place_squares)
+
+    def group(self) -> None:
+        """Sort the classes into frequency groups: the most frequent alone, the others with their like.
+
+        A group's weight in a context is estimated from the mean and the spread of its words' target rows; for a
+        group of one it is exact. Any estimate gives probabilities that sum to one.
+        """
+        k = len(self.target)
+        self.order = np.concatenate(([k - 2, k - 1], np.argsort(-self.log_share[:-2], kind="stable")))
+        alone = min(k, ALONE + 2)
+        self.starts = np.concatenate((np.arange(alone), np.arange(alone, k, max(64, math.isqrt(k)))))
+        ends = np.append(self.starts[1:], k)
+        self.group_of = np.empty(k, np.int32)
+        self.group_of[self.order] = np.repeat(np.arange(len(self.starts)), ends - self.starts)
+        share, rows = np.exp(self.log_share[self.order].astype(float))[:, None], self.target[self.order]
+        total = np.add.reduceat(share, self.starts)
+        mean = np.add.reduceat(share * rows, self.starts) / total
+        spread = np.maximum(np.add.reduceat(share * rows * rows, self.starts) / total - mean * mean, 0)
+        spread[:alone] = 0
+        mean[:, -1:] += np.log(total)
+        self.starts = np.append(self.starts, k)
+        self.alone, self.mean, self.half_spread = alone, mean.astype(np.float32), (spread[alone:] / 2).astype(np.float32)
+
+    def log_chances(self, grams: np.ndarray) -> np.ndarray:
+        """Natural logarithm of the probability of each trigram's last class after the others; needs :meth:`group`."""
+        out = np.empty(len(grams))
+        group = self.group_of[grams[:, 2]]
+        order = np.argsort(group, kind="stable")
+        for at in range(0, len(grams), ROWS):
+            take = order[at:at + ROWS]
+            guess, own = self.expected(*grams[take, :2].T), group[take]
+            scores = guess @ self.mean.T
+            if len(self.half_spread):
+                scores[:, self.alone:] += (guess * guess) @ self.half_spread.T
             top = scores.max(1)
-            out[earlier] = top + np.log(np.exp(scores - top[:, None]).sum(1))
+            chosen = scores[np.arange(len(take)), own] - top
+            scores -= top[:, None]
+            value = chosen - np.log(np.exp(scores, out=scores).sum(1))
+            first = int(np.searchsorted(own, self.alone))
+            edges = [first, *(np.flatnonzero(np.diff(own[first:])) + first + 1).tolist(), len(take)]
+            for a, b in zip(edges, edges[1:]):
+                if a < b:
+                    members = self.order[self.starts[own[a]]:self.starts[own[a] + 1]]
+                    inside = guess[a:b] @ self.target[members].T + self.log_share[members]
+                    now = grams[take[a:b], 2]
+                    most = inside.max(1)
+                    value[a:b] += (guess[a:b] * self.target[now]).sum(1) + self.log_share[now] - most \
+                        - np.log(np.exp(inside - most[:, None]).sum(1))
+            out[take] = value
         return out
 
 
+def distinct(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct rows of three classes, and how often each occurs."""
+    a, b, c = grams.T.astype(np.uint64)
+    _, first, counts = np.unique(mix(mix(a * np.uint64(0x9E3779B97F4A7C15) + b) + c), return_index=True, return_counts=True)
+    return grams[first], counts
+
+
+#: Classes whose rows are averaged in one task.
+PART = 4096
+PARTS = pa.schema([("which", pa.int64()), ("part", pa.int64()), ("at", pa.binary()), ("weight", pa.binary()), ("rows", pa.binary())])
+
+
+def _parts(which: int, rows: np.ndarray, seen: np.ndarray) -> Iterator[tuple[int, int, bytes, bytes, bytes]]:
+    """The rows of one matrix that a task has met, in parts, with their weights."""
+    met = np.flatnonzero(seen)
+    for at in np.split(met, np.searchsorted(met, np.arange(PART, len(rows), PART))):
+        if len(at):
+            yield which, int(at[0]) // PART, at.astype(np.int32).tobytes(), seen[at].astype(np.float32).tobytes(), rows[at].tobytes()
+
+
+def _mean(table: pa.Table) -> pa.Table:
+    """The weighted mean of each row of one part of a matrix."""
+    at, weight, rows = (np.frombuffer(b"".join(table.column(c).to_pylist()), t)
+                        for c, t in (("at", np.int32), ("weight", np.float32), ("rows", np.float32)))
+    order = np.argsort(at, kind="stable")
+    at, weight, rows = at[order], weight[order, None], rows.reshape(len(at), -1)[order]
+    first = np.flatnonzero(np.concatenate(([True], at[1:] != at[:-1])))
+    mean = np.add.reduceat(rows * weight, first) / np.add.reduceat(weight, first)
+    return pa.table({"which": table.column("which")[:1], "at": [at[first].tobytes()], "rows": [mean.astype(np.float32).tobytes()]})
+
+
 def train(docs: DataFrame, model: Model, passes: int = PASSES) -> Model:
     """Fit the model to all texts of ``docs``."""
-    k = len(model.bias)
     for number in range(passes):
         shared = docs.sparkSession.sparkContext.broadcast(model)
 
         def run(batches: Iterator[pa.RecordBatch], shared=shared, number=number) -> Iterator[pa.RecordBatch]:
-            own = Model(shared.value.known, np.exp(shared.value.log_share))
-            own.set(np.concatenate([p.ravel() for p in shared.value.parameters()]))
-            rng, total = np.random.default_rng(number), 0
+            own = shared.value.copy()
+            rng = np.random.default_rng(number)
+            seen = [np.zeros(len(own.context)), np.zeros(2), np.zeros(len(own.target))]
             held, size = [], 0
 
             def learn() -> None:
-                grams, counts = np.unique(np.concatenate(held), return_counts=True)
+                grams, counts = distinct(np.concatenate(held))
                 own.learn(grams, counts, rng)
+                for column, which in ((0, 0), (1, 0), (2, 2)):
+                    seen[which] += np.bincount(grams[:, column], counts, len(seen[which]))
+                seen[1] += counts.sum()
 
             for batch in batches:
                 for _, codes, counts in word_codes(text_bytes(batch.column(0))):
-                    earlier, before, now = own.windows(codes, counts)
-                    held.append((earlier * (k + 1) + before) * k + now)
-                    size, total = size + len(now), total + len(now)
+                    held.append(own.windows(codes, counts))
+                    size += len(held[-1])
                     if size > TRIGRAMS:
                         learn()
                         held, size = [], 0
             if held:
                 learn()
-            if total:
-                flat = np.concatenate([p.ravel() for p in own.parameters()]).astype(float)
-                yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(flat), dtype=np.int32)), pa.array(flat * total),
-                                                  pa.array(np.full(len(flat), float(total)))], names=["at", "value", "tokens"])
-
-        mean = docs.select("text").mapInArrow(run, "at int, value double, tokens double").groupBy("at") \
-            .agg((F.sum("value") / F.sum("tokens")).alias("value")).toPandas().sort_values("at")
-        if len(mean):
-            model.set(mean["value"].to_numpy())
+            for which, rows in enumerate((own.context, own.places, own.target)):
+                for part in _parts(which, rows, seen[which]):
+                    yield pa.RecordBatch.from_arrays([pa.array([x]) for x in part], schema=PARTS)
+
+        rows = docs.select("text").mapInArrow(run, "which long, part long, at binary, weight binary, rows binary") \
+            .groupBy("which", "part").applyInArrow(_mean, "which long, at binary, rows binary")
+        for row in rows.toLocalIterator():
+            matrix = (model.context, model.places, model.target)[row.which]
+            matrix[np.frombuffer(row.at, np.int32)] = np.frombuffer(row.rows, np.float32).reshape(-1, matrix.shape[1])
     return model
 
 
-def score_texts(docs: DataFrame, held_out: Column, words: int = WORDS) -> DataFrame:
+def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     """Log10 probabilities of all texts, learned from the rows that are not held out.
 
     ``docs`` has ``doc_id`` and ``text``; more columns are ignored. Tokens are the words, A-Z as a-z, and an end.
@@ -192,26 +291,26 @@ def score_texts(docs: DataFrame, held_out: Column, words: int = WORDS) -> DataFr
     texts = learned.count()
     distinct, total = distinct + (texts > 0), total + texts
     common = frequent(tokens, "n")
-    by_count = list(common.items())[:words]
-    known = np.sort(np.array([code for code, _ in by_count], np.int64).view(np.uint64))
-    counts = np.array([common[int(code)] for code in known.view(np.int64)], float)
+    often = tokens.where(F.col("n") >= least_count(total)).select("token", "n").toPandas()
+    known = often["token"].to_numpy(np.int64).view(np.uint64)
+    order = np.argsort(known)
+    known, counts = known[order], often["n"].to_numpy(float)[order]
     others = total - texts - counts.sum()
     shares = np.append(counts, (others, texts)) + 1
     model = train(learned, Model(known, shares / shares.sum()))
+    model.group()
     codes = np.sort(np.array(list(common), np.int64).view(np.uint64))
     logs = np.log10(np.array([common[int(code)] for code in codes.view(np.int64)], float) + 1)
     shared = spark.sparkContext.broadcast((model, codes, logs, float(np.log10(texts + 1)), texts > 0))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model, codes, logs, end_log, end_known = shared.value
-        norm = model.normalisers()
         for batch in batches:
             parts = []
             for _, found, counts in word_codes(text_bytes(batch.column(1))):
-                earlier, before, now = model.windows(found, counts)
-                value = (model.expected(earlier, before) * model.target[now]).sum(1) + model.bias[now] - norm[earlier, before]
+                value = model.log_chances(model.windows(found, counts))
                 ends = np.concatenate(([0], np.cumsum(counts + 1)))
-                neural = np.diff(np.concatenate(([0.0], np.cumsum(value, dtype=float)))[ends]) / np.log(10)
+                neural = np.diff(np.concatenate(([0.0], np.cumsum(value)))[ends]) / np.log(10)
                 at = np.minimum(np.searchsorted(codes, found), max(len(codes) - 1, 0))
                 hit = codes[at] == found if len(codes) else np.zeros(len(found), bool)
                 log = np.zeros(len(found))

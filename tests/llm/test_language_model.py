@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quarry.llm import corpus_sums
-from quarry.llm.language_model import Model, document_scores, score_texts
+from quarry.llm.language_model import Model, document_scores, least_count, score_texts
 from tests.llm import tables
 
 
@@ -37,14 +37,36 @@ def test_word_statistics_and_held_out_texts(spark, monkeypatch, folder, frequent
         assert sum(r.score for r in new) > sum(r.base_score for r in new)
 
 
-def test_known_classes_sum_to_one():
-    model = Model(np.array([5, 9], np.uint64), np.array([0.4, 0.2, 0.3, 0.1]))
-    model.learn(np.array([0, 7, 30]), np.array([3, 1, 2]), np.random.default_rng(0))
-    norm = model.normalisers()
-    for earlier in range(5):
-        for before in range(5):
-            scores = model.expected(np.array([earlier]), np.array([before])) @ model.target.T + model.bias
-            assert np.exp(scores - norm[earlier, before]).sum() == pytest.approx(1, abs=1e-4)
+@pytest.mark.parametrize("words", [2, 400])
+def test_classes_sum_to_one(words):
+    """Also where most words share a frequency group with others."""
+    rng = np.random.default_rng(0)
+    shares = rng.random(words + 2) + 0.1
+    model = Model(np.arange(words).astype(np.uint64), shares / shares.sum())
+    k = words + 2
+    grams = rng.integers(0, k, (3000, 3))
+    model.learn(grams, np.ones(len(grams)), rng)
+    model.group()
+    for earlier in range(0, k + 1, 1 + k // 5):
+        for before in range(0, k + 1, 1 + k // 5):
+            every = np.array([(earlier, before, now) for now in range(k)])
+            assert np.exp(model.log_chances(every)).sum() == pytest.approx(1, abs=1e-4)
+
+
+def test_rarer_words_are_known_in_their_places(spark):
+    """Sentences made up for the test: 900 pairs of words, each word as rare as any other."""
+    rows = [(i, " ".join(f"a{(i * 7 + k) % 900} b{(i * 7 + k) % 900}" for k in range(0, 900, 9))) for i in range(900)]
+    rows += [(1000, "a5 b5 a700 b700 a31 b31"), (1001, "a5 b700 a700 b31 a31 b5")]
+    df = spark.createDataFrame(rows, "doc_id long, text string").repartition(2)
+    found = {r.doc_id: r for r in score_texts(df, F.col("doc_id") >= 1000).where("held_out").collect()}
+    assert found[1000].base_score == pytest.approx(found[1001].base_score)
+    assert found[1000].score > found[1001].score + 1
+
+
+def test_vocabulary_grows_with_the_corpus():
+    """Words whose share falls with their rank."""
+    known = [sum(total / 12 / rank >= least_count(total) for rank in range(1, 200_000)) for total in (10**5, 10**6, 10**7, 10**8)]
+    assert all(b > 2 * a for a, b in zip(known, known[1:]))
 
 
 def test_odd_rows(spark):
