@@ -26,8 +26,11 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def keep_content(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that pass the text rules and are mostly content."""
-    return line_rules.keep_content(docs, line_rules.fit(docs, _labels(spark, sf_dir)))
+    """Documents that pass the text rules and are mostly content.
+
+    The rules learn from all documents, as few bad examples are left among ``docs``.
+    """
+    return line_rules.keep_content(docs, line_rules.fit(scan_table(spark, sf_dir, "documents"), _labels(spark, sf_dir)))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

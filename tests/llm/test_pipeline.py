@@ -1,8 +1,10 @@
 """The corpus pipeline: what each stage keeps."""
 
 import pytest
+from pyspark.sql import functions as F
 
-from corpus_pipeline import STAGES
+from corpus_pipeline import STAGES, keep_content
+from quarry.llm.line_rules import document_rules
 from tests.llm import tables
 
 
@@ -26,6 +28,20 @@ def test_stages(spark, folder):
     assert counts[-1] == counts[-2] and docs.where("restored").count() == counts[-1]
 
 
+def test_content_rules_reject_boilerplate_that_the_classifier_missed(spark):
+    """The planted documents are bad ones under new ids, beside good ones only."""
+    docs = spark.read.parquet(tables("sf0.01") + "/documents.parquet")
+    labels = spark.read.parquet(tables("sf0.01") + "/labels.parquet")
+    good = docs.join(labels.where("quality = 1"), "doc_id", "left_semi")
+    passing = document_rules(spark, tables("sf0.01")).where("not base_failed")
+    planted = docs.join(labels.where("quality = 0"), "doc_id", "left_semi").join(passing, "doc_id", "left_semi") \
+        .withColumn("doc_id", F.col("doc_id") + 10**9)
+    kept = keep_content(spark, good.unionByName(planted), tables("sf0.01"))
+    assert planted.count() > 10
+    assert kept.where(F.col("doc_id") >= 10**9).count() < 0.1 * planted.count()
+    assert kept.where(F.col("doc_id") < 10**9).count() > 0.9 * good.count()
+
+
 def test_no_documents(spark):
     docs = spark.read.parquet(tables("sf0.01") + "/documents.parquet").limit(0)
     for _, stage in STAGES:
