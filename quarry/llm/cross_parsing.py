@@ -147,9 +147,9 @@ def fit(docs: DataFrame, sample: int = SAMPLE, documents: int = SAMPLE_DOCS) ->
     which every text adds the same share.
     """
     usable = docs.where("lang is not null and text is not null")
-    sizes = usable.groupBy("lang").agg(F.count("*").alias("rows"))
+    sizes = usable.groupBy("lang").agg(F.count("*").alias("rows"))  # a row for each language
     place = (F.xxhash64("text") / F.lit(2.0 ** 64)) + 0.5
-    chosen = usable.join(sizes, "lang").where(place * F.col("rows") < documents) \
+    chosen = usable.join(F.broadcast(sizes), "lang").where(place * F.col("rows") < documents) \
         .select("lang", F.xxhash64("text").alias("place"), F.substring("text", 1, sample).alias("text")) \
         .distinct()  # one text may have very many copies
     parts: dict[str, list[str]] = {}
