@@ -2,7 +2,8 @@
 
 import pytest
 
-from quarry.plans import crawl, forms, ledger, pages, permissions, provisioning, sequences, shares, workforce
+from quarry.plans import (crawl, forms, ledger, locations, pages, permissions, provisioning, sequences, shares, updates,
+                          workforce)
 from quarry.plans.sql import load
 from tests.oracle import assert_same
 
@@ -41,6 +42,8 @@ JOBS = {
     "crawl_store_latest": crawl.crawl_store_latest_job,
     "dead_page_purge": crawl.dead_page_purge_job,
     "crawl_stats": crawl.crawl_stats_job,
+    "open_locations": locations.open_locations_job,
+    "update_replacements": updates.update_replacements_job,
     "sitemap_counts": pages.sitemap_counts_job,
 }
 

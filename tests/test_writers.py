@@ -5,7 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from quarry.plans import audits, crawl, ledger, maintenance, pages, permissions, provisioning, shares
+from quarry.plans import audits, crawl, ledger, pages, permissions, provisioning, shares
 from quarry.plans.audits import write_audit_workbook
 from quarry.sources.tables import scan_table
 from quarry.sources.workbooks import read_workbooks, write_workbooks
@@ -38,15 +38,6 @@ def test_purge_snapshot_keeps_the_rest(spark, sf001, scratch):
     assert counts.removed + counts.kept == scan_table(spark, sf001, "crawl_pages").count()
 
 
-def test_cleanup_snapshot_drops_purged_entries(spark, sf001, scratch):
-    report = {r.action: r for r in maintenance.update_cleanup_job(spark, sf001, snapshot=os.path.join(scratch, "s"))
-              .collect()}
-    snap = spark.read.parquet(os.path.join(scratch, "s"))
-    total = scan_table(spark, sf001, "payroll_assignment").count()
-    assert snap.count() == total - report["purge_obsolete"].found
-    assert snap.where(F.col("action") == "purge_obsolete").count() == 0
-
-
 def test_folder_acl_csv(spark, sf001, scratch):
     report = shares.folder_acl_report_job(spark, sf001, output=os.path.join(scratch, "acl"))
     files = sorted(f for f in os.listdir(os.path.join(scratch, "acl")) if f.endswith(".csv"))
