@@ -82,9 +82,10 @@ def breadth_first(seeds: DataFrame, edges: DataFrame, max_depth: int | None = No
     ``seeds`` has a ``node`` column (depth 0). ``stop_when`` is an optional
     predicate on the reached frame that ends the walk early once deeper levels
     cannot change the answer. The edges are materialised once (they may come
-    from parsing pages) unless ``edges_ready`` says they already are.
+    from parsing pages) unless ``edges_ready`` says they already are. ``edges`` can
+    also be a function that returns the edges of a level's nodes, and perhaps some more.
     """
-    if not edges_ready:
+    if not edges_ready and not callable(edges):
         edges = _cut(edges.select("src", "dst"), checkpoint)
     frontier, n = _cut_count(seeds.select("node").distinct().withColumn("depth", F.lit(0)), checkpoint)
     levels = [frontier]
@@ -92,7 +93,8 @@ def breadth_first(seeds: DataFrame, edges: DataFrame, max_depth: int | None = No
     while n and (max_depth is None or depth < max_depth):
         if stop_when is not None and stop_when(_union(levels)):
             break
-        new = frontier.select(F.col("node").alias("src")).join(edges, "src", "inner") \
+        onward = edges(frontier) if callable(edges) else edges
+        new = frontier.select(F.col("node").alias("src")).join(onward, "src", "inner") \
             .select(F.col("dst").alias("node")).distinct() \
             .join(_union(levels).select("node"), "node", "left_anti").withColumn("depth", F.lit(depth + 1))
         frontier, n = _cut_count(new, checkpoint)

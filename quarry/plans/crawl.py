@@ -25,6 +25,12 @@ def fetches(spark: SparkSession, tables: str) -> DataFrame:
     return scan_table(spark, tables, "crawl_pages")
 
 
+def all_fetches(spark: SparkSession, tables: str) -> DataFrame:
+    """The fetches of the crawl store (``log`` 0) and of the news crawler (1)."""
+    return fetches(spark, tables).withColumn("log", F.lit(0)) \
+        .unionByName(scan_table(spark, tables, "news_fetches").withColumn("log", F.lit(1)))
+
+
 def successful(crawl: DataFrame, where: Column | None = None) -> DataFrame:
     """Fetches with status 200 and a body, optionally narrowed by a URL test (pushed to the scan)."""
     ok = (F.col("status") == OK) & F.col("body").isNotNull()

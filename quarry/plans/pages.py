@@ -9,6 +9,8 @@ from quarry.functions.money import strip_ws
 from quarry.functions.web import (count_literal, drop_fragment, link_allowed, parse_last_edited, query_param,
                                   url_host)
 from quarry.operators.html import Field, extract_fields, path
+from quarry.operators.membership import may_be_among
+from quarry.operators.relational import page_budget
 from quarry.plans.crawl import fetches, latest_per_url, successful
 from quarry.session import work_dir
 from quarry.sources.delimited import export_csv
@@ -285,9 +287,16 @@ def link_graph(current: DataFrame, rules) -> DataFrame:
     return edges.where(allowed).distinct()
 
 
-def allowed_link_graph(crawl: DataFrame, domain: str, pattern: str) -> DataFrame:
-    """Edges from each allowed page's current copy to its allowed links."""
-    return link_graph(current_pages(crawl, link_allowed("url", domain, pattern)), [(domain, pattern)])
+def links_onward(crawl: DataFrame, domain: str, pattern: str):
+    """A function from a crawl's level (column ``node``) to the allowed links of its pages.
+
+    Only pages that may be on the level are parsed, so a short crawl of a large store parses few.
+    """
+    def onward(level: DataFrame) -> DataFrame:
+        wanted = link_allowed("url", domain, pattern) & may_be_among("url", level, "node")
+        return link_graph(current_pages(crawl, wanted), [(domain, pattern)])
+
+    return onward
 
 
 def _stored_nodes(crawl: DataFrame) -> DataFrame:
@@ -307,7 +316,7 @@ def reachable_pages(spark: SparkSession, crawl: DataFrame, seed: str = WIKI_SEED
                     domain: str = WIKI_DOMAIN, pattern: str = WIKI_ARTICLE, stop_when=None) -> DataFrame:
     """Minimum link depth of every allowed URL reachable from ``seed`` (cycles end)."""
     seeds = spark.createDataFrame([(seed,)], "node string")
-    return _walk(spark, allowed_link_graph(crawl, domain, pattern), crawl, seeds, max_depth, stop_when)
+    return _walk(spark, links_onward(crawl, domain, pattern), crawl, seeds, max_depth, stop_when)
 
 
 def reachable_pages_job(spark: SparkSession, tables: str) -> DataFrame:
@@ -321,13 +330,9 @@ WIKI_BUDGET = 10
 def wiki_crawl(spark: SparkSession, crawl: DataFrame, seed: str = WIKI_SEED, budget: int = WIKI_BUDGET) -> DataFrame:
     """Articles of the ``budget`` stored pages closest to the seed (by depth, then URL).
 
-    Links and article fields come from one parse of each page. The walk stops
-    as soon as a completed level holds ``budget`` stored pages: deeper pages can
-    no longer enter the budget.
+    The walk stops as soon as a completed level holds ``budget`` stored pages: deeper pages can
+    no longer enter the budget. Only pages that the walk reaches are parsed.
     """
-    from quarry.operators.graph import _cut
-
-    current = _cut(current_pages(crawl, wiki_article_page(), WIKI_FIELDS), True)
     # The set of URLs with a stored page is read by every stop test, so it is computed once.
     stored = materialize(_stored_nodes(crawl), "stored-urls")
 
@@ -335,18 +340,12 @@ def wiki_crawl(spark: SparkSession, crawl: DataFrame, seed: str = WIKI_SEED, bud
         return reached.join(stored, "node", "left_semi").limit(budget).count() >= budget
 
     seeds = spark.createDataFrame([(seed,)], "node string")
-    reached = _walk(spark, link_graph(current, [(WIKI_DOMAIN, WIKI_ARTICLE)]), crawl, seeds, None, enough,
-                    stored=stored)
+    reached = _walk(spark, links_onward(crawl, WIKI_DOMAIN, WIKI_ARTICLE), crawl, seeds, None, enough, stored=stored)
     # The budget is the feature: keep exactly the first pages in (depth, url) order.
-    from quarry.operators.relational import page_budget
-
-    kept = page_budget(reached.where("stored"), budget).where(F.col("url") != seed)
-    title = F.when(F.col("h1_text").isNull() | (F.col("h1_text") == ""), F.col("h1_i_text")) \
-        .otherwise(F.col("h1_text"))
-    items = current.join(kept.select("url"), "url", "left_semi") \
-        .select("url", title.alias("title"), F.col("footer").alias("last_updated"))
-    return validate_articles(items).join(kept.select("url", "depth"), "url") \
-        .select("url", "depth", "title", "last_updated")
+    kept = materialize(page_budget(reached.where("stored"), budget).where(F.col("url") != seed), "budget")
+    chosen = successful(crawl, wiki_article_page() & may_be_among("url", kept, "url"))
+    items = latest_per_url(wiki_raw_items(chosen)).join(kept.select("url", "depth"), "url")
+    return validate_articles(items).select("url", "depth", "title", "last_updated")
 
 
 def wiki_crawl_job(spark: SparkSession, tables: str, xml_output: str | None = None) -> DataFrame:

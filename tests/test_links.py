@@ -1,8 +1,11 @@
 """Links to fetch next, dead links, the news crawl and user functions, on pages made up for the test."""
 
 import datetime as dt
+import random
 
-from quarry.plans import hooks, links, news
+from quarry.plans import history, hooks, links, news, pages
+from quarry.plans.crawl import all_fetches
+from quarry.plans.pages import page_links
 
 A, B = "https://wiki.example.org/wiki/A", "https://wiki.example.org/wiki/B"
 NEW = "https://wiki.example.org/wiki/New"
@@ -35,16 +38,75 @@ def article(title, *targets):
  <p>two <b>bold</b></p></div></section>{page(*targets)}</body></html>'''
 
 
+HARBOR, _, NEWS_C = news.FRONT_PAGES
+
+
 def test_news_crawl_stays_on_its_site_and_in_its_budget(spark):
-    one, two, three = [f"https://www.harborledger.example/2020/02/03/world/{n}/index.html" for n in ("one", "two", "three")]
+    one, two, three, four = [f"https://www.harborledger.example/2020/02/03/world/{n}/index.html" for n in ("one", "two", "three", "four")]
     other, other_two = ["https://news.newsc.example/" + n for n in ("story-1.html", "story-2.html")]
-    crawl = store(spark, [(one, 1, 200, article("One", two, other_two)), (two, 1, 200, article("Two", three)),
-                          (three, 1, 200, article("Three")), (other, 1, 200, page()), (other_two, 1, 200, page(other))])
+    crawl = store(spark, [(HARBOR, 1, 200, page(one + "#top", other)), (one, 1, 200, article("One", two, other_two)),
+                          (two, 1, 200, article("Two", three)), (three, 1, 200, article("Three")), (four, 1, 200, article("Four", one)),
+                          (NEWS_C, 1, 200, page("story-2.html")), (other, 1, 200, page()), (other_two, 1, 200, page(other))])
     got = {r.url: r for r in news.news_crawl(spark, crawl).collect()}
-    assert {u: r.depth for u, r in got.items()} == {one: 0, two: 1, three: 2, other_two: 0, other: 1}
+    assert {u: r.depth for u, r in got.items()} == {one: 1, two: 2, three: 3, other_two: 1, other: 2}
     assert got[one].author == "Ann Lee" and got[one].date == dt.date(2020, 2, 3)
     assert got[one].text == ["one", "two", "bold"]
-    assert {r.url for r in news.news_crawl(spark, crawl, budget=3).collect()} == {one, other_two, other}
+    assert {r.url for r in news.news_crawl(spark, crawl, budget=4).collect()} == {one, other_two}
+
+
+def test_news_crawl_follows_the_links_of_its_day(spark):
+    one, two = [f"https://www.harborledger.example/2020/02/03/world/{n}/index.html" for n in ("one", "two")]
+    crawl = store(spark, [(HARBOR, 5, 200, page(two)), (HARBOR, 1, 200, page(one)), (HARBOR, 9, 404, None),
+                          (one, 1, 200, article("Old")), (one, 7, 200, article("New")), (two, 3, 200, article("Two"))])
+
+    def titles(as_of=None):
+        return [r.title for r in news.news_crawl(spark, crawl, as_of=as_of).collect()]
+
+    assert (titles("2024-01-03"), titles("2024-01-07"), titles(), titles("2023-01-01")) == (["Old"], ["Two"], ["Two"], [])
+
+
+def periods_by_hand(fetched):
+    """Periods of all links, from (url, time, id, links) of each fetch."""
+    latest = {}
+    for url, at, number, shown in sorted(fetched):
+        latest.setdefault(url, {})[at] = set(shown)
+    out = []
+    for url, pages in latest.items():
+        open_ = {}
+        for at, shown in pages.items():
+            out += [(url, x, open_.pop(x), at) for x in sorted(open_.keys() - shown)]
+            open_.update({x: at for x in shown - open_.keys()})
+        out += [(url, x, since, None) for x, since in open_.items()]
+    return sorted(out, key=str)
+
+
+def test_link_periods_equal_a_replay(spark):
+    rng = random.Random(3)
+    fetched = [(url, dt.datetime(2024, 1, rng.randint(1, 28)), number, rng.sample("uvwxyz", rng.randint(0, 5)))
+               for number, url in enumerate("aabbbbcccccccccccc" * 4)]
+    frame = spark.createDataFrame(fetched, "url string, fetched_at timestamp_ntz, fetch_id long, links array<string>")
+    assert sorted(map(tuple, history.link_periods(frame).collect()), key=str) == periods_by_hand(fetched)
+
+
+def test_open_periods_are_the_current_links(spark, sf001):
+    now = history.link_history_job(spark, sf001).where("valid_to is null").select("src_url", "dst_url")
+    links_now = page_links(all_fetches(spark, sf001))
+    assert now.exceptAll(links_now).count() == 0 and links_now.exceptAll(now).count() == 0 and now.count() > 500
+
+
+def test_only_pages_on_the_way_are_parsed(spark, monkeypatch):
+    urls = [f"https://wiki.example.org/wiki/P{i}" for i in range(3000)]
+    crawl = store(spark, [(url, 1, 200, page(f"/wiki/P{2 * i + 1}", f"/wiki/P{2 * i + 2}")) for i, url in enumerate(urls)])
+    parsed = []
+
+    def counted(crawl, where, fields=(), real=pages.current_pages):
+        parsed.append(crawl.where(where).count())
+        return real(crawl, where, fields)
+
+    monkeypatch.setattr(pages, "current_pages", counted)
+    got = pages.reachable_pages(spark, crawl, urls[0], 3).collect()
+    assert sorted((r.url, r.depth) for r in got) == sorted((urls[i], (i + 1).bit_length() - 1) for i in range(15))
+    assert 7 <= sum(parsed) < 7 + 3 * 30
 
 
 def test_stages_run_by_priority_and_may_drop_rows(spark):
