@@ -94,6 +94,7 @@ class _TreeBuilder(HTMLParser):
             i = source.find("\n", i + 1)
         self.root = Element("#document", {}, None)
         self.stack = [self.root]
+        self.open: dict[str, int] = {}  # elements on the stack by tag
         self.after_comment = False
         self.by_tag: dict[str, list[Element]] = {}
         self.count = 0
@@ -107,10 +108,13 @@ class _TreeBuilder(HTMLParser):
     def _close_to(self, index: int, at: int) -> None:
         while len(self.stack) > index:
             el = self.stack.pop()
+            self.open[el.tag] -= 1
             el.end = at
             el.last = self.count
 
     def _find(self, tag: str, stop=frozenset()) -> int:
+        if not self.open.get(tag):
+            return -1
         for i in range(len(self.stack) - 1, 0, -1):
             t = self.stack[i].tag
             if t == tag:
@@ -164,6 +168,7 @@ class _TreeBuilder(HTMLParser):
             el.last = el.seq
         else:
             stack.append(el)
+            self.open[tag] = self.open.get(tag, 0) + 1
 
     def handle_endtag(self, tag):
         tag = self._local(tag)

@@ -112,21 +112,15 @@ def pair_sum_exists(df: DataFrame, by: str, value: str, target, groups: DataFram
                     flag: str = "has_pair") -> DataFrame:
     """Per group: do two unequal values add up to ``target``?
 
-    Values are made distinct per group, then matched against their complement
-    with an equi-join on ``(group, target - value)``; no pairs are enumerated.
+    Two such values are equally far from half the target, on either side of it, so
+    rows are grouped by that distance instead of being joined with one another.
     A group with no values is true only when the target is zero.
     """
-    vals = df.select(F.col(by).alias("g"), F.col(value).alias("a")).where(F.col("a").isNotNull()).distinct()
-    comp = vals.select(F.col("g"), F.col("a").alias("b"))
-    hits = vals.join(comp, (vals["g"] == comp["g"]) & (comp["b"] == F.lit(target) - vals["a"])
-                     & (vals["a"] != comp["b"]), "left_semi").select(F.col("g")).distinct() \
-        .withColumn("__hit", F.lit(True))
-    present = vals.select("g").distinct().withColumn("__any", F.lit(True))
-    base = (groups if groups is not None else df.select(by)).select(F.col(by).alias("g")).distinct()
-    out = base.join(present, "g", "left").join(hits, "g", "left")
-    empty_true = F.lit(bool(target == 0))
-    result = F.when(F.col("__any").isNull(), empty_true).otherwise(F.coalesce(F.col("__hit"), F.lit(False)))
-    return out.select(F.col("g").alias(by), result.alias(flag))
+    apart = F.abs(2 * F.col(value) - F.lit(target))
+    found = df.where(F.col(value).isNotNull()).groupBy(F.col(by).alias("g"), apart.alias("apart")) \
+        .agg((F.min(value) != F.max(value)).alias("hit")).groupBy("g").agg(F.max("hit").alias("hit"))
+    base = (groups if groups is not None else df).select(F.col(by).alias("g")).distinct()
+    return base.join(found, "g", "left").select(F.col("g").alias(by), F.coalesce("hit", F.lit(bool(target == 0))).alias(flag))
 
 
 def append_rows(*dfs: DataFrame) -> DataFrame:

@@ -90,10 +90,14 @@ def read_appended_csv(spark: SparkSession, path: str, schema: StructType, header
 
 
 def read_appended_xml(spark: SparkSession, path: str, schema: StructType, row_tag: str = "item") -> DataFrame:
-    """Records of every ``row_tag`` element in files holding several complete XML documents."""
-    docs = spark.read.text(path, wholetext=True)
-    items = docs.select(F.explode(F.regexp_extract_all(
-        "value", F.lit(rf"(?s)<{row_tag}(?:\s[^>]*)?>.*?</{row_tag}>"), F.lit(0))).alias("item"))
+    """Records of every ``row_tag`` element in files holding several XML documents.
+
+    Files are cut where such an element begins, so that many tasks can read one large file. An element that a broken
+    run left without its end is dropped.
+    """
+    parts = spark.read.option("lineSep", f"<{row_tag}").text(path)
+    rest = F.regexp_extract("value", rf"(?s)^(?:\s[^>]*)?>.*?</{row_tag}>", 0)
+    items = parts.select(rest.alias("rest")).where("rest <> ''").select(F.concat(F.lit(f"<{row_tag}"), "rest").alias("item"))
     parsed = items.select(F.from_xml("item", _text_schema(schema),
                                      {"rowTag": row_tag, "ignoreSurroundingSpaces": "false"}).alias("r"))
     return _typed(parsed.select("r.*"), schema)

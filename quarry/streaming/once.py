@@ -1,64 +1,57 @@
 """Extract records from arriving fetches, handling each key once.
 
 Each key (a URL) is handled by its first candidate, the one with the
-smallest order value (``fetch_id``); later candidates of a handled key are
-ignored even when the first one produced no record. Per micro-batch:
-extract every candidate of the batch on the executors, keep the first per
-key, drop keys handled by earlier batches, then write the records and the
-handled keys under ``batch_id=<n>`` folders (overwritten on a replay).
+smallest order value (``fetch_id``) of the first micro-batch that has any; later
+candidates of a handled key are ignored even when the first one produced no
+record. Which keys were handled is state of the stream, kept by key in its
+checkpoint, so a batch looks up its own keys and reads nothing of earlier batches.
 """
 
 from __future__ import annotations
 
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
+from pyspark.sql.streaming.state import GroupState
 
 from quarry.sources.paths import committed
 
 
+def first_per_key(records: DataFrame, key: str, order: str) -> DataFrame:
+    """Of a stream of records, the first of each key that was never seen before."""
+    def first(group: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        best = None
+        for part in parts:
+            row = part.loc[[part[order].idxmin()]]
+            if best is None or row[order].iloc[0] < best[order].iloc[0]:
+                best = row
+        if best is not None and not state.exists:
+            state.update((True,))
+            yield best
+
+    return records.groupBy(key).applyInPandasWithState(first, records.schema, "handled boolean", "append", "NoTimeout")
+
+
 def start_once_per_key(stream: DataFrame, extract: Callable[[DataFrame], DataFrame],
                        finish: Callable[[DataFrame], DataFrame], sink: str, checkpoint: str,
                        key: str = "url", order: str = "fetch_id", available_now: bool = True):
     """``extract`` maps candidate fetches to raw records carrying ``key`` and ``order``;
     ``finish`` turns first-per-key raw records into the rows appended to the sink."""
-    rows_dir, keys_dir = os.path.join(sink, "rows"), os.path.join(sink, "handled")
+    rows_dir = os.path.join(sink, "rows")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        rows_target = os.path.join(rows_dir, f"batch_id={batch_id}")
-        if committed(spark, rows_target):
-            return  # a replay of a batch that finished before the restart
-        raw = extract(batch)
-        cols = [c for c in raw.columns if c != key]
-        first = raw.groupBy(key).agg(F.min_by(F.struct(*cols), F.col(order)).alias("r")) \
-            .select(key, *[F.col(f"r.{c}").alias(c) for c in cols])
-        seen = _handled_before(spark, keys_dir, batch_id, key)
-        if seen is not None:
-            first = first.join(seen, key, "left_anti")
-        # Staged once so that the two writes below do not extract the pages twice.
-        staged = os.path.join(sink, "staged", f"batch_id={batch_id}")
-        first.write.mode("overwrite").parquet(staged)
-        first = spark.read.parquet(staged)
-        first.select(key).write.mode("overwrite").parquet(os.path.join(keys_dir, f"batch_id={batch_id}"))
-        finish(first).write.mode("overwrite").parquet(rows_target)
+        target = os.path.join(rows_dir, f"batch_id={batch_id}")
+        if not committed(batch.sparkSession, target):  # otherwise a replay of a batch that finished before the restart
+            finish(batch).write.mode("overwrite").parquet(target)
 
-    writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
+    writer = first_per_key(extract(stream), key, order).writeStream.outputMode("append") \
+        .option("checkpointLocation", checkpoint).foreachBatch(write)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
 
 
-def _handled_before(spark: SparkSession, keys_dir: str, batch_id: int, key: str):
-    """Keys written by earlier batches, or None before the first batch has written any."""
-    try:
-        return spark.read.parquet(keys_dir).where(F.col("batch_id") < batch_id).select(key)
-    except AnalysisException:
-        return None
-
-
 def read_rows(spark: SparkSession, sink: str, columns: list[str]) -> DataFrame:
     """All rows appended by a once-per-key stream."""
     return spark.read.parquet(os.path.join(sink, "rows")).select(*columns)

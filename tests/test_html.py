@@ -1,5 +1,7 @@
 """Lenient HTML parsing and field selection."""
 
+import time
+
 from quarry.operators.html import Field, extract_fields, extract_record, path
 
 # made-up malformed page for the test
@@ -60,3 +62,10 @@ def test_raw_text_runs_to_matching_end_tag_or_end():
 def test_unclosed_bold_closes_at_block():
     f = (Field("p", path(("//", "div", ("class", "Article")), ("/", "p")), "text", many=True),)
     assert extract_record('<div class="Article"><b>lead<p>one</p><p>two</div>', f) == [["one", "two"]]
+
+
+def test_end_tags_without_a_start_are_cheap():
+    page = "<html><body>" + "<div>" * 2000 + "</b>" * 20_000 + "<h1>x</h1>"
+    start = time.process_time()
+    assert extract_record(page, (Field("h1", path(("//", "h1"))),), None) == ["x"]
+    assert time.process_time() - start < 1

@@ -3,6 +3,7 @@
 import datetime as dt
 import os
 
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType
 
 from quarry.sources.delimited import read_csv, write_csv
@@ -60,6 +61,23 @@ def test_appended_feeds(spark, scratch):
         [" a & b ", "c"]
 
 
+def test_one_large_xml_feed_is_read_by_several_tasks(spark, scratch):
+    path, stamp = os.path.join(scratch, "large.xml"), "<last_updated>2021-03-05 07:04:00</last_updated>"
+    with open(path, "w") as fh:  # made-up runs; each but the last broke off inside an item
+        for run in range(4):
+            fh.write('<?xml version="1.0"?>\n<items>')
+            fh.writelines(f'<item id="{i}"><title>{run}-{i}\n</title><url>é{i}</url>{stamp}</item>\n' for i in range(2000))
+            fh.write("<item><title>broken</title>\n" if run < 3 else "</items>\n")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "64k")
+    try:
+        feed = read_appended_xml(spark, path, ARTICLE)
+        assert feed.withColumn("task", F.spark_partition_id()).select("task").distinct().count() > 5
+        assert sorted(r.title.strip() for r in feed.collect()) == sorted(f"{run}-{i}" for run in range(4) for i in range(2000))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
 def test_workbook_codec():
     data = encode_workbook(["", "a", "b"], [[0, "x ", None], [1, "ñ & <", 2.5]])
     assert decode_workbook(data) == [["", "a", "b"], ["0", "x "], ["1", "ñ & <", "2.5"]]
