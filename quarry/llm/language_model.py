@@ -1,11 +1,12 @@
 """Log probability of whole texts under a log-bilinear neural language model.
 
-The model predicts the next word from the embeddings of the two words before it. It knows every word that occurs
-often enough to learn from, so its vocabulary grows with the corpus; the rarer words are one class, inside which a
-word has its smoothed share of that class's occurrences. Training uses noise-contrastive estimation: each task learns
-from its share of the documents, and after every pass the embeddings of a word are averaged over the tasks that met
-it. A known word's probability is that of its frequency group times its own inside the group, so the probabilities
-of all words sum to one, though no sum runs over all words.
+The model predicts the next word from the embeddings of the two words before it. Words that occur often enough have
+embeddings of their own, so their number grows with the corpus up to a bound; the others share a bounded number of
+embeddings by their hash. Inside a shared class each word keeps its own smoothed frequency. Training uses
+noise-contrastive estimation. Texts are dealt into shards of equal size by a hash, so the result does not depend on
+how they are stored; each shard is learned from in turn, and the embeddings are averaged over the shards that met them.
+A class's probability is that of its frequency group times its own inside the group, so the probabilities of all
+words sum to one, though no sum runs over all words.
 """
 
 from __future__ import annotations
@@ -23,19 +24,23 @@ from quarry.llm.corpus_sums import add_rare, frequent
 from quarry.llm.words import mix, text_bytes, word_codes
 from quarry.sources.tables import materialize, scan_table
 
-#: Size of the embeddings, passes over the documents.
-WIDTH, PASSES = 24, 2
-NOISE, BATCH, RATE, EPOCHS, START = 64, 1024, 0.1, 3, 0.3
+#: Size of the embeddings.
+WIDTH = 24
+NOISE, BATCH, RATE, EPOCHS, START = 64, 4096, 0.15, 2, 0.3
+#: Batches are smaller where there would be fewer of them.
+STEPS = 256
 #: Noise words that the trigrams of a batch share; together they count as ``NOISE`` words.
-DRAWN = 256
+DRAWN = 128
+#: The most words with embeddings of their own, and the embeddings that the rarer words share (a power of two).
+OWN, SHARED = 1 << 17, 1 << 12
 #: Most frequent words that are a frequency group each.
 ALONE = 64
 #: Rows that are set against all frequency groups at once.
 ROWS = 2048
 #: Distinct words that a task counts before it passes them on.
 HELD = 2_000_000
-#: Trigrams that a task gathers before it learns from the distinct ones.
-TRIGRAMS = 8_000_000
+#: Tokens of a shard of the training texts, about.
+SHARD = 4_000_000
 
 
 def _word_counts(docs: DataFrame) -> DataFrame:
@@ -61,32 +66,30 @@ def _word_counts(docs: DataFrame) -> DataFrame:
 
 
 def least_count(total: int) -> int:
-    """Occurrences that make a word known, among ``total``.
-
-    It grows with the root of the corpus, and so does the number of known words, whose embeddings every task holds.
-    """
+    """Occurrences that give a word its own embedding, among ``total``. It grows with the root of the corpus."""
     return max(3, math.ceil(math.sqrt(total) / 200))
 
 
 def _climb(values: np.ndarray, squares: np.ndarray, rows: np.ndarray, steps: np.ndarray) -> None:
     """Add gradient steps to rows that may repeat, each row at its own rate."""
-    rows, place = np.unique(rows, return_inverse=True)
-    width = steps.shape[1]
-    cells = (place * width)[:, None] + np.arange(width)
-    steps = np.bincount(cells.ravel(), steps.ravel(), len(rows) * width).reshape(-1, width).astype(np.float32)
-    squares[rows] += (steps * steps).mean(1)
-    values[rows] += RATE * steps / np.sqrt(squares[rows])[:, None]
+    order = np.argsort(rows, kind="stable")
+    rows = rows[order]
+    first = np.flatnonzero(np.concatenate(([True], rows[1:] != rows[:-1])))
+    rows, steps = rows[first], np.add.reduceat(steps[order], first)
+    squares[rows] += np.einsum("ij,ij->i", steps, steps) / steps.shape[1]
+    values[rows] += steps * (RATE / np.sqrt(squares[rows]))[:, None]
 
 
 class Model:
-    """Classes are the known words by code, then any other word, the end, and (as context only) the start.
+    """Classes are the words of their own by code, then the shared ones, the end, and (as context only) the start.
 
     A class's score is the logarithm of its share plus the product of its target row and the expected embedding,
     whose last element is always 1.
     """
 
     def __init__(self, known: np.ndarray, shares: np.ndarray, seed: int = 0):
-        k = len(known) + 2
+        k = len(shares)
+        self.shared = k - len(known) - 1
         self.known, self.log_share = known, np.log(shares).astype(np.float32)
         self.context = np.random.default_rng(seed).standard_normal((k + 1, WIDTH), np.float32) * np.float32(START)
         self.places = np.ones((2, WIDTH), np.float32)
@@ -98,25 +101,30 @@ class Model:
         return out
 
     def classes(self, codes: np.ndarray) -> np.ndarray:
+        rare = len(self.known) + (codes & np.uint64(self.shared - 1)).astype(np.int64)
         if not len(self.known):
-            return np.zeros(len(codes), np.int64)
+            return rare
         at = np.minimum(np.searchsorted(self.known, codes), len(self.known) - 1)
-        return np.where(self.known[at] == codes, at, len(self.known))
+        return np.where(self.known[at] == codes, at, rare)
 
     def windows(self, codes: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """Classes two and one before each token and its own, in three columns; each text is closed by an end token."""
-        other = len(self.known)
         ends = np.cumsum(counts + 1) - 1
-        now = np.full(len(codes) + len(counts), other + 1)
+        now = np.full(len(codes) + len(counts), len(self.log_share) - 1, np.int32)
         is_word = np.ones(len(now), bool)
         is_word[ends] = False
         now[is_word] = self.classes(codes)
-        before = np.concatenate(([other + 2], now[:-1]))
-        starts = np.concatenate(([0], ends[:-1] + 1))
-        before[starts] = other + 2
-        earlier = np.concatenate(([other + 2], before[:-1]))
-        earlier[starts] = other + 2
-        return np.stack((earlier, before, now), 1).astype(np.int32)
+        return self.trigrams(now)
+
+    def trigrams(self, now: np.ndarray) -> np.ndarray:
+        """The classes of consecutive texts, each with the two before it in its own text."""
+        end = len(self.log_share) - 1
+        starts = np.flatnonzero(np.concatenate(([True], now[:-1] == end)))[:len(now)]
+        before = np.concatenate((now[:1], now[:-1]))
+        before[starts] = end + 1
+        earlier = np.concatenate((before[:1], before[:-1]))
+        earlier[starts] = end + 1
+        return np.stack((earlier, before, now), 1)
 
     def expected(self, earlier: np.ndarray, before: np.ndarray) -> np.ndarray:
         out = np.ones((len(earlier), WIDTH + 1), np.float32)
@@ -127,27 +135,31 @@ class Model:
         """Noise-contrastive estimation on distinct trigrams, weighted by their counts.
 
         Each trigram is set against ``NOISE`` words. They are drawn from the trigrams' own words, so that a word's
-        share cancels out, also where a task meets it more often than others do. A batch shares its draws.
+        share cancels out, also where a shard has more of it than others. A batch shares its draws.
         """
         squares = [np.full(len(p), 1e-6, np.float32) for p in (self.context, self.target)]
         place_squares = np.full(self.places.shape, 1e-6, np.float32)
         margin, until, mean = np.float32(np.log(NOISE)), np.cumsum(counts), counts.mean()
+        size = min(BATCH, max(64, len(grams) // STEPS))
         for _ in range(EPOCHS):
             order = rng.permutation(len(grams))
-            for at in range(0, len(order), BATCH):
-                take = order[at:at + BATCH]
+            for at in range(0, len(order), size):
+                take = order[at:at + size]
                 weight = (counts[take] / mean / len(take)).astype(np.float32)
                 earlier, before, now = grams[take].T
                 noise = grams[np.searchsorted(until, rng.integers(0, until[-1], DRAWN), "right"), 2]
-                guess, right, wrong = self.expected(earlier, before), self.target[now], self.target[noise]
+                first, second = self.context[earlier], self.context[before]
+                guess = np.ones((len(take), WIDTH + 1), np.float32)
+                guess[:, :-1] = first * self.places[0] + second * self.places[1]
+                right, wrong = self.target[now], self.target[noise]
                 hit = weight / (1 + np.exp(np.minimum(np.einsum("ij,ij->i", guess, right) - margin, 30)))
-                miss = (-guess) @ wrong.T
+                miss = guess @ -wrong.T
                 miss += margin
                 np.exp(np.minimum(miss, 30, out=miss), out=miss)
                 miss += 1
                 np.divide((-NOISE / DRAWN * weight)[:, None], miss, out=miss)
                 back = (hit[:, None] * right + miss @ wrong)[:, :-1]
-                step = np.stack([(back * self.context[c]).sum(0) for c in (earlier, before)])
+                step = np.stack(((back * first).sum(0), (back * second).sum(0)))
                 _climb(self.context, squares[0], np.concatenate((earlier, before)),
                        np.concatenate((back * self.places[0], back * self.places[1])))
                 _climb(self.target, squares[1], np.concatenate((now, noise)), np.concatenate((hit[:, None] * guess, miss.T @ guess)))
@@ -155,14 +167,14 @@ class Model:
                 self.places += RATE * step / np.sqrt(place_squares)
 
     def group(self) -> None:
-        """Sort the classes into frequency groups: the most frequent alone, the others with their like.
+        """Sort the classes into frequency groups: the most frequent and the end alone, the others with their like.
 
         A group's weight in a context is estimated from the mean and the spread of its words' target rows; for a
         group of one it is exact. Any estimate gives probabilities that sum to one.
         """
         k = len(self.target)
-        self.order = np.concatenate(([k - 2, k - 1], np.argsort(-self.log_share[:-2], kind="stable")))
-        alone = min(k, ALONE + 2)
+        self.order = np.concatenate(([k - 1], np.argsort(-self.log_share[:-1], kind="stable")))
+        alone = min(k, ALONE + 1)
         self.starts = np.concatenate((np.arange(alone), np.arange(alone, k, max(64, math.isqrt(k)))))
         ends = np.append(self.starts[1:], k)
         self.group_of = np.empty(k, np.int32)
@@ -181,35 +193,39 @@ class Model:
         out = np.empty(len(grams))
         group = self.group_of[grams[:, 2]]
         order = np.argsort(group, kind="stable")
+        grams, group = grams[order], group[order]
         for at in range(0, len(grams), ROWS):
-            take = order[at:at + ROWS]
-            guess, own = self.expected(*grams[take, :2].T), group[take]
+            own, guess = group[at:at + ROWS], self.expected(*grams[at:at + ROWS, :2].T)
             scores = guess @ self.mean.T
             if len(self.half_spread):
                 scores[:, self.alone:] += (guess * guess) @ self.half_spread.T
-            top = scores.max(1)
-            chosen = scores[np.arange(len(take)), own] - top
-            scores -= top[:, None]
-            value = chosen - np.log(np.exp(scores, out=scores).sum(1))
-            first = int(np.searchsorted(own, self.alone))
-            edges = [first, *(np.flatnonzero(np.diff(own[first:])) + first + 1).tolist(), len(take)]
-            for a, b in zip(edges, edges[1:]):
-                if a < b:
-                    members = self.order[self.starts[own[a]]:self.starts[own[a] + 1]]
-                    inside = guess[a:b] @ self.target[members].T + self.log_share[members]
-                    now = grams[take[a:b], 2]
-                    most = inside.max(1)
-                    value[a:b] += (guess[a:b] * self.target[now]).sum(1) + self.log_share[now] - most \
-                        - np.log(np.exp(inside - most[:, None]).sum(1))
-            out[take] = value
-        return out
-
-
-def distinct(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct rows of three classes, and how often each occurs."""
-    a, b, c = grams.T.astype(np.uint64)
-    _, first, counts = np.unique(mix(mix(a * np.uint64(0x9E3779B97F4A7C15) + b) + c), return_index=True, return_counts=True)
-    return grams[first], counts
+            scores -= scores.max(1, keepdims=True)
+            chosen = scores[np.arange(len(own)), own]
+            out[at:at + ROWS] = chosen - np.log(np.exp(scores, out=scores).sum(1))
+        first = int(np.searchsorted(group, self.alone))
+        edges = np.flatnonzero(np.diff(group[first:], prepend=-1)) + first
+        for a, b in zip(edges.tolist(), [*edges[1:].tolist(), len(group)]):
+            members = self.order[self.starts[group[a]]:self.starts[group[a] + 1]]
+            rows, log_share = self.target[members].T, self.log_share[members]
+            for at in range(a, b, ROWS):
+                take = grams[at:min(at + ROWS, b)]
+                guess = self.expected(*take[:, :2].T)
+                inside = guess @ rows
+                inside += log_share
+                most = inside.max(1, keepdims=True)
+                now = (guess * self.target[take[:, 2]]).sum(1) + self.log_share[take[:, 2]] - most[:, 0]
+                inside -= most
+                out[at:at + len(take)] += now - np.log(np.exp(inside, out=inside).sum(1))
+        back = np.empty_like(out)
+        back[order] = out
+        return back
+
+
+def distinct(grams: np.ndarray, classes: int) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct rows of three out of ``classes`` classes in order, and how often each occurs."""
+    a, b, c = grams.T.astype(np.int64)
+    codes, counts = np.unique((a * classes + b) * classes + c, return_counts=True)
+    return np.stack((codes // classes // classes, codes // classes % classes, codes % classes), 1).astype(np.int32), counts
 
 
 #: Classes whose rows are averaged in one task.
@@ -236,42 +252,37 @@ def _mean(table: pa.Table) -> pa.Table:
     return pa.table({"which": table.column("which")[:1], "at": [at[first].tobytes()], "rows": [mean.astype(np.float32).tobytes()]})
 
 
-def train(docs: DataFrame, model: Model, passes: int = PASSES) -> Model:
-    """Fit the model to all texts of ``docs``."""
-    for number in range(passes):
-        shared = docs.sparkSession.sparkContext.broadcast(model)
-
-        def run(batches: Iterator[pa.RecordBatch], shared=shared, number=number) -> Iterator[pa.RecordBatch]:
-            own = shared.value.copy()
-            rng = np.random.default_rng(number)
-            seen = [np.zeros(len(own.context)), np.zeros(2), np.zeros(len(own.target))]
-            held, size = [], 0
-
-            def learn() -> None:
-                grams, counts = distinct(np.concatenate(held))
-                own.learn(grams, counts, rng)
-                for column, which in ((0, 0), (1, 0), (2, 2)):
-                    seen[which] += np.bincount(grams[:, column], counts, len(seen[which]))
-                seen[1] += counts.sum()
-
-            for batch in batches:
-                for _, codes, counts in word_codes(text_bytes(batch.column(0))):
-                    held.append(own.windows(codes, counts))
-                    size += len(held[-1])
-                    if size > TRIGRAMS:
-                        learn()
-                        held, size = [], 0
-            if held:
-                learn()
-            for which, rows in enumerate((own.context, own.places, own.target)):
-                for part in _parts(which, rows, seen[which]):
-                    yield pa.RecordBatch.from_arrays([pa.array([x]) for x in part], schema=PARTS)
-
-        rows = docs.select("text").mapInArrow(run, "which long, part long, at binary, weight binary, rows binary") \
-            .groupBy("which", "part").applyInArrow(_mean, "which long, at binary, rows binary")
-        for row in rows.toLocalIterator():
-            matrix = (model.context, model.places, model.target)[row.which]
-            matrix[np.frombuffer(row.at, np.int32)] = np.frombuffer(row.rows, np.float32).reshape(-1, matrix.shape[1])
+def train(docs: DataFrame, model: Model, tokens: int) -> Model:
+    """Fit the model to all texts of ``docs`` (``doc_id`` and ``text``), which have about so many tokens."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+    end = len(model.log_share) - 1
+
+    def classes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = []
+            for _, codes, counts in word_codes(text_bytes(batch.column(1))):
+                now, bounds = shared.value.windows(codes, counts)[:, 2], np.concatenate(([0], np.cumsum(counts + 1)))
+                found += [now[a:b].tobytes() for a, b in zip(bounds, bounds[1:])]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.binary())], names=["shard", "classes"])
+
+    def learn(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = shared.value.copy()
+        grams = [own.trigrams(np.frombuffer(b"".join(batch.column("classes").to_pylist()), np.int32)) for batch in batches]
+        grams, counts = distinct(np.concatenate(grams), end + 2)
+        own.learn(grams, counts, np.random.default_rng(0))
+        seen = [sum(np.bincount(grams[:, place], counts, len(own.context)) for place in (0, 1)), np.full(2, counts.sum()),
+                np.bincount(grams[:, 2], counts, len(own.target))]
+        for which, rows in enumerate((own.context, own.places, own.target)):
+            for part in _parts(which, rows, seen[which]):
+                yield pa.RecordBatch.from_arrays([pa.array([x]) for x in part], schema=PARTS)
+
+    shard = F.pmod(F.xxhash64("doc_id", "text"), F.lit(max(1, round(tokens / SHARD)))).alias("shard")
+    rows = docs.select(shard, "text").mapInArrow(classes, "shard long, classes binary") \
+        .groupBy("shard").applyInArrow(learn, "which long, part long, at binary, weight binary, rows binary") \
+        .groupBy("which", "part").applyInArrow(_mean, "which long, at binary, rows binary")
+    for row in rows.toLocalIterator():
+        matrix = (model.context, model.places, model.target)[row.which]
+        matrix[np.frombuffer(row.at, np.int32)] = np.frombuffer(row.rows, np.float32).reshape(-1, matrix.shape[1])
     return model
 
 
@@ -291,61 +302,65 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     texts = learned.count()
     distinct, total = distinct + (texts > 0), total + texts
     common = frequent(tokens, "n")
-    often = tokens.where(F.col("n") >= least_count(total)).select("token", "n").toPandas()
-    known = often["token"].to_numpy(np.int64).view(np.uint64)
-    order = np.argsort(known)
-    known, counts = known[order], often["n"].to_numpy(float)[order]
-    others = total - texts - counts.sum()
-    shares = np.append(counts, (others, texts)) + 1
-    model = train(learned, Model(known, shares / shares.sum()))
+    often = frequent(tokens.where(F.col("n") >= least_count(total)), "n", OWN)
+    known = np.sort(np.array(list(often), np.int64).view(np.uint64))
+    counts = np.array([often[code] for code in known.view(np.int64).tolist()], float)
+    place = F.col("token").bitwiseAND(F.lit(SHARED - 1))
+    rare = np.zeros((SHARED, 2))  # occurrences and distinct words of the shared classes
+    for row in tokens.groupBy(place.alias("place")).agg(F.sum("n").alias("n"), F.count("*").alias("words")).collect():
+        rare[row.place] = row.n, row.words
+    np.subtract.at(rare, (known & np.uint64(SHARED - 1)).astype(np.int64), np.stack((counts, np.ones(len(counts))), 1))
+    shares = np.concatenate((counts + 1, rare.sum(1) + 1, [texts + 1]))
+    model = train(learned, Model(known, shares / shares.sum()), total)
     model.group()
+    inside = np.concatenate((np.zeros(len(known)), np.log10(rare.sum(1) + 1), [0.0]))  # what a word's share is out of
     codes = np.sort(np.array(list(common), np.int64).view(np.uint64))
     logs = np.log10(np.array([common[int(code)] for code in codes.view(np.int64)], float) + 1)
-    shared = spark.sparkContext.broadcast((model, codes, logs, float(np.log10(texts + 1)), texts > 0))
+    shared = spark.sparkContext.broadcast((model, inside, codes, logs, float(np.log10(texts + 1)), texts > 0))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, codes, logs, end_log, end_known = shared.value
+        model, inside, codes, logs, end_log, end_known = shared.value
         for batch in batches:
             parts = []
             for _, found, counts in word_codes(text_bytes(batch.column(1))):
-                value = model.log_chances(model.windows(found, counts))
+                grams = model.windows(found, counts)
+                value = model.log_chances(grams) / np.log(10) - inside[grams[:, 2]]
                 ends = np.concatenate(([0], np.cumsum(counts + 1)))
-                neural = np.diff(np.concatenate(([0.0], np.cumsum(value)))[ends]) / np.log(10)
+                neural = np.diff(np.concatenate(([0.0], np.cumsum(value)))[ends])
                 at = np.minimum(np.searchsorted(codes, found), max(len(codes) - 1, 0))
                 hit = codes[at] == found if len(codes) else np.zeros(len(found), bool)
                 log = np.zeros(len(found))
                 log[hit] = logs[at[hit]]
-                other = model.classes(found) == len(model.known)
+                other = model.classes(found) >= len(model.known)
                 bounds = np.concatenate(([0], np.cumsum(counts)))
 
                 def add(x: np.ndarray, bounds: np.ndarray = bounds) -> np.ndarray:
                     return np.diff(np.concatenate(([0], np.cumsum(x)))[bounds])
 
-                parts.append((counts + 1, add(hit) + end_known, add(log) + end_log, neural, add(other),
+                parts.append((counts + 1, add(hit) + end_known, add(log) + end_log, neural,
                               add(np.where(other, log, 0.0)), add(~hit), found[~hit]))
             if not parts:
                 continue
-            n, seen, base, neural, others, other_log, rare, missing = map(np.concatenate, zip(*parts))
+            n, seen, base, neural, other_log, rare, missing = map(np.concatenate, zip(*parts))
             missing = pa.StructArray.from_arrays([pa.array(missing.view(np.int64)), pa.array(np.ones(len(missing), np.int32))],
                                                  names=["token", "times"])
             rare = pa.ListArray.from_arrays(pa.array(np.concatenate(([0], np.cumsum(rare))), pa.int32()), missing)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(2), pa.array(n, pa.int64()), pa.array(seen, pa.int64()), pa.array(base),
-                 pa.array(neural), pa.array(others, pa.int64()), pa.array(other_log), rare],
-                names=["doc_id", "held_out", "n_tokens", "n_known", "base", "neural", "others", "other_log", "rare"])
+                 pa.array(neural), pa.array(other_log), rare],
+                names=["doc_id", "held_out", "n_tokens", "n_known", "base", "neural", "other_log", "rare"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     scored = docs.select("doc_id", "text", "held_out").mapInArrow(
-        run, f"doc_id {kind}, held_out boolean, n_tokens long, n_known long, base double, neural double, others long, "
+        run, f"doc_id {kind}, held_out boolean, n_tokens long, n_known long, base double, neural double, "
              "other_log double, rare array<struct<token: long, times: int>>")
     scored = materialize(scored.withColumn("row", F.monotonically_increasing_id()), "scored")
     log = "times * log10(n + 1)"
     whole = float(np.log10(total + distinct + 1))
-    inside = float(np.log10(others + max(0, distinct - (texts > 0) - len(known)) + 1))
     return add_rare(scored, tokens, {"n_known": "times", "base": log, "other_log": log}).select(
         "doc_id", "held_out", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"),
         (F.col("base") - F.col("n_tokens") * whole).alias("base_score"),
-        (F.col("neural") + F.col("other_log") - F.col("others") * inside).alias("score"))
+        (F.col("neural") + F.col("other_log")).alias("score"))
 
 
 def document_scores(spark: SparkSession, root: str) -> DataFrame:
