@@ -9,21 +9,22 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.sources.tables import materialize, scan_table
 
-#: Vectors of one index block, and queries that one task runs on it.
-BLOCK, QUERIES = 65_536, 256
-#: Components are integers of at most this size, so that no sum overflows.
-LARGEST = 1 << 20
+#: The most and the fewest vectors of one index block, and the most queries that one task runs on it.
+BLOCK, LEAST_BLOCK, QUERIES = 65_536, 4096, 65_536
+#: Blocks that even few vectors are dealt into, so that several tasks search them.
+SPREAD = 16
 
 
 def quantised(vector: Column, scale: int = 256) -> Column:
     """``floor(scale * x)`` of every component; null for vectors that are null or hold a null or non-finite one."""
     whole = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    numbers = F.transform(vector, lambda x: F.greatest(F.least(F.floor(x.cast("double") * scale), F.lit(LARGEST)), F.lit(-LARGEST)).cast("int"))
+    numbers = F.transform(vector, lambda x: F.floor(x.cast("double") * scale))
     return F.when(F.coalesce(whole, F.lit(False)), numbers)
 
 
@@ -33,13 +34,13 @@ class SlicedBlock:
     def __init__(self, matrix: np.ndarray):
         self.rows = len(matrix)
         low = matrix.min(0)
-        self.low, lifted = low.astype(np.int64), (matrix - low).astype(np.uint32)
+        lifted = (matrix - low).astype(np.uint64)
         width = -(-self.rows // 64) * 8
         self.slices = []
         for column in lifted.T:
-            digits = np.arange(int(column.max()).bit_length(), dtype=np.uint32)[:, None]
+            digits = np.arange(int(column.max()).bit_length(), dtype=np.uint64)[:, None]
             packed = np.zeros((len(digits), width), np.uint8)
-            bits = np.packbits((column >> digits & 1).astype(np.uint8), axis=1, bitorder="little")
+            bits = np.packbits((column >> digits & np.uint64(1)).astype(np.uint8), axis=1, bitorder="little")
             packed[:, :bits.shape[1]] = bits
             self.slices.append(packed.view(np.uint64))
         self.all = np.zeros(width, np.uint8)
@@ -48,7 +49,7 @@ class SlicedBlock:
 
     def sums(self, query: np.ndarray) -> list[np.ndarray]:
         """Digits, least significant first, of all inner products plus a constant that depends on the query."""
-        columns: list[list[np.ndarray]] = [[] for _ in range(64)]
+        columns: list[list[np.ndarray]] = [[] for _ in range(130)]
         for weight, digits in zip(query.tolist(), self.slices):
             for place in range(abs(weight).bit_length()):
                 if abs(weight) >> place & 1:  # a negative weight adds the complement: a constant less the product
@@ -85,18 +86,27 @@ class SlicedBlock:
         return np.flatnonzero(np.unpackbits((chosen | open_rows).view(np.uint8), bitorder="little"))
 
 
+def _matrix(vectors: pa.ChunkedArray, width: int) -> np.ndarray:
+    """Vectors as rows of this width; shorter ones end in zeros."""
+    lists = vectors.combine_chunks()
+    sizes, values = lists.value_lengths().to_numpy(zero_copy_only=False), lists.flatten().to_numpy(zero_copy_only=False)
+    out = np.zeros((len(sizes), width), np.int64)
+    out[np.arange(width) < sizes[:, None]] = values
+    return out
+
+
 def _search(count: int):
     def run(key: tuple, rows: pa.Table, queries: pa.Table) -> pa.Table:
         out: list[tuple] = []
         if rows.num_rows and queries.num_rows:
             rows = rows.sort_by("vec_id")
             ids = rows["vec_id"].to_numpy()
-            vectors, wanted = rows["vector"].to_pylist(), queries["vector"].to_pylist()
-            width = max(map(len, vectors + wanted))
-            matrix = np.array([v + [0] * (width - len(v)) for v in vectors], np.int64).reshape(-1, width)
+            width = max(pc.max(pc.list_value_length(table["vector"])).as_py() for table in (rows, queries))
+            matrix, wanted = _matrix(rows["vector"], width), _matrix(queries["vector"], width)
+            if width and width * float(np.abs(matrix.astype(float)).max()) * float(np.abs(wanted.astype(float)).max()) >= 2.0 ** 61:
+                raise OverflowError("inner products of these vectors do not fit into 64 bits")
             block = SlicedBlock(matrix) if width else None
-            for query_id, vector in zip(queries["vec_id"].to_pylist(), wanted):
-                query = np.array(vector + [0] * (width - len(vector)), np.int64)
+            for query_id, query in zip(queries["vec_id"].to_pylist(), wanted):
                 usable = block.all.copy() if block else None
                 a, b = np.searchsorted(ids, query_id), np.searchsorted(ids, query_id, "right")
                 for row in range(a, b) if block else ():  # not itself
@@ -113,15 +123,17 @@ def _search(count: int):
 def top_products(vectors: DataFrame, queries: DataFrame, count: int = 5) -> DataFrame:
     """The ``count`` rows of ``vectors`` with the highest inner products for each row of ``queries``.
 
-    Both have ``vec_id`` and ``vector``, an array of integers below 2^20 in size; more columns are ignored. Returns
+    Both have ``vec_id`` and ``vector``, an array of integers; more columns are ignored. Returns
     ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``; ties go to the smaller id, and a query never finds rows
     with its own id. Null ids and vectors take no part; shorter vectors count as ending in zeros. A query or vector
-    that is repeated counts once for each distinct value. The queries run in blocks on blocks of the index.
+    that is repeated counts once for each distinct value. The search fails if products could exceed 64 bits.
+    Vectors are dealt into index blocks once for every ``QUERIES`` queries, and queries are copied to all blocks.
     """
     valid = "vec_id is not null and vector is not null"
-    vectors = materialize(vectors.where(valid).select(F.col("vec_id").cast("long"), "vector").distinct(), "vectors")
-    queries = materialize(queries.where(valid).select(F.col("vec_id").cast("long"), "vector").distinct(), "queries")
-    blocks, groups = -(-vectors.count() // BLOCK) or 1, -(-queries.count() // QUERIES) or 1
+    vectors = materialize(vectors.where(valid).select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>")).distinct(), "vectors")
+    queries = materialize(queries.where(valid).select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>")).distinct(), "queries")
+    rows = vectors.count()
+    blocks, groups = -(-rows // min(BLOCK, max(LEAST_BLOCK, rows // SPREAD))) or 1, -(-queries.count() // QUERIES) or 1
 
     def spread(rows: DataFrame, own: str, n: int, other: str, times: int) -> DataFrame:
         place = F.pmod(F.xxhash64("vec_id", F.lit(own)), F.lit(n)).cast("int")

@@ -5,8 +5,8 @@ embeddings of their own, so their number grows with the corpus up to a bound; th
 embeddings by their hash. Inside a shared class each word keeps its own smoothed frequency. Training uses
 noise-contrastive estimation. Texts are dealt into shards of equal size by a hash, so the result does not depend on
 how they are stored; each shard is learned from in turn, and the embeddings are averaged over the shards that met them.
-A class's probability is that of its frequency group times its own inside the group, so the probabilities of all
-words sum to one, though no sum runs over all words.
+The classes hang on a tree by frequency. A class's probability is the product of those of its branches, so the
+probabilities of all words sum to one, though no sum runs over all words.
 """
 
 from __future__ import annotations
@@ -26,16 +26,16 @@ from quarry.sources.tables import materialize, scan_table
 
 #: Size of the embeddings.
 WIDTH = 24
-NOISE, BATCH, RATE, EPOCHS, START = 64, 4096, 0.15, 2, 0.3
-#: Batches are smaller where there would be fewer of them.
-STEPS = 256
+NOISE, BATCH, RATE, START = 64, 4096, 0.05, 0.3
+#: Gradient steps that a shard takes at least: a small one in smaller batches and several passes.
+STEPS = 512
 #: Noise words that the trigrams of a batch share; together they count as ``NOISE`` words.
-DRAWN = 128
+DRAWN = 64
 #: The most words with embeddings of their own, and the embeddings that the rarer words share (a power of two).
 OWN, SHARED = 1 << 17, 1 << 12
-#: Most frequent words that are a frequency group each.
-ALONE = 64
-#: Rows that are set against all frequency groups at once.
+#: Most frequent words that are a branch each.
+ALONE = 31
+#: Rows that are set against all branches at once.
 ROWS = 2048
 #: Distinct words that a task counts before it passes them on.
 HELD = 2_000_000
@@ -141,7 +141,7 @@ class Model:
         place_squares = np.full(self.places.shape, 1e-6, np.float32)
         margin, until, mean = np.float32(np.log(NOISE)), np.cumsum(counts), counts.mean()
         size = min(BATCH, max(64, len(grams) // STEPS))
-        for _ in range(EPOCHS):
+        for _ in range(-(-STEPS * size // len(grams))):
             order = rng.permutation(len(grams))
             for at in range(0, len(order), size):
                 take = order[at:at + size]
@@ -167,55 +167,48 @@ class Model:
                 self.places += RATE * step / np.sqrt(place_squares)
 
     def group(self) -> None:
-        """Sort the classes into frequency groups: the most frequent and the end alone, the others with their like.
+        """Sort the classes into a tree of three levels by frequency, with the most frequent and the end alone.
 
-        A group's weight in a context is estimated from the mean and the spread of its words' target rows; for a
-        group of one it is exact. Any estimate gives probabilities that sum to one.
+        A branch's weight in a context is estimated from the mean and the spread of its words' target rows; for a
+        single word it is exact. Any estimate gives probabilities that sum to one.
         """
         k = len(self.target)
-        self.order = np.concatenate(([k - 1], np.argsort(-self.log_share[:-1], kind="stable")))
-        alone = min(k, ALONE + 1)
-        self.starts = np.concatenate((np.arange(alone), np.arange(alone, k, max(64, math.isqrt(k)))))
-        ends = np.append(self.starts[1:], k)
-        self.group_of = np.empty(k, np.int32)
-        self.group_of[self.order] = np.repeat(np.arange(len(self.starts)), ends - self.starts)
-        share, rows = np.exp(self.log_share[self.order].astype(float))[:, None], self.target[self.order]
-        total = np.add.reduceat(share, self.starts)
-        mean = np.add.reduceat(share * rows, self.starts) / total
-        spread = np.maximum(np.add.reduceat(share * rows * rows, self.starts) / total - mean * mean, 0)
-        spread[:alone] = 0
-        mean[:, -1:] += np.log(total)
-        self.starts = np.append(self.starts, k)
-        self.alone, self.mean, self.half_spread = alone, mean.astype(np.float32), (spread[alone:] / 2).astype(np.float32)
+        order = np.concatenate(([k - 1], np.argsort(-self.log_share[:-1], kind="stable")))
+        alone, self.place = min(k, ALONE + 1), np.empty(k, np.int64)
+        self.place[order] = np.arange(k)
+        width = max(2, math.ceil((k - alone) ** (1 / 3)))
+        share, rows = np.exp(self.log_share[order].astype(float))[:, None], self.target[order].astype(float)
+        self.levels, above = [], np.array([0, k])
+        for size in (width * width, width, 1):
+            starts = np.concatenate((np.arange(alone), np.arange(alone, k, size)))
+            total = np.add.reduceat(share, starts)
+            mean = np.add.reduceat(share * rows, starts) / total
+            half_spread = np.maximum(np.add.reduceat(share * rows * rows, starts) / total - mean * mean, 0) / 2
+            mean[:, -1:] += np.log(total)
+            like = mean if size == 1 else np.concatenate((mean, half_spread), 1)
+            # where the branches start, which of them each branch above has, and what they are like
+            self.levels.append((starts, np.searchsorted(starts, above), like.T.astype(np.float32)))
+            above = np.append(starts, k)
 
     def log_chances(self, grams: np.ndarray) -> np.ndarray:
         """Natural logarithm of the probability of each trigram's last class after the others; needs :meth:`group`."""
-        out = np.empty(len(grams))
-        group = self.group_of[grams[:, 2]]
-        order = np.argsort(group, kind="stable")
-        grams, group = grams[order], group[order]
-        for at in range(0, len(grams), ROWS):
-            own, guess = group[at:at + ROWS], self.expected(*grams[at:at + ROWS, :2].T)
-            scores = guess @ self.mean.T
-            if len(self.half_spread):
-                scores[:, self.alone:] += (guess * guess) @ self.half_spread.T
-            scores -= scores.max(1, keepdims=True)
-            chosen = scores[np.arange(len(own)), own]
-            out[at:at + ROWS] = chosen - np.log(np.exp(scores, out=scores).sum(1))
-        first = int(np.searchsorted(group, self.alone))
-        edges = np.flatnonzero(np.diff(group[first:], prepend=-1)) + first
-        for a, b in zip(edges.tolist(), [*edges[1:].tolist(), len(group)]):
-            members = self.order[self.starts[group[a]]:self.starts[group[a] + 1]]
-            rows, log_share = self.target[members].T, self.log_share[members]
-            for at in range(a, b, ROWS):
-                take = grams[at:min(at + ROWS, b)]
-                guess = self.expected(*take[:, :2].T)
-                inside = guess @ rows
-                inside += log_share
-                most = inside.max(1, keepdims=True)
-                now = (guess * self.target[take[:, 2]]).sum(1) + self.log_share[take[:, 2]] - most[:, 0]
-                inside -= most
-                out[at:at + len(take)] += now - np.log(np.exp(inside, out=inside).sum(1))
+        place = self.place[grams[:, 2]]
+        order = np.argsort(place, kind="stable")
+        place, guess = place[order], self.expected(*grams[order, :2].T)
+        guess = np.concatenate((guess, guess * guess), 1)
+        out, above = np.zeros(len(grams)), np.zeros(len(grams), np.int64)
+        for starts, bounds, like in self.levels:
+            own = np.searchsorted(starts, place, "right") - 1
+            edges = np.flatnonzero(np.diff(above, prepend=-1))
+            for a, b in zip(edges.tolist(), [*edges[1:].tolist(), len(grams)]):
+                low, high = bounds[above[a]], bounds[above[a] + 1]
+                for at in range(a, b if high > low + 1 else a, ROWS):
+                    take = slice(at, min(at + ROWS, b))
+                    scores = guess[take, :len(like)] @ like[:, low:high]
+                    scores -= scores.max(1, keepdims=True)
+                    chosen = scores[np.arange(len(scores)), own[take] - low]
+                    out[take] += chosen - np.log(np.exp(scores, out=scores).sum(1))
+            above = own
         back = np.empty_like(out)
         back[order] = out
         return back

@@ -20,8 +20,8 @@ from quarry.sources.tables import scan_table
 SYMBOLS = b"#*$%&|<>"
 #: Labelled texts that the labeller is fitted on, those with the smallest hash of the id.
 SAMPLE = 1500
-#: Longer texts are not used for fitting, which holds all lines of the sample at once.
-LONGEST_SAMPLE = 20_000
+#: Lines that are learned from in one chain; longer texts give several.
+CHAIN = 64
 #: Shares of repeated words (in percent) and of content characters, and the number of words, that decide.
 MOST_REPEATED, LEAST_CONTENT, LEAST_WORDS, WINDOW = 20, 0.5, 10, 5
 
@@ -103,7 +103,8 @@ class Labeller:
         return np.array(out[::-1])
 
     def fit(self, texts: list[np.ndarray], labels: list[np.ndarray], rounds: int = 150, rate: float = 0.3) -> None:
-        """Maximise the labels' likelihood by gradient steps; all texts are run forward and backward together."""
+        """Maximise the labels' likelihood by gradient steps; all chains are run forward and backward together."""
+        texts, labels = ([x[at:at + CHAIN] for x in rows for at in range(0, len(x), CHAIN)] for rows in (texts, labels))
         n, longest = len(texts), max(map(len, texts))
         x, y, real = np.zeros((n, longest, FEATURES)), np.zeros((n, longest), int), np.zeros((n, longest), bool)
         for k, (features, label) in enumerate(zip(texts, labels)):
@@ -152,7 +153,7 @@ def fit(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Labeller:
             yield pa.RecordBatch.from_arrays([pa.array(packed, pa.binary()), batch.column(1), batch.column(2)],
                                              names=["lines", "label", "place"])
 
-    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").where(F.length("text") < LONGEST_SAMPLE) \
+    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id") \
         .select("text", F.col("label").cast("int"), F.xxhash64("doc_id").alias("place")) \
         .mapInArrow(run, "lines binary, label int, place long").toPandas().sort_values(["place", "label"])
     texts = [np.frombuffer(x).reshape(-1, FEATURES) for x in rows["lines"]]

@@ -60,3 +60,15 @@ def test_odd_rows(spark):
     found = sorted(apply_rules(docs, fit(docs, labels)).collect())
     assert [tuple(r)[:7] for r in found] == sorted([(i, *counts(t)) for i, t in enumerate(texts)] + [(1, *counts(""))])
     assert apply_rules(docs.limit(0), fit(docs, labels.limit(0))).count() == 0
+
+
+def test_long_texts_are_learned_from(spark):
+    """Texts made up for the test; the only bad one is very long."""
+    docs = spark.createDataFrame([(0, "Buy now | 50% off | CALL NOW !!!\n" * 3000), *[(i, f"it was a quiet day {i}.\n" * 3) for i in range(1, 9)]],
+                                 "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i > 0)) for i in range(9)], "doc_id long, label int")
+    with_it, without = fit(docs, labels), fit(docs.where("doc_id > 0"), labels)
+    assert abs(with_it.emit - without.emit).max() > 0.1
+    new = spark.createDataFrame([(0, "Buy now | 20% off | WRITE NOW !!!\nGo now | 90% off | COME NOW !!!"), (1, "it was a long and quiet day by the sea.\nNo one came by.")],
+                                "doc_id long, text string")
+    assert {r.doc_id: r.content_share > 0.5 for r in apply_rules(new, with_it).collect()} == {0: False, 1: True}
