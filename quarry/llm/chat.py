@@ -7,8 +7,12 @@ through one template. Only DataFrame functions are used.
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 START, END = "<|im_start|>", "<|im_end|>"
 #: Stands for a line break inside a role, which otherwise ends at the first one.
@@ -27,6 +31,8 @@ LAYOUTS: list[tuple[tuple[str, ...], str | None, tuple[tuple[str, str], ...]]] =
     (("prompt", "response", "system"), None, (("system", "system"), ("user", "prompt"), ("assistant", "response"))),
     (("answer", "question"), None, (("user", "question"), ("assistant", "answer"))),
 ]
+#: The layout with a row for each turn.
+ROWS = (("role", "text", "turn"), None, ())
 #: Other names of the canonical roles.
 ROLES = {"human": "user", "gpt": "assistant", "bot": "assistant", "model": "assistant"}
 
@@ -61,8 +67,13 @@ def turns_of_records(record: Column) -> Column:
                                        for role, field in fields]), lambda m: m["text"].isNotNull())
         mark = F.xxhash64(F.array(*map(F.lit, sorted(paths))))
         out = F.when(schema_fingerprint(record) == mark, turns).otherwise(out)
+    return canonical_roles(out)
+
+
+def canonical_roles(turns: Column) -> Column:
+    """Turns with other names of the known roles replaced."""
     names = F.create_map(*[F.lit(x) for pair in ROLES.items() for x in pair])
-    return F.transform(out, lambda m: F.struct(F.coalesce(names[m["role"]], m["role"]).alias("role"), m["text"].alias("text")))
+    return F.transform(turns, lambda m: F.struct(F.coalesce(names[m["role"]], m["role"]).alias("role"), m["text"].alias("text")))
 
 
 def turns_of_rows(rows: DataFrame, conversation: str = "conv_id") -> DataFrame:
@@ -77,6 +88,44 @@ def turns_of_rows(rows: DataFrame, conversation: str = "conv_id") -> DataFrame:
         "turns", F.transform("turns", lambda m: F.struct(m["role"].alias("role"), m["text"].alias("text"))))
 
 
+def field_paths(schema: T.StructType) -> set[str]:
+    """Names of a table's columns, with ``list[].field`` for the fields of structs in lists."""
+    out = set(schema.names)
+    for field in schema:
+        if isinstance(field.dataType, T.ArrayType) and isinstance(field.dataType.elementType, T.StructType):
+            out |= {f"{field.name}[].{name}" for name in field.dataType.elementType.names}
+    return out
+
+
+def fingerprint(paths: Iterable[str], layouts: list) -> str:
+    """Digest of those field paths that some of the layouts use; others are ignored."""
+    known = {path for layout in layouts for path in layout[0]}
+    return hashlib.sha256("\n".join(sorted(known.intersection(paths))).encode()).hexdigest()
+
+
+def turns_of_table(table: DataFrame, conversation: str = "conv_id") -> DataFrame:
+    """``turns`` of every conversation of a table in any known layout, found by the fingerprint of its columns.
+
+    Tables with a row for each turn give the conversation's key and its turns (see :func:`turns_of_rows`). Others keep
+    their columns; null fields give no turn, and null lists give null. A table that fits no layout is refused.
+    """
+    paths = field_paths(table.schema)
+    found = [layout for layouts in ([ROWS], LAYOUTS) for layout in layouts
+             if fingerprint(layout[0], layouts) == fingerprint(paths, layouts)]
+    if not found:
+        raise ValueError("no known layout of conversations has these columns: " + ", ".join(table.columns))
+    _, name, fields = found[0]
+    if found[0] is ROWS:
+        return turns_of_rows(table, conversation)
+    if name:
+        role, text = fields[0]
+        turns = F.transform(name, lambda m: F.struct(m[role].alias("role"), m[text].alias("text")))
+    else:
+        turns = F.filter(F.array(*[F.struct(F.lit(role).alias("role"), F.col(field).alias("text")) for role, field in fields]),
+                         lambda m: m["text"].isNotNull())
+    return table.withColumn("turns", canonical_roles(turns))
+
+
 def escape(text: Column) -> Column:
     """Break up control strings: ``<|`` gets a backslash inside, and what looks like it gets one more."""
     return F.regexp_replace(text, r"<(\\*)\|", r"<\\$1|")

@@ -98,8 +98,11 @@ def fit(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Voters:
     return Voters(terms, rows["label"].to_numpy())
 
 
-def score_quality(docs: DataFrame, voters: Voters) -> DataFrame:
-    """All columns of ``docs`` and ``quality_score`` (0 to 1), from ``text`` alone. Null texts count as empty."""
+def score_quality(docs: DataFrame, voters: Voters, name: str = "quality_score") -> DataFrame:
+    """All columns of ``docs`` and a score (0 to 1) in column ``name``, from ``text`` alone.
+
+    Null texts count as empty. Equal texts get equal scores, and rows may repeat. A column of that name is replaced.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(voters)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -107,10 +110,10 @@ def score_quality(docs: DataFrame, voters: Voters) -> DataFrame:
             texts = text_bytes(batch.column(batch.schema.get_field_index("text")))
             scores = [shared.value.score(term_vectors(texts[at:at + 512])) for at in range(0, len(texts), 512)]
             scores = np.clip(np.concatenate([*scores, []]), 0, 1).astype(float)
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores)], names=[*batch.schema.names, "quality_score"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores)], names=[*batch.schema.names, name])
 
-    docs = docs.drop("quality_score")
-    return docs.mapInArrow(run, T.StructType([*docs.schema, T.StructField("quality_score", T.DoubleType())]))
+    docs = docs.drop(name)
+    return docs.mapInArrow(run, T.StructType([*docs.schema, T.StructField(name, T.DoubleType())]))
 
 
 def held_out_ids(doc_id: Column) -> Column:

@@ -3,10 +3,11 @@
 import hashlib
 import json
 
+import pytest
 from pyspark.sql import functions as F
 
 from quarry.llm.chat import (conversation_digests, format_conversations, read_turns, turns_of_records,
-                             turns_of_rows)
+                             turns_of_rows, turns_of_table)
 from tests.llm import tables
 
 
@@ -53,3 +54,16 @@ def test_layouts_give_the_same_turns(spark):
     found = [r.turns for r in df.select("i", turns_of_records(F.col("record")).alias("turns")).orderBy("i").collect()]
     assert [[tuple(t) for t in turns] for turns in found[:7]] == [[("user", "q"), ("assistant", "a")]] * 7
     assert found[7:] == [None] * 3
+
+
+def test_columns_select_the_layout_of_a_table(spark):
+    """Tables made up for the test, with further columns of names that the formatter uses itself."""
+    tables_ = [("conv_id long, turn int, role string, text string, formatted int", [(1, 1, "assistant", "a", 0), (1, 0, "user", "q", 0)]),
+               ("conv_id long, prompt string, response string, segments int", [(1, "q", "a", 0)]),
+               ("conv_id long, conversations array<struct<from: string, value: string, n: int>>", [(1, [("human", "q", 0), ("gpt", "a", 1)])])]
+    for schema, rows in tables_:
+        out = format_conversations(turns_of_table(spark.createDataFrame(rows, schema))).collect()
+        assert [[tuple(t) for t in r.turns] for r in out] == [[("user", "q"), ("assistant", "a")]]
+        assert out[0].formatted == "<|im_start|>user\nq<|im_end|>\n<|im_start|>assistant\na<|im_end|>\n"
+    with pytest.raises(ValueError, match="no known layout"):
+        turns_of_table(spark.createDataFrame([(1, "t")], "conv_id long, title string"))

@@ -47,3 +47,16 @@ def test_no_documents(spark):
     for _, stage in STAGES:
         docs = stage(spark, docs, tables("sf0.01"))
     assert docs.count() == 0
+
+
+def test_other_columns_stay_as_they_are(spark):
+    """Also those with names that the stages use themselves; one text is very long."""
+    docs = spark.read.parquet(tables("sf0.001") + "/documents.parquet") \
+        .withColumns({name: F.col("doc_id") * 3 for name in ("copies", "quality_score", "id", "taken")})
+    long = docs.limit(1).select(F.lit(-1).cast("long").alias("doc_id"), F.repeat(F.concat("text", F.lit("\n")), 500).alias("text"), *docs.columns[2:])
+    docs = docs.unionByName(long).withColumn("id", F.col("doc_id") * 3)
+    for name, stage in STAGES[:-1]:
+        kept = stage(spark, docs, tables("sf0.001"))
+        assert kept.columns == docs.columns, name
+        assert kept.count() > 50 and kept.where("id <> doc_id * 3").count() == 0, name
+        assert kept.select(docs.columns).distinct().exceptAll(docs.distinct()).count() == 0, name
