@@ -19,10 +19,15 @@ def _labels(spark: SparkSession, sf_dir: str) -> DataFrame:
     return scan_table(spark, sf_dir, "labels").select("doc_id", F.col("quality").alias("label"))
 
 
+def _new_name(docs: DataFrame) -> str:
+    """A column name that the documents don't have."""
+    return "_" * (1 + max(map(len, docs.columns)))
+
+
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose labelled neighbours vote for them."""
-    voters = quality_vote.fit(docs, _labels(spark, sf_dir))
-    return quality_vote.score_quality(docs, voters).where("quality_score >= 0.5").select(docs.columns)
+    voters, score = quality_vote.fit(docs, _labels(spark, sf_dir)), _new_name(docs)
+    return quality_vote.score_quality(docs, voters, score).where(F.col(score) >= 0.5).drop(score)
 
 
 def keep_content(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -41,10 +46,11 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents as often as the source mix takes them: not at all, once or twice."""
-    taken = mixing.mix_sources(docs).where("taken > 0").groupBy(F.col("doc_id").alias("id")) \
-        .agg(F.max(F.expr("int(taken / size)")).alias("copies"))
-    return docs.join(taken, docs["doc_id"].eqNullSafe(taken["id"])) \
-        .withColumn("copies", F.explode(F.sequence(F.lit(1), "copies"))).select(*[docs[c] for c in docs.columns])
+    copies = _new_name(docs)
+    taken = mixing.mix_sources(docs).where("taken > 0").groupBy(F.col("doc_id").alias(copies + "id")) \
+        .agg(F.max(F.expr("int(taken / size)")).alias(copies))
+    return docs.join(taken, docs["doc_id"].eqNullSafe(taken[copies + "id"])) \
+        .select(*[docs[c] for c in docs.columns], F.explode(F.sequence(F.lit(1), copies)).alias(copies)).drop(copies)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
