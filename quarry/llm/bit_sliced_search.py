@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 
 from quarry.sources.tables import materialize, scan_table
 
-#: The most and the fewest vectors of one index block, and the most queries that one task runs on it.
-BLOCK, LEAST_BLOCK, QUERIES = 65_536, 4096, 65_536
-#: Blocks that even few vectors are dealt into, so that several tasks search them.
-SPREAD = 16
+#: Vectors of one index block. Large ones cost least, as each step of the bitmap arithmetic covers a whole block.
+BLOCK = 65_536
+#: Queries that one task runs on a block: a share of all, so that several tasks search it, within these bounds. The
+#: vectors are copied once for each share.
+SHARES, LEAST_QUERIES, MOST_QUERIES = 16, 256, 65_536
 
 
 def quantised(vector: Column, scale: int = 256) -> Column:
@@ -127,13 +128,15 @@ def top_products(vectors: DataFrame, queries: DataFrame, count: int = 5) -> Data
     ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``; ties go to the smaller id, and a query never finds rows
     with its own id. Null ids and vectors take no part; shorter vectors count as ending in zeros. A query or vector
     that is repeated counts once for each distinct value. The search fails if products could exceed 64 bits.
-    Vectors are dealt into index blocks once for every ``QUERIES`` queries, and queries are copied to all blocks.
+    Queries are copied to all index blocks, and the blocks to a few groups of queries, whose number is bounded up to
+    a million queries.
     """
     valid = "vec_id is not null and vector is not null"
     vectors = materialize(vectors.where(valid).select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>")).distinct(), "vectors")
     queries = materialize(queries.where(valid).select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>")).distinct(), "queries")
-    rows = vectors.count()
-    blocks, groups = -(-rows // min(BLOCK, max(LEAST_BLOCK, rows // SPREAD))) or 1, -(-queries.count() // QUERIES) or 1
+    asked = queries.count()
+    share = min(MOST_QUERIES, max(LEAST_QUERIES, -(-asked // SHARES)))
+    blocks, groups = -(-vectors.count() // BLOCK) or 1, -(-asked // share) or 1
 
     def spread(rows: DataFrame, own: str, n: int, other: str, times: int) -> DataFrame:
         place = F.pmod(F.xxhash64("vec_id", F.lit(own)), F.lit(n)).cast("int")

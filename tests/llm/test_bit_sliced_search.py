@@ -22,8 +22,7 @@ def brute_force(vectors, queries, count=5):
 @pytest.mark.parametrize("folder,block", [("sf0.01", 65_536), ("odd", 100)])
 def test_embeddings(spark, monkeypatch, folder, block):
     monkeypatch.setattr(bit_sliced_search, "BLOCK", block)
-    monkeypatch.setattr(bit_sliced_search, "LEAST_BLOCK", 50)
-    monkeypatch.setattr(bit_sliced_search, "QUERIES", 4)
+    monkeypatch.setattr(bit_sliced_search, "LEAST_QUERIES", 4)
     rows = spark.read.parquet(tables(folder) + "/embeddings.parquet").collect()
     vectors = {r.vec_id: [math.floor(256 * x) for x in r.embedding] for r in rows
                if r.embedding is not None and all(x is not None and math.isfinite(x) for x in r.embedding)}
