@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.web import drop_fragment, link_allowed
-from quarry.plans.crawl import fetches, recency
+from quarry.operators.ranking import link_rank
+from quarry.plans.crawl import fetches, recency, successful
 from quarry.plans.news import NEWS_SITES
 from quarry.plans.pages import WIKI_ARTICLE, WIKI_DOMAIN, page_links
 
@@ -39,3 +40,16 @@ def dead_links(crawl: DataFrame) -> DataFrame:
 def dead_links_job(spark: SparkSession, tables: str) -> DataFrame:
     """Links of stored pages that lead nowhere."""
     return dead_links(fetches(spark, tables))
+
+
+def page_rank(crawl: DataFrame) -> DataFrame:
+    """Stored pages by how much the links between them lead to each, to decide which to fetch again first."""
+    stored = successful(crawl).select(F.col("url").alias("node")).distinct()
+    links = page_links(crawl).select(F.col("src_url").alias("src"), drop_fragment("dst_url").alias("dst")) \
+        .where("src <> dst").join(stored.withColumnRenamed("node", "dst"), "dst", "left_semi").distinct()
+    return link_rank(stored, links).withColumnRenamed("node", "url")
+
+
+def page_rank_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Ranks of the pages of the crawl store."""
+    return page_rank(fetches(spark, tables))

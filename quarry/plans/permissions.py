@@ -214,3 +214,26 @@ def user_access_index(report: DataFrame) -> DataFrame:
 def user_access_index_job(spark: SparkSession, tables: str) -> DataFrame:
     """Who can reach what, from the full report."""
     return user_access_index(report_rows(*_load(spark, tables), recursive=True, items=True, inherited=True))
+
+
+def level_holders(assignments: DataFrame) -> DataFrame:
+    """Who holds which level on which object: members of groups, or the named principal itself."""
+    names = F.when(F.col("principal_type") == "SharePointGroup", F.col("members")).otherwise(F.array("title"))
+    return assignments.select("object_id", "levels", F.explode(names).alias("user")) \
+        .select("object_id", "user", F.explode("levels").alias("level")) \
+        .where((F.col("user") != "") & (F.col("level") != "") & (F.lower("level") != DROPPED_LEVEL)).distinct()
+
+
+def access_beyond_parent(securables: DataFrame, assignments: DataFrame) -> DataFrame:
+    """Where permissions widen: levels that someone holds on a uniquely permissioned object but not on its parent."""
+    objects = securables.where(F.col("has_unique") & F.col("parent_id").isNotNull()) \
+        .select(F.col("id").alias("object_id"), "parent_id", "kind", "path")
+    held = level_holders(assignments)
+    above = held.withColumnRenamed("object_id", "parent_id")
+    return objects.join(held, "object_id").join(above, ["parent_id", "user", "level"], "left_anti") \
+        .groupBy("object_id", "kind", "path", "user").agg(F.array_sort(F.collect_set("level")).alias("levels"))
+
+
+def access_beyond_parent_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Rights that objects give beyond those of their parents."""
+    return access_beyond_parent(*_load(spark, tables))

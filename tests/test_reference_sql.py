@@ -2,8 +2,8 @@
 
 import pytest
 
-from quarry.plans import (crawl, forms, ledger, locations, pages, permissions, provisioning, sequences, shares, updates,
-                          workforce)
+from quarry.plans import (crawl, forms, ledger, locations, pages, permissions, provisioning, reconciliation, sequences,
+                          shares, updates, workforce)
 from quarry.plans.sql import load
 from tests.oracle import assert_same
 
@@ -30,6 +30,9 @@ JOBS = {
     "ledger_balance": ledger.ledger_balance_job,
     "ledger_signed_amounts": ledger.ledger_signed_amounts_job,
     "offsetting_entries": ledger.offsetting_entries_job,
+    "ledger_statement": ledger.ledger_statement_job,
+    "access_beyond_parent": permissions.access_beyond_parent_job,
+    "hr_payroll_differences": reconciliation.hr_payroll_differences_job,
     "site_permissions": permissions.site_permissions_job,
     "site_permissions_recursive": permissions.site_permissions_recursive_job,
     "site_permissions_inherited": permissions.site_permissions_inherited_job,
