@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.session import work_dir
+from quarry.sources.buckets import BucketedTable, bucket_of
 from quarry.sources.tables import scan_table
 
 OK = 200
@@ -64,11 +65,9 @@ def crawl_store_latest(crawl: DataFrame) -> DataFrame:
         "r.body", "fetches")
 
 
-def crawl_store_latest_job(spark: SparkSession, tables: str, store: str | None = None,
-                           output: str | None = None) -> DataFrame:
-    """Merge the fetch log into the current-page table at ``store`` (none yet by default) and write the new version
-    to ``output`` (by default a new folder)."""
-    pages = merge_into_store(spark, store, fetches(spark, tables), output or work_dir(spark, "current-pages"))
+def crawl_store_latest_job(spark: SparkSession, tables: str, store: str | None = None) -> DataFrame:
+    """Merge the fetch log into the current-page table at ``store`` (by default a new one)."""
+    pages = merge_into_store(spark, store or work_dir(spark, "current-pages"), fetches(spark, tables))
     return pages.withColumn("fetched_at", F.col("fetched_at").cast("timestamp_ntz"))
 
 
@@ -81,26 +80,25 @@ def _store_rows(fetch_log: DataFrame) -> DataFrame:
     return agg.select("url", "r.fetch_id", "r.fetched_at", "r.content_type", "r.body", "fetches")
 
 
-def merge_into_store(spark: SparkSession, store_path: str | None, new_fetches: DataFrame, output: str) -> DataFrame:
-    """Merge new fetches into a current-page table by URL, replacing older versions.
+def merge_into_store(spark: SparkSession, store: str, new_fetches: DataFrame, buckets: int = 64) -> DataFrame:
+    """Merge new fetches into the current-page table at ``store`` by URL, replacing older versions.
 
-    The stored snapshot keeps every URL seen, with its fetch count and its latest
-    successful fetch (absent for URLs that never had one), so counts stay exact
-    across merges. The merge writes a new snapshot at ``output`` and returns the
-    current pages: URLs that have a successful fetch.
+    The table keeps every URL seen, with its fetch count and its latest successful fetch (absent for URLs that
+    never had one), so counts stay exact across merges. It is kept in ``buckets`` (a table that exists keeps its own
+    number), and only those that a new fetch falls into are read and written. Returns the current pages: URLs that have a
+    successful fetch.
     """
-    fresh = _store_rows(new_fetches)
-    if store_path is None:
-        merged = fresh
-    else:
-        both = spark.read.parquet(store_path).unionByName(fresh)
+    table = BucketedTable(spark, store, buckets)
+    touched = [r.b for r in new_fetches.select(bucket_of("url", table.buckets).alias("b")).distinct().collect()]
+    merged, stored = _store_rows(new_fetches), table.read(touched)
+    if stored is not None:
         page = F.when(F.col("fetch_id").isNotNull(), F.struct("fetch_id", "fetched_at", "content_type", "body"))
-        merged = both.groupBy("url").agg(
+        merged = stored.unionByName(merged).groupBy("url").agg(
             F.max_by(page, F.when(F.col("fetch_id").isNotNull(), recency())).alias("r"),
             F.sum("fetches").cast("bigint").alias("fetches")) \
             .select("url", "r.fetch_id", "r.fetched_at", "r.content_type", "r.body", "fetches")
-    merged.write.mode("errorifexists").parquet(output)
-    return spark.read.parquet(output).where(F.col("fetch_id").isNotNull())
+    pages = (table.replace(merged, "url") if touched else table).read()
+    return (merged if pages is None else pages).where(F.col("fetch_id").isNotNull())
 
 
 def dead_page_purge(crawl: DataFrame) -> tuple[DataFrame, DataFrame]:

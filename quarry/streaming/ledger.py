@@ -5,8 +5,8 @@ expense (negative); a valid delete retracts the amount it carries from the
 same buckets. Redelivered events (same ``change_id``) count once: the
 de-duplication state lives in the checkpoint, so a restart neither loses nor
 double counts events. Each micro-batch's updated accounts are written to
-``<sink>/batch_id=<n>``; :func:`read_totals` folds those updates into the
-current totals.
+``<sink>/batch_id=<n>`` for those who follow the changes; :func:`read_totals`
+reads the current totals from the stream's own state, however many batches there were.
 """
 
 from __future__ import annotations
@@ -62,12 +62,17 @@ def start_totals_stream(spark: SparkSession, changes: DataFrame, sink: str, chec
     return writer.start()
 
 
-def read_totals(spark: SparkSession, sink: str) -> DataFrame:
-    """Current totals: the latest update of each account."""
-    updates = spark.read.parquet(sink)
-    latest = updates.groupBy("account").agg(
-        F.max_by(F.struct("balance", "income", "expense"), F.col("batch_id")).alias("t"))
-    return latest.select("account", "t.balance", "t.income", "t.expense")
+def read_totals(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """Current totals, as of the last batch that finished."""
+    sums = spark.read.format("state-metadata").load(checkpoint).where("operatorName = 'stateStoreSave'").first()
+    state = spark.read.format("statestore").option("operatorId", sums.operatorId).load(checkpoint)
+    # The state of each sum is its value and whether it had none. Names repeat, so fields are named by place.
+    names = [f"{total}{part}" for total in ("balance", "income", "expense") for part in ("", "_empty")]
+    fields = ", ".join(f"{n}: {f.dataType.simpleString()}" for n, f in zip(names, state.schema["value"].dataType.fields, strict=True))
+    held = state.select("key.account", F.col("value").cast(f"struct<{fields}>").alias("v"))
+    zero = F.lit(0).cast(MONEY)
+    return held.select("account", *[F.coalesce(sign * F.when(~F.col(f"v.{n}_empty"), F.col(f"v.{n}")), zero).cast(MONEY).alias(n)
+                                    for n, sign in (("balance", 1), ("income", 1), ("expense", -1))])
 
 
 def ledger_totals_stream_job(spark: SparkSession, tables: str) -> DataFrame:
@@ -76,4 +81,4 @@ def ledger_totals_stream_job(spark: SparkSession, tables: str) -> DataFrame:
     sink, checkpoint = os.path.join(base, "totals"), os.path.join(base, "checkpoint")
     query = start_totals_stream(spark, stream_table(spark, tables, "ledger_changes"), sink, checkpoint)
     query.awaitTermination()
-    return read_totals(spark, sink)
+    return read_totals(spark, checkpoint)

@@ -41,7 +41,7 @@ def test_totals_stream_restart_equals_batch(spark, scratch, dedupe_within):
     spark.createDataFrame(second + first[:3], SCHEMA).coalesce(1).write.parquet(os.path.join(src, "b"))
     run()
     run()
-    got = {r.account: tuple(r)[1:] for r in read_totals(spark, sink).collect()}
+    got = {r.account: tuple(r)[1:] for r in read_totals(spark, ckpt).collect()}
     batch = ledger_totals(spark.createDataFrame(first + second, SCHEMA))
     assert got == {r.account: tuple(r)[1:] for r in batch.collect()}
 

@@ -1,6 +1,8 @@
 """Jobs' writing paths: snapshots, merges, reports and workbooks, each in a fresh folder."""
 
+import glob
 import os
+from urllib.parse import unquote
 
 import pytest
 from pyspark.sql import functions as F
@@ -15,13 +17,34 @@ def _rows(df):
     return sorted(map(tuple, df.collect()), key=repr)
 
 
+def _data_times(folder):
+    return {p: os.stat(p).st_mtime_ns for p in glob.glob(f"{folder}/**/*.parquet", recursive=True)}
+
+
 def test_merge_into_store_equals_one_pass(spark, sf001, scratch):
-    fetches = scan_table(spark, sf001, "crawl_pages")
-    first = crawl.merge_into_store(spark, None, fetches.where("fetch_id % 2 = 0"), os.path.join(scratch, "v1"))
+    fetches, store = scan_table(spark, sf001, "crawl_pages"), os.path.join(scratch, "store")
+    first = crawl.merge_into_store(spark, store, fetches.where("fetch_id % 2 = 0"), buckets=16)
     assert first.count() > 0
-    merged = crawl.merge_into_store(spark, os.path.join(scratch, "v1"), fetches.where("fetch_id % 2 = 1"),
-                                    os.path.join(scratch, "v2"))
+    merged = crawl.merge_into_store(spark, store, fetches.where("fetch_id % 2 = 1"))
+    assert _rows(merged) == _rows(crawl.crawl_store_latest(fetches))
+
+
+def test_a_small_merge_rewrites_few_buckets(spark, sf001, scratch):
+    fetches, store = scan_table(spark, sf001, "crawl_pages"), os.path.join(scratch, "store")
+    one = fetches.orderBy("fetch_id").limit(1)
+    crawl.merge_into_store(spark, store, fetches.join(one, "fetch_id", "left_anti"), buckets=16)
+    before = _data_times(store)
+    merged = crawl.merge_into_store(spark, store, one)
+    after = _data_times(store)
+    assert len(before) == 16 and len(after) == 17 and before.items() <= after.items()
     assert _rows(merged) == _rows(crawl.crawl_store_latest(fetches))
+    assert sum(path in after for path in (unquote(f.removeprefix("file://")) for f in merged.inputFiles())) == 16
+    assert _rows(crawl.merge_into_store(spark, store, fetches.limit(0))) == _rows(merged) and _data_times(store) == after
+    # A write that did not finish leaves a version without its mark, which is not read.
+    os.remove(f"{store}/buckets=16/version=2/_SUCCESS")
+    again = crawl.merge_into_store(spark, store, one)
+    assert _rows(again) == _rows(merged)
+    assert crawl.merge_into_store(spark, os.path.join(scratch, "none"), fetches.limit(0)).count() == 0
 
 
 def test_ledger_snapshot_and_quarantine(spark, sf001, scratch):
