@@ -1,9 +1,11 @@
 """SentencePiece encoding and decoding by shortest paths through a transducer.
 
 The normaliser writes spaces as a mark and puts one in front; pieces and, for characters without a piece, their
-bytes are arcs from text to ids. A byte-pair model merges in a fixed order, so not every sequence of pieces can
-arise: an arc may follow another only if merging their joined text gives back the same two pieces. With that,
-each text has one path of finite weight, which is the library's own encoding.
+bytes are arcs from text to ids. In a unigram model each arc weighs what its piece's score says, and the lightest
+path is the encoding; of equally light ones it is the first found, where the library's choice depends on its
+rounding. A byte-pair model merges in a fixed order, so not every sequence of pieces can arise: an arc may follow
+another only if merging their joined text gives back the same two pieces. With that, each text has one path of
+finite weight, which is the library's own encoding. Other kinds of models are refused.
 """
 
 from __future__ import annotations
@@ -25,6 +27,10 @@ MARK = "▁"
 CHUNK = re.compile(f"{MARK}*[^{MARK}]+|{MARK}+")
 #: Distinct chunks whose paths a task remembers.
 REMEMBERED = 500_000
+#: A character without a piece weighs this much more than the heaviest piece of a unigram model.
+UNKNOWN_WEIGHT = 10
+#: Pieces whose encoding is compared with the library's when a model is compiled.
+PROBES = 2000
 
 
 class Transducer(dict):
@@ -50,6 +56,15 @@ class Transducer(dict):
         for b, i in enumerate(self.byte):
             self.text[i] = bytes([b])
         self.allowed: dict[tuple[str, str], bool] = {}
+        # Byte-pair models number their merges; scores of unigram models are logarithms.
+        self.unknown: float | None = None
+        if any(rank % 1 for rank in self.rank.values()):
+            self.path = self.lightest_path
+            self.unknown = max(self.rank.values()) + UNKNOWN_WEIGHT
+        probe = " ".join(piece.replace(MARK, "") for piece in list(self.pieces)[:PROBES])
+        found, expected = self.encode(probe).tolist(), library.encode(probe)
+        if found != expected and (self.unknown is None or abs(self.weight(found) - self.weight(expected)) > 0.01):
+            raise ValueError("only byte-pair and unigram models can be compiled")
 
     def merged(self, text: str) -> list[str]:
         """Pieces of a short text by merging the best pair, the first of equal ones, again and again."""
@@ -91,6 +106,28 @@ class Transducer(dict):
             at -= len(arcs[at])
         return out[::-1]
 
+    def lightest_path(self, chunk: str) -> list[str]:
+        """The path of least weight, where arcs differ in weight and any may follow any."""
+        size, rank, starts = len(chunk), self.rank, self.starts
+        arcs, weight = [""] * (size + 1), [0.0] + [float("inf")] * size
+        for start in range(size):
+            for end in range(start + 1, size + 1):
+                arc = chunk[start:end]
+                own = rank.get(arc, self.unknown if end == start + 1 else None)
+                if own is not None and weight[start] + own < weight[end]:
+                    arcs[end], weight[end] = arc, weight[start] + own
+                if arc not in starts:
+                    break
+        out, at = [], size
+        while at:
+            out.append(arcs[at])
+            at -= len(arcs[at])
+        return out[::-1]
+
+    def weight(self, ids: list[int]) -> float:
+        """Weight of a unigram model's path, but for bytes."""
+        return sum(self.rank.get(self.text[i].decode(errors="replace").replace(" ", MARK), 0.0) for i in ids)
+
     def __missing__(self, chunk: str) -> bytes:
         ids = []
         for arc in self.path(chunk):
@@ -119,7 +156,7 @@ def compiled(model: bytes) -> Transducer:
 def encode_texts(docs: DataFrame, model: str) -> DataFrame:
     """``doc_id``, ``n_pieces``, the ids ``pieces`` and ``restored`` (decoding gives back the text) of every row.
 
-    ``model`` is the path of a byte-pair SentencePiece model, read by the driver. ``docs`` has ``doc_id`` and
+    ``model`` is the path of a byte-pair or unigram SentencePiece model, read by the driver. ``docs`` has ``doc_id`` and
     ``text``; more columns are ignored. Null and empty texts have no pieces. A text that holds the mark for spaces
     itself decodes with spaces there. Rows may repeat.
     """

@@ -1,7 +1,7 @@
 """Quality of documents by the vote of their nearest labelled neighbours.
 
-A text is a distribution over runs of three character kinds (letters in either case, digits, kinds of
-punctuation and white space) and over repeated words. A truncated singular value decomposition of the labelled
+Half of a text's terms are its words, dealt by hash over a fixed number of columns; the others are runs of three
+character kinds (letters in either case, digits, kinds of punctuation and white space) and repeated words. A truncated singular value decomposition of the labelled
 texts' distributions gives latent vectors; every document is compared with all labelled vectors, and the nearest
 ones vote with their similarity as weight.
 """
@@ -28,25 +28,29 @@ KINDS[128:] = 0  # letters beyond ASCII count as small
 KINDS[97:123], KINDS[65:91], KINDS[48:58] = 0, 1, 2
 for _kind, _characters in enumerate((b" ", b"\n", b".,;:?'\"()-", b"!", b"#*$%&", b"|<>", b"\t\r\x0b\x0c"), 3):
     KINDS[list(_characters)] = _kind
-TERMS = 11 ** 3 + 1
+FORMS, WORDS = 11 ** 3 + 1, 1024
+TERMS = FORMS + WORDS
 
 
 def term_vectors(texts: list[bytes]) -> np.ndarray:
-    """Square roots of the terms' shares of each text, so that every row but those of empty texts has length 1."""
+    """Square roots of the terms' shares of each text; words and forms share it equally. Rows of empty texts are 0."""
     out = np.zeros((len(texts), TERMS), np.float32)
     for row, text in enumerate(texts):
         for at in range(0, len(text), 1 << 20):  # a long text in pieces that overlap by a run
             kinds = KINDS[np.frombuffer(text, np.uint8, min(len(text) - at, (1 << 20) + 2), at)]
-            out[row, :-1] += np.bincount(kinds[:-2] * 121 + kinds[1:-1] * 11 + kinds[2:], minlength=TERMS - 1)
+            out[row, :FORMS - 1] += np.bincount(kinds[:-2] * 121 + kinds[1:-1] * 11 + kinds[2:], minlength=FORMS - 1)
     for first, codes, counts in word_codes(texts):
         same = np.concatenate(([0], np.cumsum(codes[1:] == codes[:-1]), [0]))[:len(codes) + 1] if len(codes) else np.zeros(1)
         ends = np.cumsum(counts)
         starts = ends - counts
+        columns = (codes % np.uint64(WORDS)).astype(np.int64)
         for row, (a, b) in enumerate(zip(starts.tolist(), ends.tolist()), first):
+            out[row, FORMS:] = np.bincount(columns[a:b], minlength=WORDS)
             if b > a + 1:
-                out[row, -1] = 5 * (same[b - 1] - same[a])  # about as many runs as the word has letters
-    total = out.sum(1, keepdims=True)
-    return np.sqrt(out / np.maximum(total, 1))
+                out[row, FORMS - 1] = 5 * (same[b - 1] - same[a])  # about as many runs as the word has letters
+    for part in (out[:, :FORMS], out[:, FORMS:]):
+        part /= np.maximum(2 * part.sum(1, keepdims=True), 1)
+    return np.sqrt(out)
 
 
 class Voters:

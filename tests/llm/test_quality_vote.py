@@ -25,3 +25,12 @@ def test_odd_tables_and_rows(spark):
     unlabelled = score_quality(docs, fit(docs, labels.limit(0)))
     assert {r.quality_score for r in unlabelled.collect()} == {0.5}
     assert score_quality(docs.limit(0), fit(docs.limit(0), labels)).where(F.lit(True)).count() == 0
+
+
+def test_words_count_as_well_as_characters(spark):
+    """Texts made up for the test: good and bad ones differ in their words alone, which have the same letters and lengths."""
+    good, bad = ["river", "stone", "cloud", "bread"], ["reviw", "notes", "could", "beard"]
+    rows = [(i, " ".join((good if i % 2 else bad)[(i * k) % 4] for k in range(1, 30)), i % 2) for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, label int")
+    found = score_quality(docs, fit(docs.drop("label"), docs.where("doc_id < 200").select("doc_id", "label"))).where("doc_id >= 200")
+    assert found.where((F.col("quality_score") >= 0.5).cast("int") == F.col("label")).count() == 200
