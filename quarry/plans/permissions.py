@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from quarry.functions.web import filter_join
 from quarry.operators.graph import descendants
 from quarry.operators.relational import exclude_listed
+from quarry.session import task_count
 from quarry.sources.delimited import export_csv
 from quarry.sources.tables import materialize, scan_table
 
@@ -219,7 +220,8 @@ def user_access_index_job(spark: SparkSession, tables: str) -> DataFrame:
 def level_holders(assignments: DataFrame) -> DataFrame:
     """Who holds which level on which object: members of groups, or the named principal itself."""
     names = F.when(F.col("principal_type") == "SharePointGroup", F.col("members")).otherwise(F.array("title"))
-    return assignments.select("object_id", "levels", F.explode(names).alias("user")) \
+    spread = assignments.repartition(task_count(assignments.sparkSession), "object_id")
+    return spread.select("object_id", "levels", F.explode(names).alias("user")) \
         .select("object_id", "user", F.explode("levels").alias("level")) \
         .where((F.col("user") != "") & (F.col("level") != "") & (F.lower("level") != DROPPED_LEVEL)).distinct()
 
