@@ -19,20 +19,21 @@ def link_rank(nodes: DataFrame, links: DataFrame, damping: float = 0.85, toleran
     they stand, and are then divided by their total. Weights only grow. If no weight grew by more than q times its
     growth over the rounds before, it can grow by q / (1 - q) times the last growth at most, which bounds every error.
     Each pass is one job of ``rounds`` rounds and leaves a table, so that a lost executor costs one pass at most.
+    Joins merge sorted rows: broadcasts would send the graph through the driver in every round.
     """
     nodes = materialize(nodes.select("node"), "rank-nodes")
     links = materialize(links.select("src", "dst"), "rank-links")
     out = links.groupBy("src").agg(F.count(F.lit(1)).alias("out_links"))
-    shares = materialize(links.join(out, "src").select("src", "dst", (F.lit(damping) / F.col("out_links")).alias("share")), "rank-shares")
+    shares = materialize(links.join(out.hint("merge"), "src").select("src", "dst", (F.lit(damping) / F.col("out_links")).alias("share")), "rank-shares")
     one = nodes.select("node", F.lit(1.0).alias("weight"))
     state, first = one.withColumn("growth", F.lit(None).cast("double")), True
     while True:
         new = state.select("node", "weight")
         for _ in range(rounds):
-            passed = new.join(shares, new.node == shares.src).select(F.col("dst").alias("node"), (F.col("weight") * F.col("share")).alias("weight"))
+            passed = new.join(shares.hint("merge"), new.node == shares.src).select(F.col("dst").alias("node"), (F.col("weight") * F.col("share")).alias("weight"))
             new = passed.unionByName(one).groupBy("node").agg(F.sum("weight").alias("weight"))
         old = state.select("node", F.col("weight").alias("old"), F.col("growth").alias("earlier"))
-        state = materialize(new.join(old, "node").select("node", "weight", F.greatest(F.col("weight") - F.col("old"), F.lit(0.0)).alias("growth"), "earlier"), "ranks")
+        state = materialize(new.join(old.hint("merge"), "node").select("node", "weight", F.greatest(F.col("weight") - F.col("old"), F.lit(0.0)).alias("growth"), "earlier"), "ranks")
         # Growth below the precision of the sums is none.
         grown = F.when(F.col("growth") > 1e-12 * F.col("weight"), F.col("growth"))
         seen = state.agg(F.max(grown / F.col("weight")).alias("growth"), F.max(grown / F.nullif("earlier", F.lit(0.0))).alias("ratio"),
@@ -41,6 +42,6 @@ def link_rank(nodes: DataFrame, links: DataFrame, damping: float = 0.85, toleran
             break
         first = False
     into = links.groupBy(F.col("dst").alias("node")).agg(F.count(F.lit(1)).alias("in_links"))
-    return state.join(into, "node", "left").join(out.withColumnRenamed("src", "node"), "node", "left").select(
+    return state.join(into.hint("merge"), "node", "left").join(out.withColumnRenamed("src", "node").hint("merge"), "node", "left").select(
         "node", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("in_links", "out_links")],
         (F.col("weight") / F.lit(seen.total)).alias("rank"))

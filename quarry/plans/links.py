@@ -46,7 +46,7 @@ def page_rank(crawl: DataFrame) -> DataFrame:
     """Stored pages by how much the links between them lead to each, to decide which to fetch again first."""
     stored = successful(crawl).select(F.col("url").alias("node")).distinct()
     links = page_links(crawl).select(F.col("src_url").alias("src"), drop_fragment("dst_url").alias("dst")) \
-        .where("src <> dst").join(stored.withColumnRenamed("node", "dst"), "dst", "left_semi").distinct()
+        .where("src <> dst").join(stored.withColumnRenamed("node", "dst").hint("merge"), "dst", "left_semi").distinct()
     return link_rank(stored, links).withColumnRenamed("node", "url")
 
 
